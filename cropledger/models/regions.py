@@ -1,0 +1,91 @@
+"""Dividing the feature space into regions whose training rows fit into one task.
+
+Any tree over prices separates commodities first and markets next. So all trees of an ensemble
+share those upper splits, made here for even sizes, and each region's part of every tree is grown
+in a task of its own (compare Gieseke and Igel, "Training Big Random Forests with Little
+Resources", 2018). Each row is shuffled once, however many trees and levels there are.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cropledger.operators.ordering import number_rows
+from cropledger.operators.sampling import in_fraction
+
+# Distinct feature rows per region: the aim, and the fewest worth a task of their own.
+ROWS_PER_REGION = 100_000
+_MIN_ROWS_PER_REGION = 250
+
+# Even modest inputs are divided this often; the upper limit keeps the boundaries within 8 MB.
+_MIN_REGIONS, _MAX_REGIONS = 8, 2**20
+
+_SAMPLED_PER_REGION = 500
+_COMMODITY_STEPS, _MARKET_STEPS, _ROW_STEPS = 2**12, 2**20, 2**14
+
+
+def feature_values(columns: Sequence[str]) -> list[Column]:
+    """The features as the learners take them: doubles, with 0 for an absent code or history."""
+    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in columns]
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Ranges of a line on which rows are placed by commodity, then market, then all features.
+
+    ``anchors`` names the commodity's and the market's feature. A row's place depends only on its
+    features, so equal features always meet the same trees.
+    """
+
+    columns: Sequence[str]
+    anchors: Sequence[str]
+    boundaries: Sequence[float] = ()
+
+    def __len__(self) -> int:
+        return len(self.boundaries) + 1
+
+    def balanced(self, cases: DataFrame, size: int, rows_per_region: int) -> Regions:
+        """Regions that divide ``size`` distinct feature rows about evenly."""
+        wanted = max(math.ceil(size / rows_per_region), min(_MIN_REGIONS, size // _MIN_ROWS_PER_REGION))
+        count = min(wanted, _MAX_REGIONS)
+        if count < 2:
+            return Regions(self.columns, self.anchors)
+        share = count * _SAMPLED_PER_REGION / size
+        sample = cases.filter(in_fraction(self.columns, share))
+        places = number_rows(sample.select(self._place().alias("at")).distinct(), [], ["at"], "rank")
+        stride = math.ceil(places.count() / count)
+        marks = sorted(row.at for row in places.filter((F.col("rank") - 1) % stride == 0).collect())
+        return Regions(self.columns, self.anchors, [_snap(*pair) for pair in pairwise(marks)])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``region``, numbered from 0."""
+        if not self.boundaries:
+            return rows.withColumn("region", F.lit(0))
+        splits = [-math.inf, *self.boundaries, math.inf]
+        search = Bucketizer(splits=splits, inputCol="_place", outputCol="_region")
+        found = search.transform(rows.withColumn("_place", self._place()))
+        return found.select(*rows.columns, F.col("_region").cast("int").alias("region"))
+
+    def _place(self) -> Column:
+        """Commodities keep their order, so an unseen one lands among those with similar values."""
+        commodity, market = feature_values(self.anchors)
+
+        def fraction(values: list[Column], steps: int) -> Column:
+            return F.pmod(F.xxhash64(*values), steps) / steps
+
+        whole = F.floor(F.log2(F.greatest(commodity, F.lit(1e-15))) * _COMMODITY_STEPS)
+        within_market = fraction(feature_values(self.columns), _ROW_STEPS) / _MARKET_STEPS
+        return whole + fraction([market], _MARKET_STEPS) + within_market
+
+
+def _snap(previous: float, mark: float) -> float:
+    """Move a boundary back to where its commodity, or else its market, begins, if there is room."""
+    starts = (math.floor(mark * steps) / steps for steps in (1, _MARKET_STEPS))
+    return next((start for start in starts if start > previous), mark)

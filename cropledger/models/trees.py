@@ -1,0 +1,153 @@
+"""The regression tree that a task grows for its own region of the training rows."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+_MIN_GAIN = 1e-9
+_LEAF = -1
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """Limits on a tree. With ``random_cuts``, each feature offers one random threshold per node."""
+
+    min_leaf_rows: int
+    max_depth: int = 30
+    max_leaves: int = 2**30
+    max_bins: int = 64
+    l2: float = 0.0
+    random_cuts: bool = False
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes level by level. ``value`` is a threshold, or the prediction if the node is a leaf."""
+
+    feature: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def constant(cls, value: float) -> Tree:
+        return cls(np.array([_LEAF], np.int8), np.array([value]))
+
+    @classmethod
+    def from_bytes(cls, feature: bytes, value: bytes) -> Tree:
+        return cls(np.frombuffer(feature, np.int8), np.frombuffer(value, "<f8"))
+
+    def to_bytes(self) -> dict[str, bytes]:
+        return {"feature": self.feature.tobytes(), "value": self.value.astype("<f8").tobytes()}
+
+    def scaled(self, factor: float) -> Tree:
+        """The tree with its predictions multiplied by ``factor``."""
+        return Tree(self.feature, np.where(self.feature == _LEAF, factor, 1.0) * self.value)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        left_child = 2 * np.cumsum(self.feature != _LEAF) - 1
+        node, rows = np.zeros(len(x), np.intp), np.arange(len(x))
+        while (rows := rows.compress(self.feature[node[rows]] != _LEAF)).size:
+            at = node[rows]
+            node[rows] = left_child[at] + (_pick(x, rows, self.feature[at]) > self.value[at])
+        return self.value[node]
+
+
+class TreeGrower:
+    """Grows least-squares trees on the rows of ``x``, a whole level at a time."""
+
+    def __init__(self, x: np.ndarray, shape: TreeShape, random: np.random.Generator):
+        self._shape, self._random = shape, random
+        # Bins are numbered through all features; a bin holds the values up to its edge.
+        edges = [_bin_edges(column, shape.max_bins) for column in x.T]
+        sizes = [len(edge) for edge in edges]
+        self._edge, self._first_bin = np.concatenate(edges), np.cumsum(sizes) - sizes
+        self._feature = np.repeat(np.arange(len(edges)), sizes)
+        bins = [np.searchsorted(edge, column) for edge, column in zip(edges, x.T)]
+        self._bins = (np.column_stack(bins) + self._first_bin).astype(np.int16)
+
+    def grow(self, target: np.ndarray, weight: np.ndarray) -> tuple[Tree, np.ndarray]:
+        """The tree for rows that count ``weight`` times each, and its prediction for every row."""
+        shape, amounts = self._shape, np.stack([weight, target * weight])
+        rows, node = np.arange(len(target)), np.zeros(len(target), np.intp)
+        below = self._sums_below(amounts, rows, node, 1)
+        fitted, leaves, levels = np.empty(len(target)), 1, []
+        while rows.size:
+            count, total = below[:, :, -1]
+            level = Tree(np.full(len(count), _LEAF, np.int8), total / (count + shape.l2))
+            levels.append((level.feature, level.value))
+            fitted[rows] = level.value[node]
+            if len(levels) > shape.max_depth or leaves == shape.max_leaves:
+                break
+
+            gain, cut = np.zeros(len(count)), np.zeros(len(count), np.intp)
+            large = np.flatnonzero(count >= 2 * shape.min_leaf_rows)
+            gain[large], cut[large] = self._best_cuts(*below.take(large, axis=1))
+            gain[np.argsort(-gain, kind="stable")[shape.max_leaves - leaves :]] = 0
+            divided = gain > _MIN_GAIN
+            cut, below = cut[divided], below.compress(divided, axis=1)
+            level.feature[divided], level.value[divided] = self._feature[cut], self._edge[cut]
+            leaves += len(cut)
+
+            inside = np.flatnonzero(divided[node])
+            rows, node = rows[inside], (np.cumsum(divided) - 1)[node[inside]]
+            goes_right = _pick(self._bins, rows, self._feature[cut][node]) > cut[node]
+            below = self._children(below, cut, amounts, rows, node, goes_right)
+            node = 2 * node + goes_right
+        return Tree(*map(np.concatenate, zip(*levels))), fitted
+
+    def _sums_below(self, amounts, rows, node, nodes: int) -> np.ndarray:
+        """Weight and weighted target of the rows up to each bin's edge, as [amount, node, bin]."""
+        bins, features = len(self._edge), len(self._first_bin)
+        cells = (self._bins.take(rows, axis=0) + (node * bins)[:, None]).ravel()
+        sums = np.empty((2, nodes, bins))
+        for per_bin, amount in zip(sums, amounts.take(rows, axis=1)):
+            per_bin.ravel()[:] = np.bincount(cells, amount.repeat(features), nodes * bins)
+            # Restart the running sum at each feature.
+            per_bin[:, self._first_bin[1:]] -= np.bincount(node, amount, nodes)[:, None]
+        return sums.cumsum(axis=2, out=sums)
+
+    def _children(self, below, cut, amounts, rows, node, goes_right) -> np.ndarray:
+        """Only the smaller child's rows are summed; the other child is the parent less that."""
+        parent = np.arange(len(cut))
+        right_is_smaller = 2 * below[0, parent, cut] > below[0, :, -1]
+        chosen = np.flatnonzero(goes_right == right_is_smaller[node])
+        smaller = self._sums_below(amounts, rows[chosen], node[chosen], len(cut))
+        children = np.empty((2, 2 * len(cut), len(self._edge)))
+        children[:, 2 * parent + right_is_smaller] = smaller
+        children[:, 2 * parent + ~right_is_smaller] = np.subtract(below, smaller, out=below)
+        return children
+
+    def _best_cuts(self, left: np.ndarray, left_total: np.ndarray):
+        """Per node, the largest drop in squared error and the bin after which to cut for it."""
+        count, total = left[:, -1:], left_total[:, -1:]
+        offered = np.broadcast_to(np.arange(left.shape[1]), left.shape)
+        if self._shape.random_cuts:
+            low = np.add.reduceat(left == 0, self._first_bin, axis=1, dtype=np.uint8)
+            high = np.add.reduceat(left < count, self._first_bin, axis=1, dtype=np.uint8)
+            offered = self._first_bin + self._random.uniform(low, high).astype(np.intp)
+            left, left_total = (np.take_along_axis(sums, offered, 1) for sums in (left, left_total))
+        spread, least = left * (count - left), self._shape.min_leaf_rows
+        gain = np.square(left_total - left * (total / count))
+        gain *= spread >= least * (count - least)
+        gain /= np.maximum(spread, 1, out=spread)
+        best = np.arange(len(gain)), gain.argmax(axis=1)
+        return gain[best] * count[:, 0], offered[best]
+
+
+def matrix(table: pa.Table, columns: list[str]) -> np.ndarray:
+    """The columns side by side as doubles, with 0 for null."""
+    return np.column_stack([table[name].cast(pa.float64()).fill_null(0.0) for name in columns])
+
+
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between the distinct values, or between their quantiles if there are too many."""
+    marks = np.unique(values)
+    if len(marks) > bins:
+        marks = np.unique(np.quantile(values, np.linspace(0, 1, bins), method="nearest"))
+    return np.append((marks[:-1] + marks[1:]) / 2, np.inf)
+
+
+def _pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return matrix.take(rows * matrix.shape[1] + columns)
