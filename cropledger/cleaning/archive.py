@@ -1,4 +1,4 @@
-"""The table of current reports: one per market, product and day."""
+"""The archive of typed reports, and its current report per market, product and day."""
 
 from __future__ import annotations
 
@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from cropledger.cleaning import rules
 from cropledger.operators.keyed import join_null_safe, last_per_key
-from cropledger.schemas import NAMES, PRICES, REPORT_FIELDS
+from cropledger.operators.ordering import number_rows
+from cropledger.schemas import NAMES, ORIGIN, PRICES, REPORT_FIELDS
 
 REPORT_KEY = (*NAMES, "arrival_date")
 _VALUES = (*PRICES, "commodity_code")
 
 
+def as_records(raw: DataFrame) -> DataFrame:
+    """The clean reports as an archive, with ids in the order in which they were first seen."""
+    numbered = number_rows(rules.clean(raw), [], ORIGIN, "record_id")
+    return numbered.select("record_id", *REPORT_FIELDS, F.col("received_at").alias("loaded_at"))
+
+
 def current_reports(records: DataFrame) -> DataFrame:
     """Per report key, the archived row that was loaded last."""
     order = ["loaded_at", "record_id"]
@@ -22,7 +29,7 @@ def current_reports(records: DataFrame) -> DataFrame:
 
 def delivered_reports(raw: DataFrame) -> DataFrame:
     """Per report key, the clean row that was delivered last."""
-    latest = last_per_key(rules.clean(raw), REPORT_KEY, ["received_at", *rules.ORIGIN])
+    latest = last_per_key(rules.clean(raw), REPORT_KEY, ["received_at", *ORIGIN])
     return latest.select(*REPORT_FIELDS)
 
 

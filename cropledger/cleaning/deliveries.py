@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropledger.errors import MissingColumnsError, MissingInputError
-from cropledger.functions.parsing import DECIMAL, INTEGER
+from cropledger.functions.parsing import DECIMAL, INTEGER, is_written_as
 from cropledger.functions.text import or_empty, strip
 from cropledger.operators.lookup import broadcast_if_small, row_bytes
-from cropledger.schemas import ESCAPED_SPACE
+from cropledger.operators.ordering import number_rows
+from cropledger.schemas import ESCAPED_SPACE, REPORT_FIELDS
 from cropledger.sources import csv_folder
 from cropledger.sources.scratch import materialize_and_measure
 
@@ -81,14 +82,13 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
     One scan checks the headers and a second reads the records, however many layouts there are.
     """
-    fields = [name.lower() for name in REQUIRED_HEADERS]
     accepted = F.col("status") == "accepted"
     checked = check_headers(csv_folder.read_lines(spark, folder))
     files, found = materialize_and_measure(
         checked,
         accepted=F.count_if(accepted),
         refused=F.count("missing_columns"),
-        width=F.max(F.when(accepted, F.greatest(*(f"{field}_at" for field in fields)))),
+        width=F.max(F.when(accepted, F.greatest(*(f"{field}_at" for field in REPORT_FIELDS)))),
         padding_lines=F.sum(F.when(accepted, F.col("padding_lines"))),
         size=F.sum(row_bytes(checked)),
     )
@@ -98,20 +98,29 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         log.warning("%d file(s) in %s lack required columns", found["refused"], folder)
 
     records = csv_folder.read_fields(spark, folder, found["width"] or 1)
-    values = records.columns[1:]
+    values = [name for name in records.columns if name.startswith("field_")]
     if found["padding_lines"]:
         # The CSV source passes over lines of only spaces and tabs, but they count as records.
-        text = F.col("line_text")
-        padding = csv_folder.read_lines(spark, folder).filter(text.rlike(_ONLY_PADDING))
-        padding = padding.select("file_path", text.alias(values[0]))
+        lines = csv_folder.read_lines(spark, folder).withColumnRenamed("line_text", values[0])
+        padding = lines.filter(F.col(values[0]).rlike(_ONLY_PADDING))
         records = records.unionByName(padding, allowMissingColumns=True)
     layouts = broadcast_if_small(files.filter(accepted), found["size"])
-    reports = records.join(layouts, "file_path").select(
-        "file_path", *(F.elt(f"{field}_at", *values).alias(field) for field in fields)
-    )
+    picked = (F.elt(f"{field}_at", *values).alias(field) for field in REPORT_FIELDS)
+    reports = records.join(layouts, "file_path").select(*csv_folder.SOURCE_COLUMNS, *picked)
     return reports, files.select(*HEADER_REPORT_COLUMNS)
 
 
+def as_raw_prices(reports: DataFrame) -> DataFrame:
+    """The reports of ``read_deliveries`` with their origin. Empty lines take no line number."""
+    numbered = number_rows(reports, ["file_path"], ["position", *REPORT_FIELDS], "record_no")
+    return numbered.select(
+        F.col("file_path").alias("source_file"),
+        (F.col("record_no") + 1).alias("line_no"),
+        "received_at",
+        *REPORT_FIELDS,
+    )
+
+
 def preview_columns(lines: DataFrame, records: int = 5) -> DataFrame:
     """Per CSV file and column: its name, its first values and the type they suggest."""
     lines = lines.filter(_is_csv()).withColumn("is_empty", F.col("line_text") == "")
@@ -147,7 +156,7 @@ def _apparent_type(values: Column) -> Column:
     written = F.array_remove(F.transform(values, strip), "")
     return (
         F.when(F.size(written) == 0, "empty")
-        .when(F.forall(written, lambda value: value.rlike(INTEGER)), "integer")
-        .when(F.forall(written, lambda value: value.rlike(DECIMAL)), "decimal")
+        .when(F.forall(written, lambda value: is_written_as(value, INTEGER)), "integer")
+        .when(F.forall(written, lambda value: is_written_as(value, DECIMAL)), "decimal")
         .otherwise("text")
     )

@@ -35,7 +35,20 @@ def inspect_price_files(spark: SparkSession, data_dir: str, *, records: int = 5)
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a drop folder's CSV files, whatever their column order, as one table of raw text."""
     reports, _ = deliveries.read_deliveries(spark, data_dir)
-    return reports
+    return reports.select("file_path", *REPORT_FIELDS)
+
+
+def import_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the tables raw_prices and price_records from a drop folder of CSV files.
+
+    ``out_dir`` can then be the input of the cleaning, profiling, feature and model jobs.
+    """
+    store = _store_outside(spark, data_dir, out_dir)
+    reports, files = deliveries.read_deliveries(spark, data_dir)
+    with store.commit():
+        store.replace_all(raw_prices=deliveries.as_raw_prices(reports), file_report=files)
+        records = store.replace("price_records", archive.as_records(store.read("raw_prices")))
+    return records.select("record_id", *REPORT_FIELDS)
 
 
 def clean_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,9 +56,7 @@ def clean_price_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Also writes each file's status, and reports how many rows each rule removed.
     """
-    store = Store(spark, out_dir)
-    if Location(spark, store.folder).is_within(Location(spark, data_dir)):
-        raise InputError("write outside the drop folder, or the next run would read this output")
+    store = _store_outside(spark, data_dir, out_dir)
     reports, files = deliveries.read_deliveries(spark, data_dir)
     counters = Observation()
     tallied = rules.tally(reports).observe(counters, *rules.cleaning_counters())
@@ -77,12 +88,14 @@ def clean_prices_strict(
     survivors = rules.strict_survivors(candidates)
     store = Store(spark, out_dir)
     with store.commit():
-        written = store.replace("strict_clean_prices", survivors, "csv")
-        store.replace("strict_price_summary", summaries.describe_prices(survivors))
-        store.report("strict_coverage", summaries.coverage(survivors).first().asDict())
+        store.replace("strict_clean_prices", survivors, "csv")
+        store.replace_all(
+            strict_price_summary=summaries.describe_prices(survivors),
+            strict_coverage=summaries.coverage(survivors),
+        )
         duplicates = raw.count() - found["distinct_rows"]
         store.report("strict_counters", {"duplicate_rows": duplicates, **found})
-    return written
+    return survivors
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +127,7 @@ def merge_price_deliveries(
     if "current_reports" not in store:
         records = read_table(spark, data_dir, "price_records")
         store.replace("current_reports", archive.current_reports(records))
-    delivered = archive.delivered_reports(read_table(spark, data_dir, "raw_prices"))
+    delivered = archive.delivered_reports(read_raw_reports(spark, data_dir, "received_at"))
     merged = archive.merge_reports(store.read("current_reports"), delivered)
     return store.replace("current_reports", merged)
 
@@ -125,3 +138,10 @@ def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = read_table(spark, data_dir, "price_file_lines")
         return lines.withColumnRenamed("line_no", "position")
     return csv_folder.read_lines(spark, data_dir)
+
+
+def _store_outside(spark: SparkSession, drop_folder: str, out_dir: str | None) -> Store:
+    store = Store(spark, out_dir)
+    if Location(spark, store.folder).is_within(Location(spark, drop_folder)):
+        raise InputError("write outside the drop folder, or the next run would read this output")
+    return store

@@ -140,18 +140,25 @@ _PICKED = ", ".join(
     f"nullif(max(cell) FILTER (heading = '{name}'), '') AS {name.lower()}" for name in _HEADERS
 )
 
-READ_PRICE_FILES = f"""
+_FILE_RECORDS = f"""
 WITH cells AS ({_CELLS}), layout AS (
     SELECT file_path, replace(cell, '_x0020_', '_') AS heading, min(column_no) AS column_no
     FROM cells WHERE line_no = 1 GROUP BY ALL
 )
-SELECT file_path, {_PICKED}
+SELECT file_path, line_no, {_PICKED}
 FROM cells JOIN layout USING (file_path, column_no) JOIN ({CHECK_FILE_HEADERS}) USING (file_path)
 WHERE line_no > 1 AND status = 'accepted'
 GROUP BY file_path, line_no"""
 
-CLEAN_PRICE_FILES = f"""
-SELECT DISTINCT {REPORT} FROM ({_classified(f"({READ_PRICE_FILES})")}) WHERE fault IS NULL"""
+READ_PRICE_FILES = f"SELECT file_path, {REPORT} FROM ({_FILE_RECORDS})"
+
+_VALID_FILE_RECORDS = f"FROM ({_classified(f'({_FILE_RECORDS})')}) WHERE fault IS NULL"
+
+CLEAN_PRICE_FILES = f"SELECT DISTINCT {REPORT} {_VALID_FILE_RECORDS}"
+
+IMPORT_PRICE_FILES = f"""
+SELECT row_number() OVER (ORDER BY min((file_path, line_no))) AS record_id, {REPORT}
+{_VALID_FILE_RECORDS} GROUP BY {REPORT}"""
 
 INSPECT_PRICE_FILES = f"""
 WITH cells AS ({_CELLS}), shown AS (

@@ -28,12 +28,14 @@ def robust_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir)
     with store.commit():
         scored = store.replace("prediction_errors", _scored(spark, data_dir))
-        store.replace("price_band_metrics", reports.band_metrics(scored, _PER_MODEL))
         summary = materialize(reports.robust_summary(scored, _PER_MODEL))
         counts = [name for name in summary.columns if name.startswith("records_")]
-        store.replace("hit_counts", summary.select(*_PER_MODEL, *counts))
-        by_metric = summary.drop(*counts).unpivot(_PER_MODEL, None, "metric", "value")
-        return store.replace("evaluation_summary", by_metric)
+        store.replace_all(
+            evaluation_summary=summary.drop(*counts).unpivot(_PER_MODEL, None, "metric", "value"),
+            hit_counts=summary.select(*_PER_MODEL, *counts),
+            price_band_metrics=reports.band_metrics(scored, _PER_MODEL),
+        )
+    return store.read("evaluation_summary")
 
 
 def model_comparison(
@@ -67,8 +69,10 @@ def commodity_performance(
     store = Store(spark, out_dir)
     with store.commit():
         written = store.replace("commodity_performance", ranked.orderBy("mae", "commodity"))
-        store.replace("best_commodities", written.filter(F.col("best_rank") <= top))
-        store.replace("worst_commodities", written.filter(F.col("worst_rank") <= top))
+        store.replace_all(
+            best_commodities=written.filter(F.col("best_rank") <= top),
+            worst_commodities=written.filter(F.col("worst_rank") <= top),
+        )
     return written
 
 

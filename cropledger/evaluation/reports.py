@@ -17,7 +17,7 @@ from cropledger.operators.columns import aliased
 from cropledger.operators.keyed import side_by_side
 from cropledger.operators.lookup import lookup_table
 from cropledger.operators.ordering import number_rows
-from cropledger.operators.quantiles import exact_quantiles, value_counts
+from cropledger.operators.quantiles import Distribution
 
 # The inclusive upper ends of the bands of actual prices.
 PRICE_BANDS = (1000, 5000, 10_000, 25_000, 100_000)
@@ -143,5 +143,4 @@ def error_histogram(scored: DataFrame, keys: Sequence[str], bins: int) -> DataFr
 
 
 def _median_error(scored: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    counts = value_counts(scored, keys, "absolute_error")
-    return exact_quantiles(counts, keys, {name: 0.5}).drop("records")
+    return Distribution(scored, keys, "absolute_error").quantiles({name: 0.5}).select(*keys, name)

@@ -85,10 +85,9 @@ def prepare_training_samples(
     with store.commit():
         dictionary = _save_dictionary(_learn_dictionary(records, last_training_year), store)
         samples = materialize(CATEGORY_IDS.matrix(drawn, dictionary))
-        tables = {split: f"{split}_sample" for split in splits.SPLITS}
-        for split, table in tables.items():
-            store.replace(table, samples.filter(splits.in_split(split)))
-        store.report("sample_sizes", {split: store.rows_written(t) for split, t in tables.items()})
+        tables = {f"{name}_sample": samples.filter(splits.in_split(name)) for name in splits.SPLITS}
+        store.replace_all(**tables)
+        store.report("sample_sizes", {name: store.rows_written(name) for name in tables})
     return samples
 
 

@@ -1,10 +1,13 @@
 """Calendar, season and cyclic features of a date."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cropledger.functions.literals import constant_array
+
 CALENDAR_NUMBERS = ("year", "month", "day", "day_of_week", "day_of_year", "quarter")
 CYCLIC_NUMBERS = ("month_sin", "month_cos", "day_of_year_sin", "day_of_year_cos")
 
@@ -48,9 +51,9 @@ def cyclic_numbers(date: Column | str) -> dict[str, Column]:
     }
 
 
-def _wave_values(wave, period: int) -> Column:
+def _wave_values(wave: Callable[[float], float], period: int) -> Column:
     values = (round(wave(math.tau * step / period), 9) + 0.0 for step in range(1, period + 2))
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    return constant_array(values, "double")
 
 
 def month_index(date: Column | str) -> Column:

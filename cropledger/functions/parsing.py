@@ -1,33 +1,34 @@
 """Strict conversions from text. Whatever does not fit becomes null, in any ANSI mode.
 
 Spark's casts alone are too forgiving for validation: they accept '1.0f', 'NaN' and a bare year.
-None of these functions trims its input.
+White space around a value is ignored.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"\A[+-]?[0-9]++\z"
-POSITIVE_INTEGER = r"\A0*+[1-9][0-9]*+\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_DAY_FIRST_DATE = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})\z"
+INTEGER = r"[+-]?[0-9]++"
+POSITIVE_INTEGER = r"0*+[1-9][0-9]*+"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_DAY_FIRST_DATE = r"(?<d>[0-9]{1,2})(?<mark>[/-])(?<m>[0-9]{1,2})\k<mark>(?<y>[0-9]{4})"
 
 
-def _cast_if(text: Column, pattern: str, kind: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(kind))
+def is_written_as(text: Column, pattern: str) -> Column:
+    """Whether the whole text, apart from padding, matches the pattern."""
+    return text.rlike(_padded(pattern))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite ASCII decimal with optional sign and exponent, as a double."""
     number = _cast_if(text, DECIMAL, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_whole_number(text: Column) -> Column:
     """A decimal without a fraction ('7', '7.0', '7e2') that fits 32 bits, as an int."""
     number = _cast_if(text, DECIMAL, "double")
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return F.when(number % 1 == 0, number.try_cast("int"))
 
 
 def parse_id(text: Column) -> Column:
@@ -42,4 +43,13 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_report_date(text: Column) -> Column:
     """A real day written d/m/yyyy, d-m-yyyy or yyyy-m-d."""
-    return parse_iso_date(F.regexp_replace(text, _DAY_FIRST_DATE, "$4-$3-$1"))
+    return parse_iso_date(F.regexp_replace(text, _padded(_DAY_FIRST_DATE), "${y}-${m}-${d}"))
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+
+
+def _cast_if(text: Column, pattern: str, kind: str) -> Column:
+    # A failing cast is slow, as it raises and catches an error; a null one is not.
+    return F.nullif(F.regexp_extract(text, _padded(pattern), 1), F.lit("")).try_cast(kind)

@@ -13,7 +13,11 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set of characters is slow, and needless between visible ASCII characters.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column | str) -> Column:

@@ -8,21 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.parsing import POSITIVE_INTEGER, parse_decimal, parse_id, parse_iso_date
-from cropledger.functions.text import is_blank, strip
+from cropledger.functions.parsing import (
+    POSITIVE_INTEGER,
+    is_written_as,
+    parse_decimal,
+    parse_id,
+    parse_iso_date,
+)
+from cropledger.functions.text import is_blank
 from cropledger.marketplace.calls import ID_COLUMNS
 from cropledger.operators.columns import with_costly_columns
 
 # A mobile number: ten digits, the first from 6 to 9.
-PHONE = r"\A[6-9][0-9]{9}\z"
+PHONE = "[6-9][0-9]{9}"
 
 _OBJECT_WITH_MEMBERS = r'(?s)\A\s*+\{\s*+".*\}\s*+\z'
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A required member. ``check`` and ``parse`` get its trimmed text; plain text stays as sent."""
+    """A required member. Its text must pass ``check``; without ``parse`` it stays as sent."""
 
     name: str
     check: Callable[[Column], Column] | None = None
@@ -49,7 +54,7 @@ class Form:
 
 
 def _id(name: str) -> Field:
-    return Field(name, lambda text: text.rlike(POSITIVE_INTEGER), parse_id)
+    return Field(name, lambda text: is_written_as(text, POSITIVE_INTEGER), parse_id)
 
 
 def _quantity(name: str) -> Field:
@@ -66,7 +71,7 @@ def _date(name: str) -> Field:
 
 _CONTACT = (
     Field("name"),
-    Field("phone", lambda text: text.rlike(PHONE)),
+    Field("phone", lambda text: is_written_as(text, PHONE)),
     Field("location"),
     Field("district"),
     Field("state"),
@@ -109,29 +114,48 @@ def validate(calls: DataFrame, form: Form) -> DataFrame:
     with members, else all missing fields, else the first field that fails its check. ``faults``
     lists everything the sender would have to correct.
     """
-    schema = ", ".join(f"{name} string" for name in (*form.field_names, "_malformed"))
-    parsed = with_costly_columns(calls, {"sent": F.from_json("body", schema, _STRICT_JSON)})
-    sent = F.col("sent")
+    parsed = with_costly_columns(calls, {"parsed": _parse_body(form)})
+    sent = F.get("parsed.values", 0)
 
     def fails(field: Field) -> Column:
-        text = strip(sent[field.name])
-        return (text != "") & ~F.coalesce(field.check(text), F.lit(False))
+        text = sent[field.name]
+        return ~F.coalesce(field.check(text), F.lit(False)) & ~is_blank(text)
 
     def value(field: Field) -> Column:
-        return field.parse(strip(sent[field.name])) if field.parse else sent[field.name]
+        return field.parse(sent[field.name]) if field.parse else sent[field.name]
+
+    def listed(flags: dict[str, Column]) -> Column:
+        names = (F.when(flag, name).otherwise("") for name, flag in flags.items())
+        return F.array_remove(F.array(*names), "")
 
-    readable = F.col("body").rlike(_OBJECT_WITH_MEMBERS) & sent["_malformed"].isNull()
-    missing = [F.when(is_blank(sent[name]), name) for name in form.field_names]
-    invalid = [F.when(fails(field), field.name) for field in form.fields if field.check]
-    first_failure = F.coalesce(F.nullif(F.concat_ws(",", *missing), F.lit("")), *invalid)
+    is_one_value = F.col("parsed.malformed").isNull() & (F.size("parsed.values") == 1)
+    findings = {
+        "readable": F.col("body").rlike(_OBJECT_WITH_MEMBERS) & is_one_value,
+        "missing": listed({name: is_blank(sent[name]) for name in form.field_names}),
+        "invalid": listed({field.name: fails(field) for field in form.fields if field.check}),
+    }
+    checked = with_costly_columns(parsed, findings | {each.name: value(each) for each in form.fields})
+    readable = F.col("readable")
+    first_failure = F.when(F.size("missing") > 0, F.array_join("missing", ",")).otherwise(
+        F.get("invalid", 0)
+    )
     verdict = {
         "error_fields": F.when(readable, first_failure).otherwise("body"),
-        "faults": F.when(readable, F.concat_ws(",", *missing, *invalid)).otherwise("body"),
+        "faults": F.when(readable, F.concat("missing", "invalid")).otherwise(F.lit(["body"])),
     }
-    values = {field.name: value(field) for field in form.fields}
-    return with_costly_columns(parsed, verdict | values).drop("sent")
+    return checked.withColumns(verdict).drop("parsed", *findings)
 
 
 def is_valid() -> Column:
     """Whether a validated call passed."""
     return F.col("error_fields").isNull()
+
+
+def _parse_body(form: Form) -> Column:
+    """The body's JSON ``values``. Read as a list, text after the first one cannot go unnoticed."""
+    members = ", ".join(f"{name}: string" for name in form.field_names)
+    return F.from_json(
+        F.concat(F.lit('{"values": ['), "body", F.lit("]}")),
+        f"values array<struct<{members}>>, malformed string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"},
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +25,17 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.store = Store(spark, out_dir)
-        self._data_dir = data_dir
+        self._input = cache(partial(read_table, spark, data_dir))
 
     def table(self, name: str) -> DataFrame:
         """The table's current rows."""
-        if name in self.store:
-            return self.store.read(name)
-        return read_table(self.store.spark, self._data_dir, name)
+        return self.store.read(name) if name in self.store else self._input(name)
 
     def insert(self, form: Form) -> DataFrame:
         """Apply the new calls to the form's endpoint; return the outcomes of all so far."""
         validated = materialize(forms.validate(self._new_calls(form.endpoint), form))
-        parents = self.table(form.parent) if form.parent else None
-        decided = writes.decide_inserts(validated, form, self.table(form.table), parents)
+        against = self.table(form.parent or form.table)
+        decided = writes.decide_inserts(validated, form, against, self._last_id(form.table))
         shown = ["request_id", "outcome", "error_fields", form.id_column, *form.field_names]
         with self.store.commit():
             outcomes = self._record(form.endpoint, decided, api.CREATED)
@@ -75,12 +75,18 @@ class Ledger:
             outcomes = self.store.append(
                 "delete_produce_outcomes", decided.select("request_id", "produce_id", "outcome")
             )
+            self.store.note("produce_last_id", self._last_id("produce"))
             deleted = outcomes.filter(F.col("outcome") == api.DELETED)
             self.store.replace("produce", produce.join(deleted, "produce_id", "left_anti"))
         return self._outcomes("delete_produce")
 
+    def _last_id(self, name: str) -> int:
+        """The highest id given out so far, even if its row has been deleted since."""
+        in_use = writes.highest_id(self.table(name), api.ID_COLUMNS[name])
+        return max(in_use, self.store.notes.get(f"{name}_last_id", in_use))
+
     def _new_calls(self, endpoint: str, *path_ids: str) -> DataFrame:
-        requests = read_table(self.store.spark, self._data_dir, "api_requests")
+        requests = self._input("api_requests")
         calls = api.calls_to(requests, endpoint).select(*api.ARRIVAL, *path_ids, "body")
         if f"{endpoint}_outcomes" not in self.store:
             return calls

@@ -164,7 +164,9 @@ def _buyer_search_fault() -> Column:
 
 
 def _bounds() -> dict[str, Column]:
-    return {name: parse_iso_date(F.col("args")[name]) for name in ("date_from", "date_to")}
+    """A price request's first and last day. Unlike dates in a body, these may not be padded."""
+    given = {name: F.col("args")[name] for name in ("date_from", "date_to")}
+    return {name: F.when(text == strip(text), parse_iso_date(text)) for name, text in given.items()}
 
 
 def _price_request_fault() -> Column:

@@ -157,10 +157,10 @@ class LogReplay:
     def _insert(self, form: Form) -> None:
         calls = self._to(form.endpoint).select(*ARRIVAL, "step", "body")
         validated = materialize(forms.validate(calls, form).drop("body"))
-        parents = self._ever.get(form.parent)
-        outcomes = materialize(
-            writes.decide_inserts(validated, form, self._stored[form.table], parents)
-        )
+        stored = self._stored[form.table]
+        against = self._ever[form.parent] if form.parent else stored
+        last_id = writes.highest_id(stored, form.id_column)
+        outcomes = materialize(writes.decide_inserts(validated, form, against, last_id))
         self._answer(outcomes, error_fields="error_fields", entity_id=form.id_column)
         self._remember(form, outcomes)
 

@@ -25,21 +25,22 @@ def highest_id(table: DataFrame, id_column: str) -> int:
 
 
 def decide_inserts(
-    validated: DataFrame, form: Form, table: DataFrame, parents: DataFrame | None = None
+    validated: DataFrame, form: Form, checked_against: DataFrame, last_id: int
 ) -> DataFrame:
     """Give each validated call its ``outcome``. Only created ones keep their fields and get an id.
 
-    ``validated`` is read twice and should be stored.
+    ``checked_against`` is the form's parent table or, for accounts, their own table. ``validated``
+    is read twice and should be stored.
     """
     valid = validated.filter(is_valid()).drop("body", "faults")
     if form.parent:
         conflict, conflict_field = api.NOT_FOUND, ID_COLUMNS[form.parent]
-        accepted = with_known_id(valid, parents, conflict_field)
+        accepted = with_known_id(valid, checked_against, conflict_field)
     else:
         conflict, conflict_field = api.DUPLICATE_RESOURCE, "phone"
-        accepted = _first_with_free_phone(valid.select(*ARRIVAL, *form.field_names), table)
+        accepted = _first_with_free_phone(valid.select(*ARRIVAL, *form.field_names), checked_against)
     numbered = number_rows(accepted.select(*ARRIVAL, *form.field_names), [], ARRIVAL, "number")
-    new_id = F.col("number") + highest_id(table, form.id_column)
+    new_id = F.col("number") + last_id
     created = numbered.select("request_id", new_id.alias(form.id_column), *form.field_names)
 
     is_created = F.col(form.id_column).isNotNull()

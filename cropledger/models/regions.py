@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -27,7 +26,10 @@ _MIN_ROWS_PER_REGION = 250
 # Even modest inputs are divided this often; the upper limit keeps the boundaries within 8 MB.
 _MIN_REGIONS, _MAX_REGIONS = 8, 2**20
 
-_SAMPLED_PER_REGION = 500
+# Boundaries come from a sample, and may move by this share of a region to keep a series whole.
+_SAMPLED_PER_REGION, _LEEWAY = 500, 0.05
+
+# The resolution of the three parts of a place. Together they fit the precision of a double.
 _COMMODITY_STEPS, _MARKET_STEPS, _ROW_STEPS = 2**12, 2**20, 2**14
 
 
@@ -53,16 +55,21 @@ class Regions:
 
     def balanced(self, cases: DataFrame, size: int, rows_per_region: int) -> Regions:
         """Regions that divide ``size`` distinct feature rows about evenly."""
-        wanted = max(math.ceil(size / rows_per_region), min(_MIN_REGIONS, size // _MIN_ROWS_PER_REGION))
-        count = min(wanted, _MAX_REGIONS)
+        few = min(_MIN_REGIONS, size // _MIN_ROWS_PER_REGION)
+        count = min(max(few, math.ceil(size / rows_per_region)), _MAX_REGIONS)
         if count < 2:
-            return Regions(self.columns, self.anchors)
-        share = count * _SAMPLED_PER_REGION / size
-        sample = cases.filter(in_fraction(self.columns, share))
-        places = number_rows(sample.select(self._place().alias("at")).distinct(), [], ["at"], "rank")
-        stride = math.ceil(places.count() / count)
-        marks = sorted(row.at for row in places.filter((F.col("rank") - 1) % stride == 0).collect())
-        return Regions(self.columns, self.anchors, [_snap(*pair) for pair in pairwise(marks)])
+            return replace(self, boundaries=())
+        sample = cases.filter(in_fraction(self.columns, count * _SAMPLED_PER_REGION / size))
+        places = sample.select(self._place().alias("at")).distinct()
+        ranked = number_rows(places, [], ["at"], "rank")
+        progress = (F.col("rank") - 1) * count / ranked.count()
+        leeways = (
+            ranked.filter((progress >= 1 - _LEEWAY) & (progress < count - _LEEWAY))
+            .filter(F.abs(progress - F.round(progress)) <= _LEEWAY)
+            .groupBy(F.round(progress))
+            .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+        )
+        return replace(self, boundaries=sorted(_snap(row.low, row.high) for row in leeways.collect()))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``region``, numbered from 0."""
@@ -85,7 +92,8 @@ class Regions:
         return whole + fraction([market], _MARKET_STEPS) + within_market
 
 
-def _snap(previous: float, mark: float) -> float:
-    """Move a boundary back to where its commodity, or else its market, begins, if there is room."""
-    starts = (math.floor(mark * steps) / steps for steps in (1, _MARKET_STEPS))
-    return next((start for start in starts if start > previous), mark)
+def _snap(low: float, high: float) -> float:
+    """A boundary between two places: where a commodity or else a market begins, if one does."""
+    middle = (low + high) / 2
+    starts = (to(middle * steps) / steps for steps in (1, _MARKET_STEPS) for to in (math.floor, math.ceil))
+    return next((start for start in starts if low < start <= high), high)

@@ -20,4 +20,4 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
     would parse one text many times over. It does not do so through a one-row generator.
     """
     kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(F.struct(*aliased(columns)))))
+    return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropledger.functions.literals import constant_array
 from cropledger.operators.keyed import join_null_safe
 from cropledger.sources.scratch import materialize
 
@@ -31,12 +32,23 @@ def number_rows(
     runs = placed.groupBy(*keys, "_slice").agg(
         F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
     )
-    last_number = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = runs.select(*keys, "_slice", (last_number - F.col("_last_place")).alias("_shift"))
-    if not keys:
-        shifts = F.broadcast(shifts)  # One row per shuffle partition.
-    numbered = join_null_safe(placed, shifts, [*keys, "_slice"], "left")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    if keys:
+        last_number = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+        shifts = runs.select(*keys, "_slice", (last_number - F.col("_last_place")).alias("_shift"))
+        placed, shift = join_null_safe(placed, shifts, [*keys, "_slice"], "left"), F.col("_shift")
+    else:
+        shift = _shift_per_slice(runs)
+    return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
+
+
+def _shift_per_slice(runs: DataFrame) -> Column:
+    """Without keys there is one run per shuffle partition: few enough to put into the plan."""
+    shifts, last_number = {}, 0
+    for slice_no, size, last_place in sorted(runs.collect()):
+        last_number += size
+        shifts[slice_no] = last_number - last_place
+    listed = [shifts.get(slice_no, 0) for slice_no in range(max(shifts, default=0) + 1)]
+    return constant_array(listed, "bigint")[F.col("_slice")]
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles without gathering a group in one place.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the values
-are counted, and the wanted positions are then tracked down through ever finer buckets. Only
-bucket totals and the few buckets that hold a wanted position are ever sorted.
+are counted first. If many distinct ones remain, the wanted positions are tracked down through ever
+finer buckets, so that only bucket totals and the few buckets holding such a position are sorted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropledger.operators.keyed import join_null_safe
-from cropledger.sources.scratch import materialize
+from cropledger.operators.lookup import lookup_table
+from cropledger.sources.scratch import materialize_and_measure
+
+# Up to this many distinct values in all, no group is too large to be sorted as it is.
+DIRECT_SORT_LIMIT = 250_000
 
 # Buckets per doubling of the value at each level. Whatever the data, a group has at most about
 # four million coarse buckets, each with as many fine ones, each with fewer distinct doubles.
@@ -22,56 +26,65 @@ _LEVELS = {"_coarse": 2**10, "_fine": 2**32}
 # Makes the base-2 logarithm of every positive double positive.
 _LOG_OFFSET = 1075
 
-
-def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per key, each non-null ``value`` of the column and its number of rows, ``weight``."""
-    values = rows.select(*keys, F.col(column).alias("value")).dropna(subset="value")
-    return materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
+_SIDES = ("floor", "ceil")
 
 
-def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
-) -> DataFrame:
-    """Per key of a ``value_counts`` table, ``records`` and one column per named probability.
+class Distribution:
+    """The non-null values of a column, per key.
 
-    Quantile p interpolates linearly at position p * (records - 1) of the sorted values.
+    ``counts`` is a stored table of each key's distinct ``value`` and its rows as ``weight``.
     """
-    value = F.col("value")
-    magnitude = F.signum(value) * F.coalesce(F.log2(F.abs(value)) + _LOG_OFFSET, F.lit(0))
-    counts = counts.withColumns({name: F.floor(magnitude * n) for name, n in _LEVELS.items()})
-    positions = {name: (F.col("records") - 1) * p for name, p in probabilities.items()}
-    wanted = F.exists(
-        F.array(*positions.values()), lambda at: _holds(F.floor(at)) | _holds(F.ceil(at))
-    )
-
-    path, found = list(keys), None
-    for level in (*_LEVELS, "value"):
-        siblings = Window.partitionBy(*path)
-        if found is None:
-            buckets = counts.groupBy(*path, level).agg(F.sum("weight").alias("weight"))
-            buckets = buckets.withColumns(
-                {"records": F.sum("weight").over(siblings), "_start": F.lit(0)}
-            )
-        else:
-            inside = join_null_safe(counts, found.drop("weight"), path)
-            buckets = inside.groupBy(*path, level, "records", "_start").agg(
-                F.sum("weight").alias("weight")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str):
+        values = rows.select(*keys, F.col(column).alias("value")).filter("value IS NOT NULL")
+        self.keys = list(keys)
+        self.counts, measured = materialize_and_measure(
+            values.groupBy(*keys, "value").agg(F.count("*").alias("weight")), size=F.count("*")
+        )
+        self._levels = list(_LEVELS) if measured["size"] > DIRECT_SORT_LIMIT else []
+
+    def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
+        """Per key: ``records``, ``mean`` and one column per named probability.
+
+        Quantile p interpolates linearly at position p * (records - 1) of the sorted values.
+        """
+        positions = {name: f"(records - 1) * {float(p)!r}D" for name, p in probabilities.items()}
+        wanted = " OR ".join(_holds(f"{to}({at})") for at in positions.values() for to in _SIDES)
+
+        def locate(buckets: DataFrame, parents: list[str], level: str) -> DataFrame:
+            """The buckets with a wanted position, and the position at which each starts."""
+            siblings = Window.partitionBy(*parents)
+            if parents == self.keys:
+                records = F.sum("weight").over(siblings)
+                mean = F.sum("total").over(siblings) / records
+                buckets = buckets.withColumns({"records": records, "mean": mean, "start": F.lit(0)})
+            passed = F.sum("weight").over(siblings.orderBy(level)) - F.col("weight")
+            return buckets.withColumn("start", F.col("start") + passed).filter(wanted)
+
+        value, path = F.col("value"), self.keys
+        magnitude = F.signum(value) * F.coalesce(F.log2(F.abs(value)) + _LOG_OFFSET, F.lit(0))
+        remaining = self.counts.withColumn("total", value * F.col("weight"))
+        for level in self._levels:
+            remaining = remaining.withColumn(level, F.floor(magnitude * _LEVELS[level]))
+            known = [name for name in ("records", "mean", "start") if name in remaining.columns]
+            buckets = remaining.groupBy(*path, level, *known).agg(
+                F.sum("weight").alias("weight"), F.sum("total").alias("total")
             )
-        passed = F.sum("weight").over(siblings.orderBy(level)) - F.col("weight")
-        found = buckets.withColumn("_start", F.col("_start") + passed).filter(wanted)
-        path.append(level)
+            found = lookup_table(locate(buckets, path, level).drop("weight", "total"))
+            path = [*path, level]
+            remaining = join_null_safe(remaining.drop(*known), found, path)
 
-    return found.groupBy(*keys).agg(
-        F.coalesce(F.max("records"), F.lit(0)).alias("records"),
-        *(_interpolate(position).alias(name) for name, position in positions.items()),
-    )
+        return locate(remaining, path, "value").groupBy(*self.keys).agg(
+            F.coalesce(F.max("records"), F.lit(0)).alias("records"),
+            F.max("mean").alias("mean"),
+            *(_interpolate(position).alias(name) for name, position in positions.items()),
+        )
 
 
-def _holds(position: Column) -> Column:
-    return (F.col("_start") <= position) & (position < F.col("_start") + F.col("weight"))
+def _holds(position: str) -> str:
+    return f"(start <= {position} AND {position} < start + weight)"
 
 
-def _interpolate(position: Column) -> Column:
-    below = F.max(F.when(_holds(F.floor(position)), F.col("value")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
-    return below + F.max(position - F.floor(position)) * (above - below)
+def _interpolate(position: str) -> Column:
+    below, above = (f"max(value) FILTER (WHERE {_holds(f'{to}({position})')})" for to in _SIDES)
+    return F.expr(f"{below} + max({position} % 1) * ({above} - {below})")

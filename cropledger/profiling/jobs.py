@@ -15,8 +15,11 @@ def coverage_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The number of reports per year is written beside it.
     """
     records = read_price_records(spark, data_dir)
-    Store(spark, out_dir).replace("records_by_year", summaries.records_by_year(records))
-    return summaries.coverage(records)
+    store = Store(spark, out_dir)
+    store.replace_all(
+        coverage=summaries.coverage(records), records_by_year=summaries.records_by_year(records)
+    )
+    return store.read("coverage")
 
 
 def records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,14 @@ def records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.records_by_year(read_price_records(spark, data_dir))
 
 
+def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every place and product name in the archive, with its reports and their date range.
+
+    Misspellings stand out as names with few reports.
+    """
+    return summaries.distinct_names(read_price_records(spark, data_dir))
+
+
 def price_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the minimum, maximum and modal price with exact quartiles."""
     return summaries.describe_prices(read_price_records(spark, data_dir))
@@ -39,9 +50,9 @@ def commodity_price_stats(
     statistics = summaries.commodity_statistics(read_price_records(spark, data_dir))
     store = Store(spark, out_dir)
     with store.commit():
-        written = store.replace("commodity_price_statistics", statistics.orderBy("max_rank"), "csv")
-        store.replace("top_commodities", written.orderBy("max_rank").limit(top), "csv")
-    return written
+        store.replace("commodity_price_statistics", statistics.orderBy("max_rank"), "csv")
+        store.replace("top_commodities", statistics.orderBy("max_rank").limit(top), "csv")
+    return statistics
 
 
 def price_outlier_report(
@@ -55,10 +66,12 @@ def price_outlier_report(
     """Describe the modal price out to its tails, and write examples of implausible reports."""
     records = read_price_records(spark, data_dir)
     store = Store(spark, out_dir)
-    with store.commit():
-        store.replace("low_price_examples", outliers.first_low_prices(records, low_examples))
-        store.replace("high_price_examples", outliers.highest_prices(records, high_examples))
-    return summaries.describe_tails(records)
+    store.replace_all(
+        price_distribution=summaries.describe_tails(records),
+        low_price_examples=outliers.first_low_prices(records, low_examples),
+        high_price_examples=outliers.highest_prices(records, high_examples),
+    )
+    return store.read("price_distribution")
 
 
 def extreme_price_records(spark: SparkSession, data_dir: str, *, top: int = 50) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cropledger.functions.prices import HIGHEST_NORMAL_PRICE, LOWEST_NORMAL_PRICE, prices_in_order
 from cropledger.operators.lookup import lookup_table
 from cropledger.operators.ordering import number_rows, top_rows
-from cropledger.operators.quantiles import exact_quantiles, value_counts
-from cropledger.profiling.summaries import commodity_prices
+from cropledger.operators.quantiles import Distribution
+from cropledger.profiling.summaries import commodity_distribution
 from cropledger.schemas import PRICES
 
 # How many interquartile ranges a price may lie beyond the quartiles (Tukey's rule).
@@ -59,18 +59,19 @@ def within_fences() -> Column:
 
 def fences(reports: DataFrame) -> DataFrame:
     """Each commodity's ``lower_fence`` and ``upper_fence``, from its exact quartiles."""
-    return _fences(_price_counts(reports)).select("commodity", "lower_fence", "upper_fence")
+    prices = commodity_distribution(reports)
+    return _fences(prices).select("commodity", "lower_fence", "upper_fence")
 
 
 def fence_report(reports: DataFrame) -> DataFrame:
     """Each commodity's quartiles and fences, and how many of its prices lie beyond them."""
-    counts = _price_counts(reports)
+    prices = commodity_distribution(reports)
 
     def records_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("weight")).otherwise(0))
 
     return (
-        counts.join(lookup_table(_fences(counts)), "commodity")
+        prices.counts.join(lookup_table(_fences(prices)), "commodity")
         .groupBy(*FENCE_COLUMNS)
         .agg(
             records_where("value < lower_fence").alias("below_records"),
@@ -103,9 +104,5 @@ def fence_alerts(records: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def _price_counts(reports: DataFrame) -> DataFrame:
-    return value_counts(commodity_prices(reports), ["commodity"], "modal_price")
-
-
-def _fences(counts: DataFrame) -> DataFrame:
-    return with_fences(exact_quantiles(counts, ["commodity"], {"q1": 0.25, "q3": 0.75}))
+def _fences(prices: Distribution) -> DataFrame:
+    return with_fences(prices.quantiles({"q1": 0.25, "q3": 0.75})).select(*FENCE_COLUMNS)

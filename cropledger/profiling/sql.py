@@ -1,6 +1,6 @@
 """The profiling jobs' results in DuckDB SQL."""
 
-from cropledger.functions.sql import PRICES, REPORT
+from cropledger.functions.sql import NAMES, PRICES, REPORT
 
 _SHOWN = f"state, district, market, commodity, variety, arrival_date, {PRICES}"
 
@@ -42,6 +42,14 @@ RECORDS_BY_YEAR = """
 SELECT year(arrival_date)::INT AS "year", count(*) AS records
 FROM price_records WHERE arrival_date IS NOT NULL GROUP BY ALL"""
 
+DISTINCT_NAMES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {name} AS "name", count(*) AS records,
+        min(arrival_date) AS first_date, max(arrival_date) AS last_date
+    FROM price_records WHERE {name} IS NOT NULL GROUP BY {name}"""
+    for name in NAMES.split(", ")
+)
+
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 PRICE_SUMMARY_STATS = " UNION ALL ".join(

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.prices import HIGHEST_NORMAL_PRICE, LOWEST_NORMAL_PRICE
-from cropledger.operators.columns import aliased
 from cropledger.operators.keyed import side_by_side
 from cropledger.operators.ordering import number_rows
-from cropledger.operators.quantiles import exact_quantiles, value_counts
-from cropledger.schemas import PRICES
+from cropledger.operators.quantiles import Distribution
+from cropledger.schemas import NAMES, PRICES
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -48,6 +47,20 @@ def records_by_year(reports: DataFrame) -> DataFrame:
     return dated.groupBy(F.year("arrival_date").alias("year")).agg(F.count("*").alias("records"))
 
 
+def distinct_names(reports: DataFrame) -> DataFrame:
+    """Per name column and non-null ``name``: its number of reports, and their first and last day."""
+    names = reports.unpivot(["arrival_date"], list(NAMES), "column_name", "name")
+    return (
+        names.dropna(subset="name")
+        .groupBy("column_name", "name")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrival_date").alias("first_date"),
+            F.max("arrival_date").alias("last_date"),
+        )
+    )
+
+
 def describe(
     rows: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
@@ -68,7 +81,7 @@ def describe(
     moments = rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
     stacked = rows.unpivot([], list(columns), "price_column", "price")
     keys = ["price_column"]
-    quantiles = exact_quantiles(value_counts(stacked, keys, "price"), keys, probabilities)
+    quantiles = Distribution(stacked, keys, "price").quantiles(probabilities).drop("mean")
     return side_by_side(moments, quantiles, keys).select(
         *keys,
         *("records", "mean", "std_dev", "minimum"),
@@ -94,19 +107,15 @@ def commodity_prices(reports: DataFrame) -> DataFrame:
     return prices.filter(F.col("commodity").isNotNull() & F.col("modal_price").isNotNull())
 
 
+def commodity_distribution(reports: DataFrame) -> Distribution:
+    """The distribution of each commodity's modal prices."""
+    return Distribution(commodity_prices(reports), ["commodity"], "modal_price")
+
+
 def commodity_statistics(reports: DataFrame) -> DataFrame:
     """Per commodity, its modal prices up to the far tail, ranked by the highest one."""
-    keys = ["commodity"]
-    counts = value_counts(commodity_prices(reports), keys, "modal_price")
-    figures = {
-        "minimum": F.min("value"),
-        "mean": F.sum(F.col("value") * F.col("weight")) / F.sum("weight"),
-        "maximum": F.max("value"),
-    }
-    upper = {"median": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999}
-    statistics = side_by_side(
-        counts.groupBy(*keys).agg(*aliased(figures)), exact_quantiles(counts, keys, upper), keys
-    )
+    marks = {"minimum": 0, "median": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999, "maximum": 1}
+    statistics = commodity_distribution(reports).quantiles(marks)
     ranked = number_rows(statistics, [], [F.desc("maximum"), "commodity"], "max_rank")
     return ranked.select(
         *("commodity", "records", "minimum", "median", "mean", "p95", "p99", "p999", "maximum"),

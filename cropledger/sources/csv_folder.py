@@ -13,30 +13,29 @@ from pyspark.sql import functions as F
 from cropledger.errors import MissingInputError
 from cropledger.sources.filesystem import Location
 
+# A row's file within the folder, its order in that file within one scan, and the file's time.
+SOURCE_COLUMNS = ("file_path", "position", "received_at")
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)"\z'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file: ``file_path`` within the folder, ``position`` and ``line_text``.
-
-    ``position`` only orders the lines of a file within one scan; it is not a line number.
-    """
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    """Every line of every file: the SOURCE_COLUMNS and ``line_text``."""
     lines = _reader(spark, folder).schema("line_text string").text(str(folder))
-    return lines.select(_file_path(spark, folder), position.alias("position"), "line_text")
+    return lines.select(*_source_columns(spark, folder), "line_text")
 
 
 def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """The records after the header of each ``.csv`` file: ``file_path`` and ``width`` fields.
+    """The records of the ``.csv`` files: the SOURCE_COLUMNS and ``field_1`` to ``field_<width>``.
 
     Fields are unquoted but untrimmed. Empty and absent ones are null; surplus ones are ignored.
     """
     fields = [f"field_{number}" for number in range(1, width + 1)]
     reader = _reader(spark, folder).schema(", ".join(f"{field} string" for field in fields))
     records = reader.csv(str(folder), header=True, escape='"', pathGlobFilter="*.csv")
-    return records.select(_file_path(spark, folder), *fields)
+    return records.select(*_source_columns(spark, folder), *fields)
 
 
 def split_line(line: Column) -> Column:
@@ -61,8 +60,13 @@ def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _file_path(spark: SparkSession, folder: str) -> Column:
+def _source_columns(spark: SparkSession, folder: str) -> list[Column]:
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    root = F.lit(Location(spark, folder).absolute_path().rstrip("/") + "/")
-    return F.substr(absolute, F.length(root) + 1).alias("file_path")
+    root = Location(spark, folder).absolute_path().rstrip("/") + "/"
+    values = (
+        F.substr(absolute, F.lit(len(root) + 1)),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+    )
+    return [value.alias(name) for name, value in zip(SOURCE_COLUMNS, values)]

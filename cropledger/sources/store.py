@@ -12,7 +12,7 @@ import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from cropledger.errors import MissingInputError
 from cropledger.operators.keyed import join_null_safe, last_per_key
+from cropledger.operators.parallel import concurrently
 from cropledger.sources.filesystem import Location
 from cropledger.sources.scratch import scratch_path
 
@@ -36,7 +37,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": "\0"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": "\0", "multiLine": True}}
 
 
 class Store:
@@ -104,6 +105,11 @@ class Store:
         """Make ``rows`` the whole table and return them as written."""
         return self._write(name, rows, {"format": file_format, "parts": []})
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables as one change, writing them side by side."""
+        with self.commit():
+            concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
         if name not in self:
@@ -153,6 +159,7 @@ class Store:
                 "parts": [*entry["parts"], part],
                 "rows_written": written.get["rows"],
             }
+        log.info("wrote %d rows to %s/%s", self.rows_written(name), self.folder, part)
         return self._load(self._entry(name), [part])
 
     def _load(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:

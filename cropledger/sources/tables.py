@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cropledger.errors import MissingColumnsError, MissingInputError
+from cropledger.operators.parallel import spread
 from cropledger.schemas import ESCAPED_SPACE, ORIGIN, REPORT_FIELDS, TABLES, ddl
 from cropledger.sources.filesystem import Location
 from cropledger.sources.store import Store
@@ -45,12 +46,12 @@ def read_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(records, columns, "price_records").select(*columns)
 
 
-def read_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw_reports(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The raw reports and where each stood. Feed spellings like ``Min_x0020_Price`` will do."""
-    columns = (*ORIGIN, *REPORT_FIELDS)
+    columns = (*ORIGIN, *REPORT_FIELDS, *also)
     raw = _load(spark, data_dir, "raw_prices")
     raw = raw.toDF(*(name.replace(ESCAPED_SPACE, "_").lower() for name in raw.columns))
-    return require_columns(raw, columns, "raw_prices").select(*columns)
+    return spread(require_columns(raw, columns, "raw_prices").select(*columns), *ORIGIN)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -24,6 +24,14 @@ def connect(data_dir: str | Path):
     return connection
 
 
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write each file's lines below the folder and return the folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

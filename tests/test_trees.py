@@ -1,0 +1,75 @@
+"""Single trees against an exhaustive search."""
+
+import numpy as np
+import pytest
+
+from cropledger.models.ensembles import CurvePoint, until_stopped
+from cropledger.models.trees import Tree, TreeGrower, TreeShape
+
+
+@pytest.fixture
+def sample():
+    chance = np.random.default_rng(6)
+    x = np.column_stack([chance.integers(0, 40, (400, 3)), np.ones(400)]).astype(float)
+    return x, np.sin(x[:, 0]) + x[:, 1] / 10 + chance.normal(size=400), chance.integers(1, 4, 400)
+
+
+def grow(sample, shape: TreeShape, seed: int = 0):
+    x, target, weight = sample
+    return TreeGrower(x, shape, np.random.default_rng(seed)).grow(target, weight)
+
+
+def exhaustive_fit(x, target, weight, depth: int, least: int) -> np.ndarray:
+    def error(side):
+        return weight[side] @ (target[side] - np.average(target[side], weights=weight[side])) ** 2
+
+    fitted = np.full(len(x), np.average(target, weights=weight))
+    cuts = [column <= value for column in x.T for value in np.unique(column)]
+    cuts = [left for left in cuts if min(weight[left].sum(), weight[~left].sum()) >= least]
+    if depth and cuts:
+        left = min(cuts, key=lambda left: error(left) + error(~left))
+        for side in (left, ~left):
+            fitted[side] = exhaustive_fit(x[side], target[side], weight[side], depth - 1, least)
+    return fitted
+
+
+def test_cuts_are_the_best_there_are(sample):
+    _, fitted = grow(sample, TreeShape(min_leaf_rows=7, max_depth=5))
+    np.testing.assert_allclose(fitted, exhaustive_fit(*sample, depth=5, least=7))
+
+
+@pytest.mark.parametrize(
+    "shape", [TreeShape(9), TreeShape(9, random_cuts=True), TreeShape(9, max_leaves=11, max_bins=8)]
+)
+def test_trees_keep_their_limits_and_survive_storage(sample, shape):
+    x, _, weight = sample
+    tree, fitted = grow(sample, shape)
+    leaves, leaf_of_row = np.unique(fitted, return_inverse=True)
+    assert 11 <= len(leaves) <= shape.max_leaves
+    assert np.bincount(leaf_of_row, weight).min() >= 9
+    np.testing.assert_array_equal(Tree.from_bytes(**tree.scaled(2).to_bytes()).predict(x), 2 * fitted)
+
+
+def test_random_cuts_follow_the_seed(sample):
+    first, again, other = (grow(sample, TreeShape(9, random_cuts=True), seed)[1] for seed in (1, 1, 2))
+    assert (first == again).all() and (first != other).any()
+
+
+def test_rows_without_weight_are_predicted_but_not_learnt(sample):
+    x, target, weight = sample
+    weight[::2] = 0
+    _, fitted = grow((x, target, weight), TreeShape(5))
+    _, spoilt = grow((x, np.where(weight, target, 1e9), weight), TreeShape(5))
+    np.testing.assert_array_equal(fitted, spoilt)
+
+
+def test_equal_targets_give_a_single_leaf(sample):
+    x, _, weight = sample
+    tree, _ = grow((x, np.full(len(x), 8.3), weight), TreeShape(1))
+    assert tree.value == pytest.approx([8.3])
+
+
+def test_tiny_improvements_do_not_renew_patience():
+    errors = [5, 4, 4.5, 3, 3 - 6e-8, 3 - 12e-8, 1]
+    curve = [CurvePoint(number, 0.0, error) for number, error in enumerate(errors, 1)]
+    assert (len(until_stopped(curve, patience=2)), len(until_stopped(curve, patience=3))) == (6, 7)
