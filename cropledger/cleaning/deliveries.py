@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cropledger.errors import MissingColumnsError, MissingInputError
 from cropledger.functions.parsing import DECIMAL, INTEGER, is_written_as
 from cropledger.functions.text import or_empty, strip
-from cropledger.operators.lookup import broadcast_if_small, row_bytes
+from cropledger.operators.lookup import Lookup, row_bytes
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import ESCAPED_SPACE, REPORT_FIELDS
 from cropledger.sources import csv_folder
@@ -104,9 +104,10 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         lines = csv_folder.read_lines(spark, folder).withColumnRenamed("line_text", values[0])
         padding = lines.filter(F.col(values[0]).rlike(_ONLY_PADDING))
         records = records.unionByName(padding, allowMissingColumns=True)
-    layouts = broadcast_if_small(files.filter(accepted), found["size"])
+    layouts = Lookup.measured(files.filter(accepted), found["size"])
+    laid_out = layouts.join(records, ["file_path"], identity=["position.file_block_start"])
     picked = (F.elt(f"{field}_at", *values).alias(field) for field in REPORT_FIELDS)
-    reports = records.join(layouts, "file_path").select(*csv_folder.SOURCE_COLUMNS, *picked)
+    reports = laid_out.select(*csv_folder.SOURCE_COLUMNS, *picked)
     return reports, files.select(*HEADER_REPORT_COLUMNS)
 
 

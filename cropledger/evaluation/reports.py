@@ -15,9 +15,10 @@ from cropledger.functions.accuracy import METRICS, hit_counts, percent, regressi
 from cropledger.functions.prices import HIGHEST_NORMAL_PRICE
 from cropledger.operators.columns import aliased
 from cropledger.operators.keyed import side_by_side
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
 from cropledger.operators.quantiles import Distribution
+from cropledger.sources.scratch import materialize
 
 # The inclusive upper ends of the bands of actual prices.
 PRICE_BANDS = (1000, 5000, 10_000, 25_000, 100_000)
@@ -126,8 +127,8 @@ def error_histogram(scored: DataFrame, keys: Sequence[str], bins: int) -> DataFr
     )
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.lit(bins - 1), F.floor(bins * (F.col("absolute_error") - low) / width))
-    ranges = lookup_table(ranges)
-    filled = errors.join(ranges, group).select(
+    ranges = materialize(ranges)
+    filled = Lookup.stored(ranges).join(errors, group, identity=["absolute_error"]).select(
         *ranges.columns, bin_no.cast("int").alias("bin_no"), F.lit(1).alias("records")
     )
     every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))

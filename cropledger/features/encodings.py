@@ -18,9 +18,9 @@ from cropledger.features.splits import in_split
 from cropledger.functions.accuracy import percent
 from cropledger.functions.dates import season
 from cropledger.operators.columns import aliased
-from cropledger.operators.lookup import broadcast_if_small, row_bytes
+from cropledger.operators.lookup import Lookup, row_bytes
 from cropledger.operators.ordering import number_rows
-from cropledger.schemas import NAMES
+from cropledger.schemas import NAMES, RECORD_ID
 from cropledger.sources.scratch import materialize, materialize_and_measure
 from cropledger.sources.store import Store
 
@@ -53,22 +53,26 @@ class CategoryMaps:
     default: float | None
     null_as: str | None
 
-    def encode(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    def encode(
+        self, rows: DataFrame, columns: Mapping[str, str], identity: Sequence[str] = RECORD_ID
+    ) -> DataFrame:
         """For each feature in ``columns``, add the column named there.
 
         Each map is measured and joined on its own, so one large map, such as that of commodities
         by market, does not keep the small ones from being broadcast.
         """
+        encoded = rows
         for feature, column in columns.items():
             keys = _category_keys(feature, self.null_as)
-            one_map = self.table.filter(F.col("feature") == feature).select(
-                *keys, F.col(self.value).alias(column)
+            entries = self.table.filter(F.col("feature") == feature)
+            one_map = Lookup.measured(
+                entries.select(*keys, F.col(self.value).alias(column)), self._bytes.get(feature, 0)
             )
-            one_map = broadcast_if_small(one_map, self._bytes.get(feature, 0))
-            matches = [key == F.col(name) for name, key in keys.items()]
-            rows = rows.join(one_map, matches, "left").drop(*keys)
+            keyed, source = encoded.withColumns(keys), rows.withColumns(keys)
+            joined = one_map.join(keyed, list(keys), "left", identity=identity, key_source=source)
+            encoded = joined.drop(*keys)
         default = F.lit(self.default)
-        return rows.withColumns({column: F.coalesce(column, default) for column in columns.values()})
+        return encoded.withColumns({name: F.coalesce(name, default) for name in columns.values()})
 
     def save(self, store: Store, name: str) -> CategoryMaps:
         """Write the maps with their defaults and return them as stored."""

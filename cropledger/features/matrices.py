@@ -16,6 +16,7 @@ from cropledger.features import encodings
 from cropledger.features.encodings import CATEGORIES, PAIRS, CategoryMaps
 from cropledger.functions import dates
 from cropledger.functions.dates import CALENDAR_NUMBERS, CYCLIC_NUMBERS
+from cropledger.schemas import RECORD_ID
 
 
 def with_date_features(reports: DataFrame) -> DataFrame:
@@ -44,9 +45,11 @@ class FeatureSet:
         """Learn this set's maps from the training rows."""
         return self.learn_maps(training, tuple(self.encoded))
 
-    def build(self, rows: DataFrame, maps: CategoryMaps) -> DataFrame:
+    def build(
+        self, rows: DataFrame, maps: CategoryMaps, identity: Sequence[str] = RECORD_ID
+    ) -> DataFrame:
         """The reports with the features added. The names stay beside their encodings."""
-        return with_date_numbers(maps.encode(rows, self.encoded))
+        return with_date_numbers(maps.encode(rows, self.encoded, identity))
 
     def matrix(self, rows: DataFrame, maps: CategoryMaps) -> DataFrame:
         """Only each report's id, its split, the features in order and the price to learn."""

@@ -12,8 +12,8 @@ from cropledger.features.matrices import FREQUENCIES, with_date_numbers
 from cropledger.functions.parsing import parse_iso_date
 from cropledger.functions.text import fold, strip, strip_to_null
 from cropledger.operators.columns import with_costly_columns
-from cropledger.operators.lookup import lookup_table
-from cropledger.schemas import NAMES
+from cropledger.operators.lookup import Lookup
+from cropledger.schemas import NAMES, REQUEST_ID
 from cropledger.sources.scratch import materialize
 
 
@@ -29,12 +29,12 @@ class RequestEncoder:
         )
         self._exact = frequencies
         self._similar = replace(frequencies, table=materialize(commonest))
-        self._exact_codes = lookup_table(
+        self._exact_codes = Lookup.derived(
             commodity_codes.select(
                 "commodity", F.col("commodity_code").alias("exact_code"), F.lit(True).alias("known")
             )
         )
-        self._similar_codes = lookup_table(
+        self._similar_codes = Lookup.derived(
             commodity_codes.groupBy(fold("commodity").alias("commodity")).agg(
                 F.min_by("commodity_code", "first_seen").alias("similar_code")
             )
@@ -45,12 +45,12 @@ class RequestEncoder:
         typed = {name: strip_to_null(name) for name in NAMES}
         typed["arrival_date"] = parse_iso_date(strip("price_date"))
         rows = with_costly_columns(requests, typed)
-        rows = self._exact.encode(rows, {name: f"exact_{name}" for name in NAMES})
-        rows = rows.join(self._exact_codes, "commodity", "left")
+        rows = self._exact.encode(rows, {name: f"exact_{name}" for name in NAMES}, REQUEST_ID)
+        rows = self._exact_codes.join(rows, ["commodity"], "left", identity=REQUEST_ID)
 
         rows = rows.withColumns({name: F.lower(name) for name in NAMES})
-        rows = self._similar.encode(rows, {name: f"similar_{name}" for name in NAMES})
-        rows = rows.join(self._similar_codes, "commodity", "left")
+        rows = self._similar.encode(rows, {name: f"similar_{name}" for name in NAMES}, REQUEST_ID)
+        rows = self._similar_codes.join(rows, ["commodity"], "left", identity=REQUEST_ID)
 
         columns = FREQUENCIES.encoded
         best_matches = {
@@ -65,7 +65,8 @@ class RequestEncoder:
             .when(F.col("commodity_code").isNull(), "unknown_commodity")
             .otherwise("ok")
         )
-        rows = with_date_numbers(self._exact.encode(rows, derived)).withColumn("status", status)
+        rows = self._exact.encode(rows, derived, REQUEST_ID)
+        rows = with_date_numbers(rows).withColumn("status", status)
         ok = F.col("status") == "ok"
         features = (F.when(ok, F.col(column)).alias(column) for column in FREQUENCIES.columns)
         return rows.select("request_id", "status", *features)

@@ -1,7 +1,7 @@
 """Monthly mean prices and what earlier months say about a later one.
 
-The reports are reduced to monthly sums first. Every window after that runs over one series'
-months, so its size is set by the calendar and not by how many reports the series has.
+The reports are reduced to monthly sums first. Every window after that runs over one market's
+codes and months, so its size does not depend on how many reports the market has.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cropledger.functions.accuracy import regression_metrics
 from cropledger.functions.dates import month_index, year_and_month
 from cropledger.operators.columns import aliased
-from cropledger.operators.keyed import join_null_safe
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
+from cropledger.schemas import RECORD_ID
 from cropledger.sources.scratch import materialize
 
 # A market is its name alone, whatever state it is reported in.
@@ -50,10 +50,10 @@ def series_months(reports: DataFrame) -> DataFrame:
     return coded.groupBy(*SERIES, "month_index").agg(*_report_sums())
 
 
-def roll_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roll_up(sums: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Add up monthly sums at a coarser grain."""
     return sums.groupBy(*keys, "month_index").agg(
-        F.sum("records").alias("records"), F.sum("total").alias("total")
+        F.sum("records").alias("records"), F.sum("total").alias("total"), *also
     )
 
 
@@ -104,23 +104,17 @@ def feature_panel(reports: DataFrame) -> DataFrame:
 
     A market's month in which no report has a code gets one row without state and code.
     """
-    cells = _cells(reports)
-    coded = cells.filter(_is_coded()).select(*CELL, "month_index")
-    codeless = (
-        cells.groupBy("market", "month_index")
-        .agg(F.max("commodity_code").alias("commodity_code"))
-        .filter(~_is_coded())
-    )
-    panel = _with_features(coded.unionByName(codeless, allowMissingColumns=True), cells)
-    return panel.select(*CELL, *calendar_month(), *HISTORY_FEATURES)
+    months = _series_features(reports).filter(_is_coded() | ~F.col("market_has_codes"))
+    state = F.when(_is_coded(), F.col("state")).alias("state")
+    panel = months.filter(_is_coded() | (F.col("state_no") == 0))
+    return panel.select(state, *SERIES, *calendar_month(), *HISTORY_FEATURES)
 
 
 def with_history(reports: DataFrame) -> DataFrame:
     """The ``placed`` reports with the HISTORY_FEATURES, which are null where history is lacking."""
-    keys = [*CELL, "month_index"]
-    cells = _cells(reports)
-    features = lookup_table(_with_features(cells.select(*keys), cells))
-    joined = join_null_safe(placed(reports), features, keys, "left")
+    keys = [*SERIES, "month_index", "state"]
+    features = Lookup.derived(_series_features(reports).select(*keys, *HISTORY_FEATURES))
+    joined = features.join(placed(reports), keys, "left", identity=RECORD_ID, null_safe=True)
     return joined.select(*reports.columns, *HISTORY_FEATURES)
 
 
@@ -135,25 +129,31 @@ def backtest(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cells(reports: DataFrame) -> DataFrame:
-    """Monthly sums at the finest grain, stored because every coarser grain is made from them."""
-    return materialize(placed(reports).groupBy(*CELL, "month_index").agg(*_report_sums()))
-
+def _series_features(reports: DataFrame) -> DataFrame:
+    """The HISTORY_FEATURES of every state, market, code and month that has reports."""
+    cells = materialize(placed(reports).groupBy(*CELL, "month_index").agg(*_report_sums()))
 
-def _with_features(spine: DataFrame, cells: DataFrame) -> DataFrame:
+    # One shuffle by market serves the roll-up and all windows.
+    series = roll_up(cells.repartition("market"), SERIES, F.collect_list("state").alias("states"))
+    by_market = Window.partitionBy("market").orderBy("month_index")
+    before, now = by_market.rangeBetween(-1, -1), by_market.rangeBetween(0, 0)
     lags = {"prev_month_market_commodity_avg": months_earlier(1), **_longer_lags()}
-    series = roll_up(cells.filter(_is_coded()).repartition(*SERIES), SERIES)
-    series = series.select(*SERIES, "month_index", *aliased(lags))
-    spine = spine.join(series, [*SERIES, "month_index"], "left")
-    for grain in ("state_commodity", "commodity", "market"):
+    features = {name: F.when(_is_coded(), lag) for name, lag in lags.items()} | {
+        "prev_month_market_avg": F.sum("total").over(before) / F.sum("records").over(before),
+        "market_has_codes": F.count("commodity_code").over(now) > 0,
+    }
+    rows = series.withColumns(features).select("*", F.posexplode("states").alias("state_no", "state"))
+
+    for grain in ("state_commodity", "commodity"):
         keys = GRAINS[grain]
-        next_month = roll_up(cells, keys).select(
+        for_next_month = roll_up(cells, keys).select(
             *keys,
             (F.col("month_index") + 1).alias("month_index"),
             monthly_avg().alias(f"prev_month_{grain}_avg"),
         )
-        spine = spine.join(next_month, [*keys, "month_index"], "left")
-    return spine
+        means = Lookup.derived(for_next_month)
+        rows = means.join(rows, [*keys, "month_index"], "left", identity=CELL, key_source=cells)
+    return rows
 
 
 def _longer_lags() -> dict[str, Column]:

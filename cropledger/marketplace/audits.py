@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.text import strip
 from cropledger.marketplace.calls import ID_COLUMNS
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 
 PARENT_TABLES = {"produce": "farmers", "buyer_requirements": "buyers", "market_prices": "markets"}
 
@@ -20,10 +20,12 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def of(child: str) -> DataFrame:
         parent = PARENT_TABLES[child]
-        return tables[child].join(tables[parent], ID_COLUMNS[parent], "left_anti").select(
+        child_id, parent_id = ID_COLUMNS[child], ID_COLUMNS[parent]
+        parents = Lookup.stored(tables[parent].select(parent_id))
+        return parents.join(tables[child], [parent_id], "left_anti", identity=[child_id]).select(
             F.lit(child).alias("child_table"),
-            F.col(ID_COLUMNS[child]).alias("child_id"),
-            F.col(ID_COLUMNS[parent]).alias("parent_id"),
+            F.col(child_id).alias("child_id"),
+            F.col(parent_id).alias("parent_id"),
         )
 
     return reduce(DataFrame.union, map(of, PARENT_TABLES))
@@ -44,5 +46,5 @@ def shared_phones(farmers: DataFrame, buyers: DataFrame) -> DataFrame:
     shared = accounts.groupBy(*keys).agg(
         F.count("*").alias("holders"), F.min("account_id").alias("first_account_id")
     )
-    holders = accounts.join(lookup_table(shared.filter("holders > 1")), keys)
+    holders = Lookup.derived(shared.filter("holders > 1")).join(accounts, keys, identity=["account_id"])
     return holders.select(*accounts.columns, "holders", "first_account_id")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.operators.lookup import Lookup
+from cropledger.schemas import REQUEST_ID
+
 # Calls take effect in this order.
 ARRIVAL = ("received_at", "request_id")
 
@@ -46,7 +49,6 @@ def with_known_id(calls: DataFrame, table: DataFrame, id_column: str) -> DataFra
     In a replay, rows have a ``created_step`` and are known only to calls with a later ``step``.
     """
     timed = ["created_step"] if "created_step" in table.columns else []
-    known = table.select(F.col(id_column).alias("known_id"), *timed)
-    matches = [F.col(id_column) == F.col("known_id")]
-    matches += [F.col(created) < F.col("step") for created in timed]
-    return calls.join(known, matches, "left_semi")
+    ids = Lookup.stored(table.select(id_column, *timed))
+    known = ids.join(calls, [id_column], identity=REQUEST_ID)
+    return (known.filter("created_step < step") if timed else known).select(*calls.columns)

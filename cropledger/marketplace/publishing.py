@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.prices import prices_valid
 from cropledger.marketplace.writes import highest_id
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
-from cropledger.schemas import PRICES
+from cropledger.schemas import PRICES, RECORD_ID
 
 # The marketplace shows one published price per market, commodity and day.
 _SLOT = ["market_id", "commodity", "price_date"]
@@ -24,7 +24,7 @@ def decide_publication(records: DataFrame, markets: DataFrame, shown: DataFrame)
         .agg(F.min("market_id").alias("market_id"))
     )
     reports = records.withColumnRenamed("arrival_date", "price_date")
-    reports = reports.join(lookup_table(market_ids), place, "left")
+    reports = Lookup.derived(market_ids).join(reports, place, "left", identity=RECORD_ID)
     complete = F.col("commodity").isNotNull() & F.col("price_date").isNotNull()
     valid = F.coalesce(complete & prices_valid(), F.lit(False))
 
@@ -41,7 +41,7 @@ def decide_publication(records: DataFrame, markets: DataFrame, shown: DataFrame)
         .when(F.col("first_record_id") < F.col("record_id"), "duplicate")
         .otherwise("inserted")
     )
-    decided = reports.join(lookup_table(free_slots), _SLOT, "left")
+    decided = Lookup.derived(free_slots).join(reports, _SLOT, "left", identity=RECORD_ID)
     return decided.select("record_id", *_SLOT, *PRICES, outcome.alias("outcome"))
 
 

@@ -10,8 +10,9 @@ from cropledger.functions.text import is_blank, or_empty, strip
 from cropledger.marketplace import calls as api
 from cropledger.operators.columns import aliased
 from cropledger.operators.keyed import join_null_safe
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
+from cropledger.schemas import REQUEST_ID
 from cropledger.sources.scratch import materialize
 
 PLACE_FILTERS = ["filter_district", "filter_state"]
@@ -23,7 +24,8 @@ def look_up(calls: DataFrame, table: DataFrame, id_column: str, check_id: bool =
     invalid = api.is_bad_id(id_column) if check_id else F.lit(False)
     found = table.filter(~invalid).withColumn("outcome", F.lit(api.FOUND))
     refusal = F.when(invalid, api.VALIDATION_ERROR).otherwise(api.NOT_FOUND)
-    answers = calls.select("request_id", id_column).join(found, id_column, "left")
+    asked = calls.select("request_id", id_column)
+    answers = Lookup.stored(found).join(asked, [id_column], "left", identity=REQUEST_ID)
     details = [name for name in table.columns if name != id_column]
     outcome = F.coalesce("outcome", refusal).alias("outcome")
     return answers.select("request_id", id_column, outcome, *details)
@@ -43,8 +45,8 @@ def search_filters(names: list[str]) -> list[Column]:
 
 def search_markets(calls: DataFrame, markets: DataFrame) -> DataFrame:
     """For each distinct search, the matching markets ranked newest first."""
-    searches = lookup_table(calls.select(*search_filters(PLACE_FILTERS)).distinct())
-    matches = _with_place_filters(markets).join(searches, PLACE_FILTERS, "left_semi")
+    searches = Lookup.derived(calls.select(*search_filters(PLACE_FILTERS)).distinct())
+    matches = searches.join(_with_place_filters(markets), PLACE_FILTERS, identity=["market_id"])
     ranked = number_rows(matches, PLACE_FILTERS, [F.desc("market_id")], "list_rank")
     return ranked.select(*PLACE_FILTERS, "list_rank", *markets.columns)
 
@@ -56,7 +58,7 @@ def match_buyers(calls: DataFrame, buyers: DataFrame, wanted: DataFrame) -> Data
     and are null for searches without a commodity.
     """
     valid = calls.filter(_buyer_search_fault().isNull())
-    searches = lookup_table(valid.select(*search_filters(BUYER_FILTERS)).distinct())
+    searches = Lookup.derived(valid.select(*search_filters(BUYER_FILTERS)).distinct())
     wanted = wanted.filter(F.col("commodity") != "")
     by_commodity = buyers.join(wanted.withColumnRenamed("commodity", "filter_commodity"), "buyer_id")
     listed = by_commodity.unionByName(
@@ -64,7 +66,7 @@ def match_buyers(calls: DataFrame, buyers: DataFrame, wanted: DataFrame) -> Data
     )
     verified = F.when(F.col("verified") == 1, "true").when(F.col("verified") == 0, "false")
     listed = _with_place_filters(listed).withColumn("filter_verified", _any_or(verified))
-    return listed.join(searches, BUYER_FILTERS, "left_semi")
+    return searches.join(listed, BUYER_FILTERS, identity=["buyer_id"])
 
 
 def search_buyers(calls: DataFrame, buyers: DataFrame, requirements: DataFrame) -> DataFrame:
@@ -90,12 +92,10 @@ def buyers_per_offer(
         .groupBy("state", "crop")
         .agg(F.count("*").alias("buyer_count"), F.max("buyer_id").alias("newest_buyer_id"))
     )
-    return (
-        produce.join(farmers.select("farmer_id", "state"), "farmer_id", "left")
-        .join(lookup_table(demand), ["state", "crop"], "left")
-        .fillna({"buyer_count": 0})
-        .select("produce_id", "buyer_count", "newest_buyer_id")
-    )
+    states = Lookup.stored(farmers.select("farmer_id", "state"))
+    offers = states.join(produce, ["farmer_id"], "left", identity=["produce_id"])
+    matched = Lookup.derived(demand).join(offers, ["state", "crop"], "left", identity=["produce_id"])
+    return matched.fillna({"buyer_count": 0}).select("produce_id", "buyer_count", "newest_buyer_id")
 
 
 def check_searches(calls: DataFrame, markets: DataFrame) -> DataFrame:
@@ -109,8 +109,9 @@ def check_searches(calls: DataFrame, markets: DataFrame) -> DataFrame:
         "outcome": outcome.otherwise(api.OK),
         "error_field": F.coalesce(fault, F.when(no_market, "market_id")),
     }
-    listed = markets.select("market_id", F.lit(True).alias("listed"))
-    return calls.join(listed, "market_id", "left").select(*calls.columns, *aliased(verdict))
+    listed = Lookup.stored(markets.select("market_id", F.lit(True).alias("listed")))
+    joined = listed.join(calls, ["market_id"], "left", identity=REQUEST_ID)
+    return joined.select(*calls.columns, *aliased(verdict))
 
 
 def price_histories(accepted: DataFrame, prices: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def price_histories(accepted: DataFrame, prices: DataFrame) -> DataFrame:
     requests = accepted.select(
         "request_id", "market_id", strip("args.commodity").alias("commodity"), *aliased(_bounds())
     )
-    requested = prices.join(lookup_table(requests.select(*series).distinct()), series, "left_semi")
+    asked_for = Lookup.derived(requests.select(*series).distinct())
+    requested = asked_for.join(prices, series, identity=["price_id"])
     ranked = materialize(number_rows(requested, series, [day.desc(), "price_id"], "series_rank"))
     days = ranked.groupBy(*series, day).agg(F.min("series_rank").alias("first_rank"))
 

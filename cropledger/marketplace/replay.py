@@ -20,7 +20,7 @@ from cropledger.marketplace.calls import ARRIVAL, is_call_to
 from cropledger.marketplace.forms import Form
 from cropledger.marketplace.phones import settle_claims
 from cropledger.marketplace.reads import BUYER_FILTERS, PLACE_FILTERS
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import max_before, number_rows, sum_before
 from cropledger.schemas import CONTACT_FIELDS, TABLES
 from cropledger.sources.scratch import materialize
@@ -42,13 +42,12 @@ def replay_farmers(calls: DataFrame, farmers: DataFrame, new_ids_known: bool) ->
     highest = writes.highest_id(farmers, "farmer_id")
     registers = is_call_to("create_farmer")
     holdings = farmers.select(F.col("farmer_id").alias("owner"), strip("phone").alias("phone"))
-    validated = forms.validate(calls.select(*ARRIVAL, "step", "endpoint", "farmer_id", "body"), forms.FARMER)
+    stored = Lookup.stored(farmers.select("farmer_id", F.col("farmer_id").alias("owner")))
+    calls = calls.select(*ARRIVAL, "step", "endpoint", "farmer_id", "body")
+    calls = stored.join(calls, ["farmer_id"], "left", identity=["step"])
     # Until ids are given out, a registration stands for its farmer under a number of its own.
-    addressed = materialize(
-        validated.drop("body")
-        .join(holdings.select("owner"), F.col("farmer_id") == F.col("owner"), "left")
-        .withColumn("owner", F.when(registers, F.col("step") + highest).otherwise(F.col("owner")))
-    )
+    owner = F.when(registers, F.col("step") + highest).otherwise(F.col("owner"))
+    addressed = materialize(forms.validate(calls, forms.FARMER).withColumn("owner", owner).drop("body"))
 
     # Which farmer a new id denotes depends on the outcomes, and the other way round. As with the
     # phones, a guess is refined until it confirms itself; usually no update names a new id.
@@ -185,15 +184,16 @@ class LogReplay:
         alive = (F.col("created_step") < step) & (step <= F.coalesce("deleted_step", step))
         calls = self._to(endpoint).select("request_id", step, id_column)
         row = F.when(alive & ~invalid, _json(list(TABLES[table])))
-        lookups = calls.join(rows, id_column, "left").withColumn("row", row)
-        self._answer_lookups(lookups, id_column, invalid)
+        lookups = Lookup.stored(rows).join(calls, [id_column], "left", identity=["step"])
+        self._answer_lookups(lookups.withColumn("row", row), id_column, invalid)
 
     def _list_markets(self) -> None:
         calls = self._checked("list_markets")
         lists = reads.search_markets(calls, self._stored["markets"])
         sizes = self._store.replace("market_lists", lists).groupBy(*PLACE_FILTERS).count()
         asked = calls.select("*", *reads.search_filters(PLACE_FILTERS))
-        self._answer_lists(asked.join(lookup_table(sizes), PLACE_FILTERS, "left"), PLACE_FILTERS)
+        counted = Lookup.derived(sizes).join(asked, PLACE_FILTERS, "left", identity=["step"])
+        self._answer_lists(counted, PLACE_FILTERS)
 
     def _list_buyers(self) -> None:
         """Each search's list is stored once; a call sees the entries with a lower ``step``."""

@@ -10,8 +10,9 @@ from cropledger.marketplace import calls as api
 from cropledger.marketplace.calls import ARRIVAL, ID_COLUMNS, with_known_id
 from cropledger.marketplace.forms import Form, is_valid
 from cropledger.operators.keyed import first_per_key, last_per_key
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
-from cropledger.schemas import CONTACT_FIELDS, TABLES
+from cropledger.schemas import CONTACT_FIELDS, REQUEST_ID, TABLES
 
 REJECTION_COLUMNS = (*ARRIVAL, "outcome", "error_fields", "faults", "body")
 
@@ -64,7 +65,7 @@ def decide_updates(validated: DataFrame, farmers: DataFrame) -> DataFrame:
     """Give each validated farmer change its ``outcome``. Phones are not compared here."""
     known = farmers.select("farmer_id", F.lit(api.UPDATED).alias("outcome"))
     outcome = F.when(is_valid(), F.coalesce("outcome", F.lit(api.NOT_FOUND)))
-    joined = validated.join(known, "farmer_id", "left")
+    joined = Lookup.stored(known).join(validated, ["farmer_id"], "left", identity=REQUEST_ID)
     return joined.withColumn("outcome", outcome.otherwise(api.VALIDATION_ERROR))
 
 

@@ -1,16 +1,25 @@
-"""The lookup side of a join against a large table with hot keys."""
+"""Joining a large table with hot keys to a table that has one row per key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.functions.literals import constant_array
+from cropledger.operators.keyed import join_null_safe
+from cropledger.operators.parallel import planned_bytes
 from cropledger.sources.scratch import materialize_and_measure
 
 # The most uncompressed bytes that are sent to every executor, and the setting that overrides it.
 BROADCAST_LIMIT = 64 * 2**20
 BROADCAST_LIMIT_SETTING = "spark.cropledger.broadcastLimitBytes"
 
+# Keys are counted in hash buckets, so finding the hot ones costs one narrow scan and no more.
+_BUCKETS_PER_PARTITION, _MAX_BUCKETS = 8, 2**17
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size in memory of a row of numbers, dates and texts."""
@@ -18,18 +27,63 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.octet_length(F.concat_ws("", *texts)).cast("bigint") + 16 * len(frame.columns)
 
 
-def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows, and for a shuffle join otherwise."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    return F.broadcast(table) if measured_bytes <= limit else table.hint("merge")
+@dataclass(frozen=True)
+class Lookup:
+    """A table to look keys up in: broadcast if it is known to be small, else joined with salt."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def derived(cls, frame: DataFrame) -> Lookup:
+        """Write a computed table and measure it on the way."""
+        table, measured = materialize_and_measure(frame, size=F.sum(row_bytes(frame)))
+        return cls.measured(table, measured["size"] or 0)
+
+    @classmethod
+    def measured(cls, table: DataFrame, size: int) -> Lookup:
+        """A table whose ``row_bytes`` add up to ``size``."""
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+        return cls(F.broadcast(table), True) if size <= limit else cls(table.hint("merge"), False)
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Lookup:
+        """A table in files, which Spark broadcasts by itself if they are small enough."""
+        threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return cls(table, planned_bytes(table) <= threshold)
+
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        *,
+        identity: Sequence[str],
+        null_safe: bool = False,
+        key_source: DataFrame | None = None,
+    ) -> DataFrame:
+        """``rows.join(table, keys, how)``, for inner, left, left_semi and left_anti joins.
 
+        If the rows must be shuffled, those of a hot key are dealt out to many tasks by their
+        ``identity`` columns, and each task gets a copy of the key's lookup row. This at most
+        doubles the lookup table. ``key_source`` can offer a cheaper way to count the rows' keys.
+        """
+        join = join_null_safe if null_safe else DataFrame.join
+        if self.is_small:
+            return join(rows, self.table, list(keys), how)
+        salts = _salts(rows if key_source is None else key_source, keys)
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
+        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Write and measure a derived table before a large table is joined to it.
 
-    A small result is broadcast, so the large table is never shuffled. A bigger one is joined by
-    shuffle, and adaptive execution splits the large table's hot keys over many tasks. It can do
-    that only because this side is a plain scan: it leaves a join fed by an aggregate alone.
-    """
-    table, measured = materialize_and_measure(frame, size=F.sum(row_bytes(frame)))
-    return broadcast_if_small(table, measured["size"] or 0)
+def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """For a row's key, how many average buckets' worth of rows its bucket holds; at least 1."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
+    # As text, equal keys hash alike even if the two sides store them in different widths.
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), buckets).cast("int")
+    load = dict(rows.groupBy(bucket).count().collect())
+    total = max(1, sum(load.values()))
+    shares = (max(1, load.get(number, 0) * buckets // total) for number in range(buckets))
+    return constant_array(shares, "int")[bucket]

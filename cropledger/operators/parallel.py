@@ -16,15 +16,19 @@ _MIN_TASK_BYTES = 2**18
 _ROW_GROUP_BYTES = 2**24
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with. For a table in files, it follows from theirs."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(table: DataFrame, *identity: str) -> DataFrame:
     """Share a table that has too few row groups among the cores, ahead of costly work per row.
 
-    A table that is large enough to be scanned by all cores is returned as it is.
+    A table with enough files or bytes to be scanned by most cores is returned as it is.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks <= 2 * max(1, size // _ROW_GROUP_BYTES):
+    size = planned_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks <= 2 * (size // _ROW_GROUP_BYTES) or tasks <= 2 * len(table.inputFiles()):
         return table
     return table.repartition(tasks, *identity)
 

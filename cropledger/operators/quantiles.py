@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.operators.keyed import join_null_safe
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.sources.scratch import materialize_and_measure
 
 # Up to this many distinct values in all, no group is too large to be sorted as it is.
@@ -70,9 +69,9 @@ class Distribution:
             buckets = remaining.groupBy(*path, level, *known).agg(
                 F.sum("weight").alias("weight"), F.sum("total").alias("total")
             )
-            found = lookup_table(locate(buckets, path, level).drop("weight", "total"))
+            found = Lookup.derived(locate(buckets, path, level).drop("weight", "total"))
             path = [*path, level]
-            remaining = join_null_safe(remaining.drop(*known), found, path)
+            remaining = found.join(remaining.drop(*known), path, identity=["value"], null_safe=True)
 
         return locate(remaining, path, "value").groupBy(*self.keys).agg(
             F.coalesce(F.max("records"), F.lit(0)).alias("records"),

@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 
 SEED = 42
 
-# Draws are counted in 2**16 ranges, so the one range that is sorted holds 1/65536 of its group.
-_RANGE_BITS = 16
+# Each range of draws then holds about a hundredth as many rows as all lower ranges together.
+_RANGES_PER_DOUBLING = 64
 
 
 def draw(identity: Sequence[str], seed: int) -> Column:
@@ -22,7 +22,7 @@ def draw(identity: Sequence[str], seed: int) -> Column:
 
 def in_fraction(identity: Sequence[str], fraction: float, seed: int = SEED) -> Column:
     """True for a pseudo-random ``fraction`` of all identities."""
-    return draw(identity, seed) / 2.0**64 + 0.5 < fraction
+    return _as_fraction(draw(identity, seed)) < fraction
 
 
 def sample_per_group(
@@ -36,25 +36,30 @@ def sample_per_group(
 
     ``size`` turns a group's row count into the number of rows to draw; smaller groups are kept
     whole. The rows with the lowest draws win. A histogram shows in which range the last winning
-    draw lies, and only that range is sorted. The rows themselves are filtered, never shuffled.
+    draw lies, and only that range is sorted: a hundredth of the sample, however large the group.
     """
     drawn = rows.withColumn("_draw", draw([id_column], seed))
-    draws = drawn.select(group, "_draw", F.shiftright("_draw", 64 - _RANGE_BITS).alias("_range"))
+    doublings = F.log2(_as_fraction(F.col("_draw")) + 2.0**-64)
+    draws = drawn.select(group, "_draw", F.floor(doublings * _RANGES_PER_DOUBLING).alias("_range"))
 
     whole = Window.partitionBy(group)
     records = F.sum("count").over(whole)
     before = F.sum("count").over(whole.orderBy("_range")) - F.col("count")
-    last_ranges = (
+    last_ranges = Lookup.derived(
         draws.groupBy(group, "_range")
         .count()
         .withColumn("_wanted", F.least(size(records), records) - before)
         .filter(F.col("_wanted").between(1, F.col("count")))
     )
-    last_draws = (
-        draws.join(lookup_table(last_ranges), [group, "_range"])
+    last_draws = Lookup.derived(
+        last_ranges.join(draws, [group, "_range"], identity=["_draw"])
         .withColumn("_place", F.row_number().over(whole.orderBy("_draw")))
         .filter(F.col("_place") == F.col("_wanted"))
         .select(group, F.col("_draw").alias("_last_draw"))
     )
-    winners = drawn.join(lookup_table(last_draws), group).filter("_draw <= _last_draw")
+    winners = last_draws.join(drawn, [group], identity=[id_column]).filter("_draw <= _last_draw")
     return winners.select(*rows.columns)
+
+
+def _as_fraction(drawn: Column) -> Column:
+    return drawn / 2.0**64 + 0.5

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.functions.prices import HIGHEST_NORMAL_PRICE, LOWEST_NORMAL_PRICE, prices_in_order
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows, top_rows
 from cropledger.operators.quantiles import Distribution
 from cropledger.profiling.summaries import commodity_distribution
-from cropledger.schemas import PRICES
+from cropledger.schemas import PRICES, RECORD_ID
 
 # How many interquartile ranges a price may lie beyond the quartiles (Tukey's rule).
 FENCE_WIDTH = 1.5
@@ -71,7 +73,8 @@ def fence_report(reports: DataFrame) -> DataFrame:
         return F.sum(F.when(F.expr(condition), F.col("weight")).otherwise(0))
 
     return (
-        prices.counts.join(lookup_table(_fences(prices)), "commodity")
+        Lookup.derived(_fences(prices))
+        .join(prices.counts, ["commodity"], identity=["value"])
         .groupBy(*FENCE_COLUMNS)
         .agg(
             records_where("value < lower_fence").alias("below_records"),
@@ -80,14 +83,14 @@ def fence_report(reports: DataFrame) -> DataFrame:
     )
 
 
-def drop_outliers(reports: DataFrame) -> DataFrame:
+def drop_outliers(reports: DataFrame, identity: Sequence[str] = RECORD_ID) -> DataFrame:
     """The dated reports with ordered prices whose modal price is usual for their commodity."""
     sound = reports.filter(F.col("arrival_date").isNotNull() & prices_in_order())
-    fenced = sound.join(lookup_table(fences(reports)), "commodity")
+    fenced = Lookup.derived(fences(reports)).join(sound, ["commodity"], identity=identity)
     return fenced.filter(within_fences()).select(*reports.columns)
 
 
-def fence_alerts(records: DataFrame, ranges: DataFrame) -> DataFrame:
+def fence_alerts(records: DataFrame, ranges: Lookup) -> DataFrame:
     """The priced reports that a table of ``fences`` does not accept, with the reason."""
     price = F.col("modal_price")
     reason = (
@@ -96,8 +99,7 @@ def fence_alerts(records: DataFrame, ranges: DataFrame) -> DataFrame:
         .when(price > F.col("upper_fence"), "high")
     )
     return (
-        records.filter(price.isNotNull())
-        .join(ranges, "commodity", "left")
+        ranges.join(records.filter(price.isNotNull()), ["commodity"], "left", identity=RECORD_ID)
         .select("record_id", "commodity", price, "lower_fence", "upper_fence")
         .withColumn("reason", reason)
         .dropna(subset="reason")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.profiling.outliers import FENCE_COLUMNS, with_fences, within_fences
 from cropledger.profiling.summaries import TAIL_PERMILLES, commodity_prices
-from cropledger.schemas import NAMES
+from cropledger.schemas import NAMES, RECORD_ID
 
 # Theta sketches of 2**14 entries: exact up to that many values, about 0.8% off beyond.
 _LOG_SKETCH_ENTRIES = 14
@@ -60,8 +60,8 @@ def estimated_fences(reports: DataFrame) -> DataFrame:
         "commodity", "records", F.col("price")[0].alias("q1"), F.col("price")[1].alias("q3")
     )
     return (
-        commodity_prices(reports)
-        .join(lookup_table(with_fences(quartiles)), "commodity")
+        Lookup.derived(with_fences(quartiles))
+        .join(reports, ["commodity"], identity=RECORD_ID)
         .groupBy(*FENCE_COLUMNS)
         .agg(F.count_if(within_fences()).alias("kept_records"))
     )

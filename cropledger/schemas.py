@@ -5,8 +5,10 @@ PRICES = ("min_price", "max_price", "modal_price")
 REPORT_FIELDS = (*NAMES, "arrival_date", *PRICES, "commodity_code")
 CONTACT_FIELDS = ("name", "phone", "location", "district", "state")
 
-# Where a raw report stood in its delivery.
+# What tells equal reports apart: where a raw one stood in its delivery, and an archived one's id.
 ORIGIN = ("source_file", "line_no")
+RECORD_ID = ("record_id",)
+REQUEST_ID = ("request_id",)
 
 # Feeds exported through XML write the space in 'Min Price' like this.
 ESCAPED_SPACE = "_x0020_"

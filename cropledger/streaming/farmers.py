@@ -19,7 +19,7 @@ _CHANGES = "farmer_changes"
 def apply_batch(validated: DataFrame, ledger: Ledger) -> None:
     """Merge a batch of distinct, validated calls into the ledger. An older call never wins."""
     store = ledger.store
-    decided = materialize(writes.decide_updates(validated, ledger.table("farmers")))
+    decided = writes.decide_updates(materialize(validated), ledger.table("farmers"))
     applied = F.col("outcome") == api.UPDATED
     store.append("refused_farmer_changes", decided.filter(~applied).select(*writes.REJECTION_COLUMNS))
 

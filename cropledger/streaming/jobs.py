@@ -8,6 +8,7 @@ Reports come over a year late and still count, so no stream sets a watermark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,19 @@ from cropledger.functions.accuracy import hit_counts
 from cropledger.functions.dates import year_month
 from cropledger.history import monthly
 from cropledger.marketplace import forms
-from cropledger.marketplace.calls import ARRIVAL, calls_to
+from cropledger.marketplace.calls import ARRIVAL, is_call_to
 from cropledger.marketplace.ledger import Ledger
 from cropledger.models.jobs import load_predictor
 from cropledger.operators.columns import aliased
 from cropledger.operators.keyed import last_per_key
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.profiling import outliers
-from cropledger.schemas import PRICES, REPORT_FIELDS
+from cropledger.schemas import PRICES, REPORT_FIELDS, REQUEST_ID
 from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
 from cropledger.sources.tables import read_price_records, read_table, stream_table
 from cropledger.streaming import farmers
-from cropledger.streaming.runner import run_stream
+from cropledger.streaming.runner import first_sightings, run_stream
 
 
 def stream_clean_prices(
@@ -39,10 +40,10 @@ def stream_clean_prices(
 ) -> DataFrame:
     """Clean arriving reports and append those that no earlier delivery contained."""
     valid = rules.valid_reports(stream_table(spark, data_dir, "raw_prices").select(*REPORT_FIELDS))
-    # The state then holds 32 bytes per report instead of all its fields.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*REPORT_FIELDS)), 256))
-    unseen = valid.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return _append(unseen, Store(spark, out_dir), "clean_reports", every)
+    store = Store(spark, out_dir)
+    append = partial(store.append, "clean_reports")
+    run_stream(first_sightings(valid, REPORT_FIELDS), store, "clean_reports", append, every)
+    return store.read("clean_reports")
 
 
 def stream_cleaning_counters(
@@ -86,8 +87,13 @@ def stream_outlier_alerts(
         history = read_price_records(spark, data_dir).filter(earlier)
         store.replace("alert_fences", outliers.fences(history))
     later = stream_table(spark, data_dir, "price_records").filter(~earlier)
-    alerts = outliers.fence_alerts(later, lookup_table(store.read("alert_fences")))
-    return _append(alerts, store, "outlier_alerts", every)
+    fences = Lookup.stored(store.read("alert_fences"))
+
+    def alert(batch: DataFrame) -> None:
+        store.append("outlier_alerts", outliers.fence_alerts(batch, fences))
+
+    run_stream(later, store, "outlier_alerts", alert, every)
+    return store.read("outlier_alerts")
 
 
 def stream_latest_prices(
@@ -111,8 +117,9 @@ def stream_farmer_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Apply farmer changes as they come, even out of order or twice, and write the refused ones."""
-    calls = calls_to(stream_table(spark, data_dir, "api_requests"), "update_farmer")
-    validated = forms.validate(calls.select(*ARRIVAL, "farmer_id", "body"), forms.FARMER)
+    calls = stream_table(spark, data_dir, "api_requests").filter(is_call_to("update_farmer"))
+    distinct = first_sightings(calls.select(*ARRIVAL, "farmer_id", "body"), REQUEST_ID)
+    validated = forms.validate(distinct, forms.FARMER)
     ledger = Ledger(spark, data_dir, out_dir)
 
     def apply(batch: DataFrame) -> None:
@@ -153,20 +160,15 @@ def stream_predict_prices(
     """
     store = Store(spark, out_dir)
     predictor = load_predictor(store, data_dir, model_dir)
-    requests = stream_table(spark, data_dir, "prediction_requests").dropDuplicates(["request_id"])
+    requests = first_sightings(stream_table(spark, data_dir, "prediction_requests"), REQUEST_ID)
 
     def answer(batch: DataFrame) -> None:
-        store.append("price_answers", predictor.answer(batch))
+        store.append("price_answers", predictor.answer(materialize(batch)))
 
     run_stream(requests, store, "price_answers", answer, every)
     return store.read("price_answers")
 
 
-def _append(stream: DataFrame, store: Store, table: str, every: str | None) -> DataFrame:
-    run_stream(stream, store, table, lambda batch: store.append(table, batch), every)
-    return store.read(table)
-
-
 def _upsert(
     stream: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None
 ) -> DataFrame:

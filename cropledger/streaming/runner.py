@@ -1,15 +1,29 @@
-"""Writing a stream to a store exactly once."""
+"""Taking each row of a stream exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cropledger.sources.store import Store
 from cropledger.sources.tables import small_table
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the first micro-batch that has the key.
+
+    Unlike ``dropDuplicates``, an aggregate merges a heap of copies before the shuffle. Every
+    micro-batch has a time of its own, so a key is new if all its sightings share one.
+    """
+    others = [F.any_value(name).alias(name) for name in stream.columns if name not in keys]
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*keys).agg(is_new.alias("_is_new"), *others)
+    return sightings.filter("_is_new").select(*stream.columns)
+
+
 def run_stream(
     stream: DataFrame,
     store: Store,

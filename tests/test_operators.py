@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cropledger.operators import quantiles
 from cropledger.operators.keyed import first_per_key, join_null_safe, last_per_key
-from cropledger.operators.lookup import lookup_table
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import max_before, number_rows, sum_before
 from cropledger.operators.parallel import concurrently
 from cropledger.operators.sampling import sample_per_group
@@ -124,31 +124,31 @@ def test_null_keys_match_in_a_full_join(spark):
 
 
 @pytest.fixture
-def skewed_join(spark):
-    def join():
-        key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-        facts = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-        return facts.join(lookup_table(facts.groupBy("key").count()), "key", "left").agg(F.max("payload"), F.sum("count"))
-
-    return join
-
-
-def test_a_small_lookup_table_is_broadcast(skewed_join):
-    plan = executed_plan(skewed_join())
+def skewed(spark):
+    """Rows of which a third share one key and a sixth have none, and a lookup for most keys."""
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number).alias("key")
+    values = spark.range(5000).select(number.cast("int").alias("key"), (number * 2).alias("value"))
+    return spark.range(6000).select("id", key), values
+
+
+def test_a_small_lookup_is_broadcast(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows, values = skewed
+    plan = executed_plan(Lookup.derived(values).join(rows, ["key"], identity=["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_large_lookup_table_is_shuffled_with_the_hot_key_split(skewed_join, configure):
-    configure(
-        {
-            "spark.cropledger.broadcastLimitBytes": 100_000,
-            "spark.sql.shuffle.partitions": 40,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
-        }
-    )
-    plan = executed_plan(skewed_join())
-    assert "Broadcast" not in plan and "skew=true" in plan
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("make_lookup", [Lookup.derived, Lookup.stored])
+def test_a_large_lookup_deals_hot_keys_out_evenly(skewed, make_lookup, how):
+    rows, values = skewed
+    joined = make_lookup(values).join(rows, ["key"], how, identity=["id"])
+    assert_same_rows(rows_of(joined), rows_of(rows.join(values, "key", how)))
+    assert "Broadcast" not in executed_plan(joined)
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < 0.3 * per_task.total()
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
