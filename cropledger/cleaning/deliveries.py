@@ -98,15 +98,14 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         log.warning("%d file(s) in %s lack required columns", found["refused"], folder)
 
     records = csv_folder.read_fields(spark, folder, found["width"] or 1)
-    values = [name for name in records.columns if name.startswith("field_")]
     if found["padding_lines"]:
         # The CSV source passes over lines of only spaces and tabs, but they count as records.
-        lines = csv_folder.read_lines(spark, folder).withColumnRenamed("line_text", values[0])
-        padding = lines.filter(F.col(values[0]).rlike(_ONLY_PADDING))
-        records = records.unionByName(padding, allowMissingColumns=True)
+        text = F.col("line_text")
+        padding = csv_folder.read_lines(spark, folder).filter(text.rlike(_ONLY_PADDING))
+        records = records.union(padding.select(*csv_folder.SOURCE_COLUMNS, F.array(text)))
     layouts = Lookup.measured(files.filter(accepted), found["size"])
     laid_out = layouts.join(records, ["file_path"], identity=["position.file_block_start"])
-    picked = (F.elt(f"{field}_at", *values).alias(field) for field in REPORT_FIELDS)
+    picked = (F.try_element_at("fields", f"{field}_at").alias(field) for field in REPORT_FIELDS)
     reports = laid_out.select(*csv_folder.SOURCE_COLUMNS, *picked)
     return reports, files.select(*HEADER_REPORT_COLUMNS)
 

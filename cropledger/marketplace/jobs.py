@@ -7,7 +7,6 @@ from what the others have done. The input tables are never changed.
 from __future__ import annotations
 
 import json
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from cropledger.marketplace import audits, forms, publishing, reads, replay, wri
 from cropledger.marketplace import calls as api
 from cropledger.marketplace.calls import ID_COLUMNS
 from cropledger.marketplace.ledger import Ledger
+from cropledger.marketplace.price_lists import price_histories
 from cropledger.schemas import ddl
 from cropledger.sources import database
 from cropledger.sources.filesystem import Location
@@ -24,8 +24,6 @@ from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
 from cropledger.sources.tables import read_price_records, read_table
 
-log = logging.getLogger(__name__)
-
 
 def register_farmers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate farmer registrations, refuse taken phones and add the rest under new ids."""
@@ -148,10 +146,8 @@ def market_price_history(
     checked = materialize(reads.check_searches(calls, read_table(spark, data_dir, "markets")))
     ok = F.col("outcome") == api.OK
     refused = checked.filter(~ok).select("request_id", "outcome", "error_field")
-    store = Store(spark, out_dir)
-    store.replace("refused_price_requests", refused)
-    log.info("refused price requests: %d", store.rows_written("refused_price_requests"))
-    return reads.price_histories(checked.filter(ok), read_table(spark, data_dir, "market_prices"))
+    Store(spark, out_dir).replace("refused_price_requests", refused)
+    return price_histories(checked.filter(ok), read_table(spark, data_dir, "market_prices"))
 
 
 def check_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropledger.functions.parsing import parse_iso_date
-from cropledger.functions.text import is_blank, or_empty, strip
+from cropledger.functions.text import is_blank, or_empty
 from cropledger.marketplace import calls as api
+from cropledger.marketplace.price_lists import requested_dates
 from cropledger.operators.columns import aliased
-from cropledger.operators.keyed import join_null_safe
 from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import REQUEST_ID
-from cropledger.sources.scratch import materialize
 
 PLACE_FILTERS = ["filter_district", "filter_state"]
 BUYER_FILTERS = [*PLACE_FILTERS, "filter_commodity", "filter_verified"]
@@ -114,34 +112,6 @@ def check_searches(calls: DataFrame, markets: DataFrame) -> DataFrame:
     return joined.select(*calls.columns, *aliased(verdict))
 
 
-def price_histories(accepted: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each accepted price request, the prices within its dates, ranked newest first.
-
-    Each requested series is ranked once. A request is compared with the series' days, which the
-    calendar bounds, and not with its prices. It then covers an unbroken stretch of the ranking,
-    so its own ranks follow by subtraction and the answers are never sorted.
-    """
-    series, day = ["market_id", "commodity"], F.col("price_date")
-    requests = accepted.select(
-        "request_id", "market_id", strip("args.commodity").alias("commodity"), *aliased(_bounds())
-    )
-    asked_for = Lookup.derived(requests.select(*series).distinct())
-    requested = asked_for.join(prices, series, identity=["price_id"])
-    ranked = materialize(number_rows(requested, series, [day.desc(), "price_id"], "series_rank"))
-    days = ranked.groupBy(*series, day).agg(F.min("series_rank").alias("first_rank"))
-
-    since, until = F.col("date_from"), F.col("date_to")
-    covered_days = (
-        requests.join(days, series)
-        .filter((since.isNull() | (day >= since)) & (until.isNull() | (day <= until)))
-        .withColumn("first_rank", F.min("first_rank").over(Window.partitionBy("request_id")))
-        .select("request_id", *series, day, "first_rank")
-    )
-    list_rank = F.col("series_rank") - F.col("first_rank") + 1
-    answers = join_null_safe(covered_days, ranked, [*series, "price_date"])
-    return answers.select("request_id", list_rank.alias("list_rank"), *prices.columns)
-
-
 def _with_place_filters(rows: DataFrame) -> DataFrame:
     """Repeat each row under the up to four place filters that it passes.
 
@@ -165,14 +135,8 @@ def _buyer_search_fault() -> Column:
     return F.when(F.col("args.verified").isNotNull() & _verified_parameter().isNull(), "verified")
 
 
-def _bounds() -> dict[str, Column]:
-    """A price request's first and last day. Unlike dates in a body, these may not be padded."""
-    given = {name: F.col("args")[name] for name in ("date_from", "date_to")}
-    return {name: F.when(text == strip(text), parse_iso_date(text)) for name, text in given.items()}
-
-
 def _price_request_fault() -> Column:
-    bounds = _bounds()
+    bounds = requested_dates()
     fault = F.when(api.is_bad_id("market_id"), "market_id")
     fault = fault.when(is_blank("args.commodity"), "commodity")
     for name, day in bounds.items():

@@ -19,6 +19,7 @@ from cropledger.marketplace import forms, reads, writes
 from cropledger.marketplace.calls import ARRIVAL, is_call_to
 from cropledger.marketplace.forms import Form
 from cropledger.marketplace.phones import settle_claims
+from cropledger.marketplace.price_lists import price_histories
 from cropledger.marketplace.reads import BUYER_FILTERS, PLACE_FILTERS
 from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import max_before, number_rows, sum_before
@@ -57,9 +58,12 @@ def replay_farmers(calls: DataFrame, farmers: DataFrame, new_ids_known: bool) ->
         decided, new_ids = _decide_farmer_writes(placed, holdings, highest)
         if not new_ids_known:
             return decided
-        registered = new_ids.select(F.col("new_id").alias("farmer_id"), "owner")
-        implied = unplaced.drop("owner").join(registered, "farmer_id").select("step", "owner")
-        implied = materialize(implied.filter(F.col("owner") - highest < F.col("step")))
+        registered = Lookup.stored(new_ids.select(F.col("new_id").alias("farmer_id"), "owner"))
+        implied = materialize(
+            registered.join(unplaced.drop("owner"), ["farmer_id"], identity=["step"])
+            .filter(F.col("owner") - highest < F.col("step"))
+            .select("step", "owner")
+        )
         if implied.exceptAll(placements).union(placements.exceptAll(implied)).isEmpty():
             return decided
         placements = implied
@@ -214,7 +218,7 @@ class LogReplay:
     def _list_prices(self) -> None:
         calls = self._checked("get_market_prices")
         accepted = calls.filter(F.col("outcome") == api.OK)
-        lists = reads.price_histories(accepted, self._stored["market_prices"])
+        lists = price_histories(accepted, self._stored["market_prices"])
         sizes = self._store.replace("price_lists", lists).groupBy("request_id").count()
         self._answer_lists(calls.join(sizes, "request_id", "left"), ["request_id"])
 

@@ -35,7 +35,12 @@ _COMMODITY_STEPS, _MARKET_STEPS, _ROW_STEPS = 2**12, 2**20, 2**14
 
 def feature_values(columns: Sequence[str]) -> list[Column]:
     """The features as the learners take them: doubles, with 0 for an absent code or history."""
-    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in columns]
+    return [F.expr(f"coalesce(double({name}), 0) AS {name}") for name in columns]
+
+
+def tree_values(columns: Sequence[str]) -> list[Column]:
+    """The features in single precision, where the order of earlier summations leaves no trace."""
+    return [F.expr(f"float(coalesce(double({name}), 0)) AS {name}") for name in columns]
 
 
 @dataclass(frozen=True)
@@ -82,13 +87,13 @@ class Regions:
 
     def _place(self) -> Column:
         """Commodities keep their order, so an unseen one lands among those with similar values."""
-        commodity, market = feature_values(self.anchors)
+        commodity, market = tree_values(self.anchors)
 
         def fraction(values: list[Column], steps: int) -> Column:
             return F.pmod(F.xxhash64(*values), steps) / steps
 
         whole = F.floor(F.log2(F.greatest(commodity, F.lit(1e-15))) * _COMMODITY_STEPS)
-        within_market = fraction(feature_values(self.columns), _ROW_STEPS) / _MARKET_STEPS
+        within_market = fraction(tree_values(self.columns), _ROW_STEPS) / _MARKET_STEPS
         return whole + fraction([market], _MARKET_STEPS) + within_market
 
 

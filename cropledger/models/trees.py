@@ -137,8 +137,9 @@ class TreeGrower:
 
 
 def matrix(table: pa.Table, columns: list[str]) -> np.ndarray:
-    """The columns side by side as doubles, with 0 for null."""
-    return np.column_stack([table[name].cast(pa.float64()).fill_null(0.0) for name in columns])
+    """The columns side by side, rounded to single precision as in training, with 0 for null."""
+    values = np.column_stack([table[name].fill_null(0) for name in columns])
+    return values.astype(np.float32).astype(np.float64)
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:

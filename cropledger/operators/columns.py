@@ -1,4 +1,4 @@
-"""Helpers for wide projections."""
+"""Helpers for adding columns."""
 
 from __future__ import annotations
 
@@ -21,3 +21,10 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
     """
     kept = [name for name in frame.columns if name not in columns]
     return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
+def explode_range(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every ``name`` from first to last, in runs so that no array is huge."""
+    run = 2**16
+    runs = frame.withColumn(name, F.explode(F.sequence(first, last, F.lit(run))))
+    return runs.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + run - 1, last))))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from cropledger.errors import InputError
+from cropledger.sources.scratch import scratch_scope
 from cropledger.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def run_stages(
         if finished and name != only:
             log.info("stage %s is up to date", name)
         elif only in (None, name):
-            with store.commit():
+            with scratch_scope(store.spark), store.commit():
                 stage()
                 store.note(mark, {"made_from": made_from, "version": uuid4().hex})
         else:

@@ -28,14 +28,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """The records of the ``.csv`` files: the SOURCE_COLUMNS and ``field_1`` to ``field_<width>``.
+    """The records of the ``.csv`` files: the SOURCE_COLUMNS and an array of ``width`` ``fields``.
 
     Fields are unquoted but untrimmed. Empty and absent ones are null; surplus ones are ignored.
     """
     fields = [f"field_{number}" for number in range(1, width + 1)]
     reader = _reader(spark, folder).schema(", ".join(f"{field} string" for field in fields))
     records = reader.csv(str(folder), header=True, escape='"', pathGlobFilter="*.csv")
-    return records.select(*_source_columns(spark, folder), *fields)
+    return records.select(*_source_columns(spark, folder), F.array(*fields).alias("fields"))
 
 
 def split_line(line: Column) -> Column:

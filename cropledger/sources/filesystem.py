@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -63,7 +65,20 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that goes away when the application ends."""
+        folder = self._new_subfolder(prefix)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a uniquely named subfolder that goes away at the end of the block."""
+        folder = self._new_subfolder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _new_subfolder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
         return folder

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +15,8 @@ from cropledger.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = Location(spark, shared_folder(spark)).new_temporary_folder("cropledger")
-        _application_folders[application] = str(folder)
-    return f"{_application_folders[application]}/{uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in the block at its end, not at the application's."""
+    with Location(spark, _application_folder(spark)).temporary_folder("scope") as folder:
+        outer = _scope_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -52,3 +63,11 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(frame.observe(observation, *named)), observation.get
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = str(Location(spark, shared).new_temporary_folder("cropledger"))
+    return _application_folders[key]

@@ -65,6 +65,11 @@ class Store:
         """The folders that hold the table's current files, for other tools to read."""
         return [f"{self.folder}/{part}" for part in self._entry(name)["parts"]]
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """The table's folders from earlier or failed runs, for a retention job to clear away."""
+        folder, current = Location(self.spark, f"{self.folder}/{name}"), set(self.paths(name))
+        return sorted({f"{folder}/{part}" for part in folder.names()} - current)
+
     def rows_written(self, name: str) -> int:
         """The number of rows in the table's most recent write."""
         return self._entry(name)["rows_written"]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.sources.scratch import scratch_scope
 from cropledger.sources.store import Store
 from cropledger.sources.tables import small_table
 
@@ -44,7 +45,7 @@ def run_stream(
             # The batch must still be computed, or the stream's own state would not advance.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit():
+        with scratch_scope(store.spark), store.commit():
             write_batch(batch)
             store.note(mark, batch_id)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cropledger.errors import InputError, MissingColumnsError, MissingInputError
 from cropledger.sources import store as store_module
-from cropledger.sources.scratch import materialize, shared_folder
+from cropledger.sources.filesystem import Location
+from cropledger.sources.scratch import materialize, scratch_scope, shared_folder
 from cropledger.sources.store import Store
 from cropledger.sources.tables import read_table, small_table, table_version
 from tests.odd_rows import record
@@ -27,6 +28,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert inside and not any(Location(spark, file).exists() for file in inside)
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
@@ -67,6 +76,8 @@ def test_replacing_deletes_nothing(spark, out_dir):
     Store(spark, out_dir).replace("table", spark.range(5))
     assert (earlier.count(), Store(spark, out_dir).read("table").count()) == (2, 5)
     assert Path(out_dir, "mine.txt").exists()
+    (superseded,) = Store(spark, out_dir).superseded_paths("table")
+    assert all(superseded in file for file in earlier.inputFiles())
 
 
 def test_the_second_of_two_writers_is_stopped(spark, out_dir):
