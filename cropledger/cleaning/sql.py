@@ -1,15 +1,6 @@
 """The cleaning jobs' results in DuckDB SQL."""
 
-from cropledger.functions.sql import (
-    DECIMAL,
-    NAMES,
-    PRICES,
-    REPORT,
-    YEAR_AND_MONTH,
-    date,
-    decimal,
-    strip,
-)
+from cropledger.functions.sql import NAMES, PRICES, REPORT, YEAR_AND_MONTH, date, decimal, strip
 
 _NAMES, _PRICES, _FIELDS = (listed.split(", ") for listed in (NAMES, PRICES, REPORT))
 
@@ -26,7 +17,8 @@ def _converted(table: str, fields: list[str]) -> str:
     return f"SELECT * REPLACE ({', '.join(f'{_TYPED[f]} AS {f}' for f in fields)}) FROM {table}"
 
 
-def _classified(table: str) -> str:
+def classified(table: str) -> str:
+    """The table's converted reports and the first rule that each breaks."""
     return f"""
     SELECT *, CASE
         WHEN arrival_date IS NULL THEN 'bad_date'
@@ -37,7 +29,7 @@ def _classified(table: str) -> str:
     FROM ({_converted(table, _FIELDS)})"""
 
 
-CLASSIFIED_ROWS = _classified("raw_prices")
+CLASSIFIED_ROWS = classified("raw_prices")
 
 FAULT_COUNTERS = """count(*) AS total_rows,
     count(*) FILTER (fault = 'bad_date') AS invalid_dates,
@@ -47,7 +39,8 @@ FAULT_COUNTERS = """count(*) AS total_rows,
 
 _JUDGED = f"""
 SELECT *, coalesce(fault, CASE WHEN row_number() OVER copies > 1 THEN 'duplicate' END) AS reason,
-    first_value(source_file) OVER copies AS first_file, first_value(line_no) OVER copies AS first_line
+    first_value(source_file) OVER copies AS first_file,
+    first_value(line_no) OVER copies AS first_line
 FROM ({CLASSIFIED_ROWS})
 WINDOW copies AS (PARTITION BY {REPORT} ORDER BY source_file, line_no)"""
 
@@ -106,7 +99,7 @@ FROM versions
 QUALIFY row_number() OVER (PARTITION BY {NAMES}, arrival_date ORDER BY delivered DESC) = 1"""
 
 # One row per field of every line of the delivered files.
-_CELLS = """
+CELLS = """
 SELECT file_path, line_no, column_no,
     CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END AS cell
 FROM (
@@ -117,17 +110,18 @@ FROM (
             ',("(?:[^"]|"")*"|[^,]*)', 1) AS cells
         FROM price_file_lines WHERE line_no = 1 OR line_text <> ''))"""
 
-_HEADERS = [field.title() for field in _FIELDS]
+HEADERS = [field.title() for field in _FIELDS]
 
 CHECK_FILE_HEADERS = f"""
 WITH headers AS (
     SELECT file_path, list(replace(cell, '_x0020_', '_')) AS present
-    FROM ({_CELLS}) WHERE line_no = 1 GROUP BY file_path
+    FROM ({CELLS}) WHERE line_no = 1 GROUP BY file_path
 ), checked AS (
-    SELECT file_path, [wanted FOR wanted IN {_HEADERS} IF NOT list_contains(present, wanted)] AS lacking,
+    SELECT file_path,
+        [wanted FOR wanted IN {HEADERS} IF NOT list_contains(present, wanted)] AS lacking,
         CASE WHEN NOT ends_with(file_path, '.csv')
             OR ends_with('/' || file_path, '/clean_market_prices.csv') THEN 'skipped'
-        WHEN list_has_all(present, {_HEADERS}) THEN 'accepted' ELSE 'refused' END AS status
+        WHEN list_has_all(present, {HEADERS}) THEN 'accepted' ELSE 'refused' END AS status
     FROM headers
 )
 SELECT file_path, status,
@@ -135,49 +129,3 @@ SELECT file_path, status,
     (SELECT count(*) FROM price_file_lines l
      WHERE l.file_path = checked.file_path AND line_no > 1 AND line_text <> '') AS data_lines
 FROM checked"""
-
-_PICKED = ", ".join(
-    f"nullif(max(cell) FILTER (heading = '{name}'), '') AS {name.lower()}" for name in _HEADERS
-)
-
-_FILE_RECORDS = f"""
-WITH cells AS ({_CELLS}), layout AS (
-    SELECT file_path, replace(cell, '_x0020_', '_') AS heading, min(column_no) AS column_no
-    FROM cells WHERE line_no = 1 GROUP BY ALL
-)
-SELECT file_path, line_no, {_PICKED}
-FROM cells JOIN layout USING (file_path, column_no) JOIN ({CHECK_FILE_HEADERS}) USING (file_path)
-WHERE line_no > 1 AND status = 'accepted'
-GROUP BY file_path, line_no"""
-
-READ_PRICE_FILES = f"SELECT file_path, {REPORT} FROM ({_FILE_RECORDS})"
-
-_VALID_FILE_RECORDS = f"FROM ({_classified(f'({_FILE_RECORDS})')}) WHERE fault IS NULL"
-
-CLEAN_PRICE_FILES = f"SELECT DISTINCT {REPORT} {_VALID_FILE_RECORDS}"
-
-IMPORT_PRICE_FILES = f"""
-SELECT row_number() OVER (ORDER BY min((file_path, line_no))) AS record_id, {REPORT}
-{_VALID_FILE_RECORDS} GROUP BY {REPORT}"""
-
-INSPECT_PRICE_FILES = f"""
-WITH cells AS ({_CELLS}), shown AS (
-    SELECT file_path, line_no FROM price_file_lines WHERE line_no > 1 AND line_text <> ''
-    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) <= 5
-), previews AS (
-    SELECT h.file_path, h.column_no::INT AS column_no, h.cell AS column_name, s.line_no,
-        CASE WHEN s.line_no IS NOT NULL THEN coalesce(c.cell, '') END AS shown_value,
-        nullif({strip("c.cell")}, '') AS written
-    FROM cells h
-    LEFT JOIN shown s ON s.file_path = h.file_path
-    LEFT JOIN cells c
-        ON c.file_path = h.file_path AND c.line_no = s.line_no AND c.column_no = h.column_no
-    WHERE h.line_no = 1 AND ends_with(h.file_path, '.csv')
-)
-SELECT file_path, column_no, column_name,
-    CASE WHEN count(written) = 0 THEN 'empty'
-        WHEN bool_and(regexp_full_match(written, '[+-]?[0-9]+')) THEN 'integer'
-        WHEN bool_and(regexp_full_match(written, '{DECIMAL}')) THEN 'decimal'
-        ELSE 'text' END AS inferred_type,
-    string_agg(shown_value, '|' ORDER BY line_no) AS preview
-FROM previews GROUP BY file_path, column_no, column_name"""

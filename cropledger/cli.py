@@ -25,7 +25,9 @@ from cropledger.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (cleaning, profiling, features, history, models, evaluation, marketplace, plans, streaming)
+_MODULES = (
+    cleaning, profiling, features, history, models, evaluation, marketplace, plans, streaming
+)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -43,11 +45,15 @@ def all_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="cropledger", description="Run a crop price job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="cropledger", description="Run a crop price job on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         _, source, *others = inspect.signature(job).parameters.values()
         command.add_argument("source", metavar=source.name.upper(), help="where the input is")
         command.add_argument("--out", help="the folder to write to; without it nothing is kept")

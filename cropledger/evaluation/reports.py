@@ -115,7 +115,7 @@ def rank_models(scored: DataFrame) -> DataFrame:
 
 
 def error_histogram(scored: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """The errors in equal bins between the least and the greatest, for 'all' and 'normal' prices."""
+    """The errors in equal bins over their range, for 'all' and for 'normal' prices."""
     group = [*keys, "scope"]
     scopes = F.when(is_normal(), F.lit(["all", "normal"])).otherwise(F.lit(["all"]))
     errors = scored.select(*keys, F.explode(scopes).alias("scope"), "absolute_error")

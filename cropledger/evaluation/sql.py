@@ -26,7 +26,8 @@ normal AS (
         {_HIT_RATES}
     FROM scored WHERE actual_price <= 100000 GROUP BY model_name
 ), wide AS (SELECT * FROM overall LEFT JOIN normal USING (model_name))
-SELECT * FROM wide UNPIVOT INCLUDE NULLS ("value" FOR metric IN (COLUMNS(* EXCLUDE (model_name))))"""
+SELECT * FROM wide
+UNPIVOT INCLUDE NULLS ("value" FOR metric IN (COLUMNS(* EXCLUDE (model_name))))"""
 
 MODEL_COMPARISON = f"""{_SCORED},
 validated AS (
@@ -57,7 +58,8 @@ COMMODITY_PERFORMANCE = f"""{_SCORED}, errors AS (
     FROM scored WHERE commodity IS NOT NULL GROUP BY ALL
 )
 SELECT *,
-    (row_number() OVER (PARTITION BY model_name ORDER BY round(mae, 6), commodity))::INT AS best_rank,
+    (row_number() OVER (PARTITION BY model_name ORDER BY round(mae, 6), commodity))::INT
+    AS best_rank,
     (row_number() OVER (PARTITION BY model_name ORDER BY round(mae, 6) DESC, commodity))::INT
     AS worst_rank
 FROM errors"""

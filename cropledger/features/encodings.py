@@ -78,7 +78,9 @@ class CategoryMaps:
         """Write the maps with their defaults and return them as stored."""
         with store.commit():
             store.replace(name, self.table)
-            store.note(name, {"value": self.value, "default": self.default, "null_as": self.null_as})
+            store.note(
+                name, {"value": self.value, "default": self.default, "null_as": self.null_as}
+            )
         return self.load(store, name)
 
     @classmethod
@@ -128,7 +130,9 @@ def learn_mean_prices(
 ) -> CategoryMaps:
     """Each category's smoothed mean modal price. Unseen ones get the mean of all training rows."""
     sums, overall = materialize_and_measure(
-        _per_category(training, features, UNKNOWN, records=F.count("*"), total=F.sum("modal_price")),
+        _per_category(
+            training, features, UNKNOWN, records=F.count("*"), total=F.sum("modal_price")
+        ),
         mean=_sum_within(features[0], "total") / _sum_within(features[0], "records"),
     )
     prior = F.lit(overall["mean"]).cast("double") * smoothing
@@ -138,7 +142,7 @@ def learn_mean_prices(
 
 
 def commodity_codes(reports: DataFrame, order: Column | str = "record_id") -> DataFrame:
-    """Per commodity: its first code by ``order``, its number of codes and where it first appears."""
+    """Per commodity: its first code by ``order``, how many it has, and where it first appears."""
     code, first_seen = F.col("commodity_code"), F.col("first_seen")
     return (
         reports.filter(F.col("commodity").isNotNull())

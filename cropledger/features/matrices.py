@@ -34,7 +34,7 @@ def with_date_numbers(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A model's inputs: how the maps are learnt, the column each one fills, and the column order."""
+    """A model's inputs: how the maps are learnt, the columns they fill, and the column order."""
 
     name: str
     learn_maps: Callable[[DataFrame, Sequence[str]], CategoryMaps]

@@ -4,7 +4,9 @@ from cropledger.functions.sql import CALENDAR, CYCLIC, NAMES, REPORT, SEASON, SP
 
 _NAMES = NAMES.split(", ")
 _SINGLES = [*_NAMES, "season"]
-_PAIRS = ["commodity_market", "commodity_state", "commodity_season", "market_season", "commodity_month"]
+_PAIRS = [
+    "commodity_market", "commodity_state", "commodity_season", "market_season", "commodity_month"
+]
 
 DATE_FEATURES = f"{CALENDAR}, {SEASON} AS season, strftime(arrival_date, '%Y-%m') AS year_month"
 
@@ -18,8 +20,8 @@ training AS (SELECT * FROM dated WHERE split = 'train' AND modal_price > 0),
 named_training AS (SELECT * FROM named WHERE split = 'train' AND modal_price > 0)"""
 
 _SHARE = "count(*) / (SELECT greatest(count(*), 1) FROM training)"
-_SMOOTHED = """(coalesce(sum(t.modal_price), 0) + 20 * (SELECT avg(modal_price) FROM named_training))
-    / (count(*) + 20)"""
+_SMOOTHED = """(coalesce(sum(t.modal_price), 0)
+    + 20 * (SELECT avg(modal_price) FROM named_training)) / (count(*) + 20)"""
 
 
 def _mean_price_map(feature: str) -> str:
@@ -52,7 +54,8 @@ SELECT record_id, {REPORT}, {DATE_FEATURES} FROM price_records WHERE arrival_dat
 TIME_SPLIT_REPORT = f"""
 WITH labelled AS (
     SELECT record_id,
-        CASE WHEN arrival_date IS NULL OR modal_price IS NULL THEN 'invalid' ELSE {SPLIT} END AS split
+        CASE WHEN arrival_date IS NULL OR modal_price IS NULL THEN 'invalid'
+        ELSE {SPLIT} END AS split
     FROM price_records
 )
 SELECT split, count(record_id) AS records,

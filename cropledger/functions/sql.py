@@ -38,7 +38,8 @@ def strip(text: str) -> str:
 def decimal(text: str) -> str:
     """A finite decimal, or null."""
     number = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{DECIMAL}') AND isfinite({number}) THEN {number} END"
+    readable = f"regexp_full_match({text}, '{DECIMAL}') AND isfinite({number})"
+    return f"CASE WHEN {readable} THEN {number} END"
 
 
 def date(text: str, *formats: str) -> str:
@@ -46,7 +47,9 @@ def date(text: str, *formats: str) -> str:
     cases = []
     for written in formats or ("%Y-%m-%d",):
         shape = written.replace("%Y", r"\d{4}").replace("%m", r"\d\d?").replace("%d", r"\d\d?")
-        cases.append(f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{written}')")
+        cases.append(
+            f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{written}')"
+        )
     return f"(CASE WHEN contains({text}, '0000') THEN NULL {' '.join(cases)} END)::DATE"
 
 

@@ -45,7 +45,7 @@ def placed(reports: DataFrame) -> DataFrame:
 
 
 def series_months(reports: DataFrame) -> DataFrame:
-    """``records`` and price ``total`` per market, commodity code and month. Works on streams too."""
+    """``records`` and price ``total`` per market, code and month. Works on streams too."""
     coded = placed(reports).filter(_is_coded())
     return coded.groupBy(*SERIES, "month_index").agg(*_report_sums())
 
@@ -142,7 +142,9 @@ def _series_features(reports: DataFrame) -> DataFrame:
         "prev_month_market_avg": F.sum("total").over(before) / F.sum("records").over(before),
         "market_has_codes": F.count("commodity_code").over(now) > 0,
     }
-    rows = series.withColumns(features).select("*", F.posexplode("states").alias("state_no", "state"))
+    rows = series.withColumns(features).select(
+        "*", F.posexplode("states").alias("state_no", "state")
+    )
 
     for grain in ("state_commodity", "commodity"):
         keys = GRAINS[grain]

@@ -23,7 +23,8 @@ def _months(table: str) -> str:
 
 def _mean(months_back: int, *keys: str) -> str:
     same = " AND ".join(f"u.{key} = r.{key}" for key in keys)
-    return f"(SELECT avg(modal_price) FROM used u WHERE {same} AND u.month_no = r.month_no - {months_back})"
+    then = f"u.month_no = r.month_no - {months_back}"
+    return f"(SELECT avg(modal_price) FROM used u WHERE {same} AND {then})"
 
 
 _SAME_SERIES = "s.market = r.market AND s.commodity_code = r.commodity_code"

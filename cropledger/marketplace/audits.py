@@ -46,5 +46,7 @@ def shared_phones(farmers: DataFrame, buyers: DataFrame) -> DataFrame:
     shared = accounts.groupBy(*keys).agg(
         F.count("*").alias("holders"), F.min("account_id").alias("first_account_id")
     )
-    holders = Lookup.derived(shared.filter("holders > 1")).join(accounts, keys, identity=["account_id"])
+    holders = Lookup.derived(shared.filter("holders > 1")).join(
+        accounts, keys, identity=["account_id"]
+    )
     return holders.select(*accounts.columns, "holders", "first_account_id")

@@ -134,7 +134,9 @@ def validate(calls: DataFrame, form: Form) -> DataFrame:
         "missing": listed({name: is_blank(sent[name]) for name in form.field_names}),
         "invalid": listed({field.name: fails(field) for field in form.fields if field.check}),
     }
-    checked = with_costly_columns(parsed, findings | {each.name: value(each) for each in form.fields})
+    checked = with_costly_columns(
+        parsed, findings | {each.name: value(each) for each in form.fields}
+    )
     readable = F.col("readable")
     first_failure = F.when(F.size("missing") > 0, F.array_join("missing", ",")).otherwise(
         F.get("invalid", 0)

@@ -47,7 +47,9 @@ class Ledger:
         farmers = self.table("farmers")
         validated = forms.validate(self._new_calls("update_farmer", "farmer_id"), forms.FARMER)
         with self.store.commit():
-            new = self._record("update_farmer", writes.decide_updates(validated, farmers), api.UPDATED)
+            new = self._record(
+                "update_farmer", writes.decide_updates(validated, farmers), api.UPDATED
+            )
             # Earlier outcomes take part, because a late call may be older than an applied one.
             changes = writes.latest_changes(self._outcomes("update_farmer"))
             affected = new.select("farmer_id").distinct()

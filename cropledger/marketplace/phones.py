@@ -25,7 +25,9 @@ _PLAIN_PASSES = 8
 _MIN_STRETCHES = 8
 
 
-def settle_claims(claims: DataFrame, holdings: DataFrame, block: int = STEPS_PER_BLOCK) -> DataFrame:
+def settle_claims(
+    claims: DataFrame, holdings: DataFrame, block: int = STEPS_PER_BLOCK
+) -> DataFrame:
     """Add ``granted`` to claims (step, owner, phone), given the initial holdings (owner, phone).
 
     Steps are distinct and count from 1. ``claims`` is read several times and should be stored.

@@ -58,7 +58,9 @@ def match_buyers(calls: DataFrame, buyers: DataFrame, wanted: DataFrame) -> Data
     valid = calls.filter(_buyer_search_fault().isNull())
     searches = Lookup.derived(valid.select(*search_filters(BUYER_FILTERS)).distinct())
     wanted = wanted.filter(F.col("commodity") != "")
-    by_commodity = buyers.join(wanted.withColumnRenamed("commodity", "filter_commodity"), "buyer_id")
+    by_commodity = buyers.join(
+        wanted.withColumnRenamed("commodity", "filter_commodity"), "buyer_id"
+    )
     listed = by_commodity.unionByName(
         buyers.withColumn("filter_commodity", F.lit("")), allowMissingColumns=True
     )
@@ -92,7 +94,9 @@ def buyers_per_offer(
     )
     states = Lookup.stored(farmers.select("farmer_id", "state"))
     offers = states.join(produce, ["farmer_id"], "left", identity=["produce_id"])
-    matched = Lookup.derived(demand).join(offers, ["state", "crop"], "left", identity=["produce_id"])
+    matched = Lookup.derived(demand).join(
+        offers, ["state", "crop"], "left", identity=["produce_id"]
+    )
     return matched.fillna({"buyer_count": 0}).select("produce_id", "buyer_count", "newest_buyer_id")
 
 
@@ -128,7 +132,9 @@ def _any_or(value: Column) -> Column:
 def _verified_parameter() -> Column:
     """'true' or 'false' if the call says so in any case of letters, else null."""
     given = F.col("args.verified")
-    return F.coalesce(*(F.when(given.rlike(rf"(?i)\A{word}\z"), word) for word in ("true", "false")))
+    return F.coalesce(
+        *(F.when(given.rlike(rf"(?i)\A{word}\z"), word) for word in ("true", "false"))
+    )
 
 
 def _buyer_search_fault() -> Column:

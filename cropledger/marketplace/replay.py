@@ -29,6 +29,13 @@ from cropledger.sources.store import Store
 
 FARMER_WRITES = ("create_farmer", "update_farmer")
 
+_ANSWER_DETAILS = {
+    "error_fields": "string",
+    "entity_id": "bigint",
+    "result_rows": "bigint",
+    "answer": "string",
+}
+
 
 def in_steps(calls: DataFrame) -> DataFrame:
     """The calls numbered from 1 in the order in which they take effect."""
@@ -48,7 +55,9 @@ def replay_farmers(calls: DataFrame, farmers: DataFrame, new_ids_known: bool) ->
     calls = stored.join(calls, ["farmer_id"], "left", identity=["step"])
     # Until ids are given out, a registration stands for its farmer under a number of its own.
     owner = F.when(registers, F.col("step") + highest).otherwise(F.col("owner"))
-    addressed = materialize(forms.validate(calls, forms.FARMER).withColumn("owner", owner).drop("body"))
+    addressed = materialize(
+        forms.validate(calls, forms.FARMER).withColumn("owner", owner).drop("body")
+    )
 
     # Which farmer a new id denotes depends on the outcomes, and the other way round. As with the
     # phones, a guess is refined until it confirms itself; usually no update names a new id.
@@ -136,7 +145,9 @@ class LogReplay:
 
             answers = reduce(DataFrame.union, self._answers)
             every_call = self._calls.select("request_id", "step", "endpoint")
-            answers = every_call.join(answers, "request_id", "left").fillna({"outcome": api.NOT_FOUND})
+            answers = every_call.join(answers, "request_id", "left").fillna(
+                {"outcome": api.NOT_FOUND}
+            )
             return self._store.replace("answers", answers)
 
     def _write_and_get_farmers(self) -> None:
@@ -149,9 +160,12 @@ class LogReplay:
 
         version = F.struct("step", _json(farmers.columns).alias("row")).alias("version")
         applied = outcomes.filter(F.col("outcome").isin(api.CREATED, api.UPDATED))
-        versions = farmers.withColumn("step", F.lit(0)).union(applied.select(*farmers.columns, "step"))
+        versions = farmers.withColumn("step", F.lit(0)).union(
+            applied.select(*farmers.columns, "step")
+        )
+        asked = self._to("get_farmer").select("farmer_id", "step", "request_id")
         timeline = versions.select("farmer_id", "step", version).unionByName(
-            self._to("get_farmer").select("farmer_id", "step", "request_id"), allowMissingColumns=True
+            asked, allowMissingColumns=True
         )
         seen = max_before(timeline, ["farmer_id"], F.col("version"), "seen")
         lookups = seen.dropna(subset="request_id").withColumn("row", F.col("seen.row"))
@@ -249,10 +263,9 @@ class LogReplay:
         )
 
     def _answer(self, outcomes: DataFrame, **details: Column | str) -> None:
-        kinds = {"error_fields": "string", "entity_id": "bigint", "result_rows": "bigint", "answer": "string"}
         columns = (
             F.coalesce(details.get(name, F.lit(None))).cast(kind).alias(name)
-            for name, kind in kinds.items()
+            for name, kind in _ANSWER_DETAILS.items()
         )
         self._answers.append(outcomes.select("request_id", "outcome", *columns))
 

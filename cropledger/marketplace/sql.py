@@ -41,13 +41,16 @@ def _validated(endpoint: str, kinds: dict[str, str]) -> str:
         FROM {_calls(endpoint)})"""
 
 
-def _inserts(endpoint: str, table: str, id_column: str, kinds: dict[str, str], parent: str = "") -> str:
+def _inserts(
+    endpoint: str, table: str, id_column: str, kinds: dict[str, str], parent: str = ""
+) -> str:
     if parent:
         conflict, field = "NOT_FOUND", next(iter(kinds))
         allowed = f"EXISTS (SELECT 1 FROM {parent} p WHERE p.{field} = v.{field})"
     else:
         conflict, field = "DUPLICATE_RESOURCE", "phone"
-        allowed = f"""NOT EXISTS (SELECT 1 FROM {table} t WHERE {strip("t.phone")} = {strip("v.phone")})
+        allowed = f"""NOT EXISTS (
+                SELECT 1 FROM {table} t WHERE {strip("t.phone")} = {strip("v.phone")})
             AND row_number() OVER (
                 PARTITION BY fault, {strip("v.phone")} ORDER BY received_at, request_id) = 1"""
     values = ", ".join(f'CASE WHEN created THEN "{name}" END AS "{name}"' for name in kinds)
@@ -59,7 +62,8 @@ def _inserts(endpoint: str, table: str, id_column: str, kinds: dict[str, str], p
         CASE WHEN created THEN (SELECT coalesce(max({id_column}), 0) FROM {table})
             + row_number() OVER (PARTITION BY created ORDER BY received_at, request_id)
         END AS {id_column}, {values}
-    FROM (SELECT *, fault IS NULL AND {allowed} AS created FROM ({_validated(endpoint, kinds)}) v)"""
+    FROM (
+        SELECT *, fault IS NULL AND {allowed} AS created FROM ({_validated(endpoint, kinds)}) v)"""
 
 
 _FARMER = dict.fromkeys(_CONTACT, "text") | {"phone": "phone"}
@@ -132,7 +136,8 @@ LOOKUP_PRODUCE = _checked_lookup(
     "get_produce", "produce", "produce_id", "harvest_date::VARCHAR AS harvest_date"
 )
 
-_PLACE_FILTERS = "coalesce(args.district, '') AS filter_district, coalesce(args.state, '') AS filter_state"
+_PLACE_FILTERS = """coalesce(args.district, '') AS filter_district,
+    coalesce(args.state, '') AS filter_state"""
 _IN_PLACE = "filter_district IN ('', district) AND filter_state IN ('', state)"
 
 LIST_MARKETS = f"""
@@ -203,7 +208,8 @@ UNION ALL
 SELECT 'buyer_requirements', requirement_id, buyer_id
 FROM buyer_requirements ANTI JOIN buyers USING (buyer_id)
 UNION ALL
-SELECT 'market_prices', price_id, market_id FROM market_prices ANTI JOIN markets USING (market_id)"""
+SELECT 'market_prices', price_id, market_id
+FROM market_prices ANTI JOIN markets USING (market_id)"""
 
 DUPLICATE_PHONES = f"""
 SELECT *, count(*) OVER same_phone AS holders, min(account_id) OVER same_phone AS first_account_id
@@ -216,7 +222,8 @@ LOAD_MARKET_PRICES = """
 WITH resolved AS (
     SELECT *,
         (SELECT min(market_id) FROM markets m
-         WHERE m.market_name = r.market AND m.district = r.district AND m.state = r.state) AS market_id,
+         WHERE m.market_name = r.market AND m.district = r.district AND m.state = r.state)
+        AS market_id,
         (commodity IS NOT NULL AND arrival_date IS NOT NULL AND min_price > 0
             AND modal_price BETWEEN min_price AND max_price) IS TRUE AS sound
     FROM price_records r

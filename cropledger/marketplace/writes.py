@@ -39,7 +39,9 @@ def decide_inserts(
         accepted = with_known_id(valid, checked_against, conflict_field)
     else:
         conflict, conflict_field = api.DUPLICATE_RESOURCE, "phone"
-        accepted = _first_with_free_phone(valid.select(*ARRIVAL, *form.field_names), checked_against)
+        accepted = _first_with_free_phone(
+            valid.select(*ARRIVAL, *form.field_names), checked_against
+        )
     numbered = number_rows(accepted.select(*ARRIVAL, *form.field_names), [], ARRIVAL, "number")
     new_id = F.col("number") + last_id
     created = numbered.select("request_id", new_id.alias(form.id_column), *form.field_names)

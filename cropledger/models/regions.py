@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from cropledger.operators.ordering import number_rows
 from cropledger.operators.sampling import in_fraction
 
-# Distinct feature rows per region: the aim, and the fewest worth a task of their own.
+# Distinct feature rows per region: the most aimed at, and the fewest worth a task of their own.
 ROWS_PER_REGION = 100_000
 _MIN_ROWS_PER_REGION = 250
 
-# Even modest inputs are divided this often; the upper limit keeps the boundaries within 8 MB.
-_MIN_REGIONS, _MAX_REGIONS = 8, 2**20
+# Regions come in eights, as cores tend to. The upper limit keeps the boundaries within 8 MB.
+_REGION_MULTIPLE, _MAX_REGIONS = 8, 2**20
 
 # Boundaries come from a sample, and may move by this share of a region to keep a series whole.
 _SAMPLED_PER_REGION, _LEEWAY = 500, 0.05
@@ -60,8 +60,8 @@ class Regions:
 
     def balanced(self, cases: DataFrame, size: int, rows_per_region: int) -> Regions:
         """Regions that divide ``size`` distinct feature rows about evenly."""
-        few = min(_MIN_REGIONS, size // _MIN_ROWS_PER_REGION)
-        count = min(max(few, math.ceil(size / rows_per_region)), _MAX_REGIONS)
+        wanted = _REGION_MULTIPLE * math.ceil(size / rows_per_region / _REGION_MULTIPLE)
+        count = min(wanted, size // _MIN_ROWS_PER_REGION, _MAX_REGIONS)
         if count < 2:
             return replace(self, boundaries=())
         sample = cases.filter(in_fraction(self.columns, count * _SAMPLED_PER_REGION / size))
@@ -74,7 +74,9 @@ class Regions:
             .groupBy(F.round(progress))
             .agg(F.min("at").alias("low"), F.max("at").alias("high"))
         )
-        return replace(self, boundaries=sorted(_snap(row.low, row.high) for row in leeways.collect()))
+        return replace(
+            self, boundaries=sorted(_snap(row.low, row.high) for row in leeways.collect())
+        )
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``region``, numbered from 0."""
@@ -100,5 +102,7 @@ class Regions:
 def _snap(low: float, high: float) -> float:
     """A boundary between two places: where a commodity or else a market begins, if one does."""
     middle = (low + high) / 2
-    starts = (to(middle * steps) / steps for steps in (1, _MARKET_STEPS) for to in (math.floor, math.ceil))
+    starts = (
+        to(middle * steps) / steps for steps in (1, _MARKET_STEPS) for to in (math.floor, math.ceil)
+    )
     return next((start for start in starts if low < start <= high), high)

@@ -18,7 +18,7 @@ class TreeShape:
     min_leaf_rows: int
     max_depth: int = 30
     max_leaves: int = 2**30
-    max_bins: int = 64
+    max_bins: int = 255
     l2: float = 0.0
     random_cuts: bool = False
 
@@ -71,53 +71,55 @@ class TreeGrower:
         """The tree for rows that count ``weight`` times each, and its prediction for every row."""
         shape, amounts = self._shape, np.stack([weight, target * weight])
         rows, node = np.arange(len(target)), np.zeros(len(target), np.intp)
-        below = self._sums_below(amounts, rows, node, 1)
+        # ``sums`` covers all nodes of a level, ``below`` only those ``searched`` for a cut.
+        sums, searched = amounts.sum(axis=1, keepdims=True), np.zeros(1, np.intp)
+        below = self._sums_below(amounts, rows, node, searched, 1)
         fitted, leaves, levels = np.empty(len(target)), 1, []
         while rows.size:
-            count, total = below[:, :, -1]
-            level = Tree(np.full(len(count), _LEAF, np.int8), total / (count + shape.l2))
-            levels.append((level.feature, level.value))
-            fitted[rows] = level.value[node]
-            if len(levels) > shape.max_depth or leaves == shape.max_leaves:
+            value = sums[1] / (sums[0] + shape.l2)
+            feature = np.full(len(value), _LEAF, np.int8)
+            levels.append((feature, value))
+            fitted[rows] = value[node]
+            if not searched.size:
                 break
 
-            gain, cut = np.zeros(len(count)), np.zeros(len(count), np.intp)
-            large = np.flatnonzero(count >= 2 * shape.min_leaf_rows)
-            gain[large], cut[large] = self._best_cuts(*below.take(large, axis=1))
-            gain[np.argsort(-gain, kind="stable")[shape.max_leaves - leaves :]] = 0
-            divided = gain > _MIN_GAIN
-            cut, below = cut[divided], below.compress(divided, axis=1)
-            level.feature[divided], level.value[divided] = self._feature[cut], self._edge[cut]
-            leaves += len(cut)
-
-            inside = np.flatnonzero(divided[node])
-            rows, node = rows[inside], (np.cumsum(divided) - 1)[node[inside]]
-            goes_right = _pick(self._bins, rows, self._feature[cut][node]) > cut[node]
-            below = self._children(below, cut, amounts, rows, node, goes_right)
-            node = 2 * node + goes_right
+            gain, cut = self._best_cuts(*below)
+            best = np.argsort(-gain, kind="stable")[: shape.max_leaves - leaves]
+            best = best[gain[best] > _MIN_GAIN]
+            best = best[np.argsort(searched[best])]
+            divided, cut = searched[best], cut[best]
+            feature[divided], value[divided] = self._feature[cut], self._edge[cut]
+            leaves += len(divided)
+
+            rows, node = _rows_of(divided, len(value), rows, node)
+            node = 2 * node + (_pick(self._bins, rows, self._feature[cut][node]) > cut[node])
+            left = below[:, best, cut]
+            sums = np.stack([left, sums[:, divided] - left], axis=2).reshape(2, -1)
+            may_grow = len(levels) < shape.max_depth and leaves < shape.max_leaves
+            large = may_grow & (sums[0] >= 2 * shape.min_leaf_rows)
+
+            # Only the smaller of two siblings is summed; the other is their parent less that.
+            pair = np.flatnonzero(large[::2] | large[1::2])
+            smaller = 2 * pair + (sums[0, 2 * pair + 1] < sums[0, 2 * pair])
+            summed = self._sums_below(amounts, rows, node, smaller, len(large))
+            others = below.take(best[pair], axis=1)
+            others -= summed
+            searched = np.concatenate([smaller ^ 1, smaller[large[smaller]]])
+            below = np.concatenate([others, summed.compress(large[smaller], axis=1)], axis=1)
         return Tree(*map(np.concatenate, zip(*levels))), fitted
 
-    def _sums_below(self, amounts, rows, node, nodes: int) -> np.ndarray:
-        """Weight and weighted target of the rows up to each bin's edge, as [amount, node, bin]."""
-        bins, features = len(self._edge), len(self._first_bin)
-        cells = (self._bins.take(rows, axis=0) + (node * bins)[:, None]).ravel()
-        sums = np.empty((2, nodes, bins))
-        for per_bin, amount in zip(sums, amounts.take(rows, axis=1)):
-            per_bin.ravel()[:] = np.bincount(cells, amount.repeat(features), nodes * bins)
+    def _sums_below(self, amounts, rows, node, chosen, nodes: int) -> np.ndarray:
+        """Weight and weighted target up to each bin's edge, as [amount, chosen node, bin]."""
+        rows, node = _rows_of(chosen, nodes, rows, node)
+        features, sums = len(self._first_bin), np.empty((2, len(chosen), len(self._edge)))
+        cells = (self._bins.take(rows, axis=0) + (node * len(self._edge))[:, None]).ravel()
+        for running, amount in zip(sums, amounts.take(rows, axis=1)):
+            per_bin = np.bincount(cells, amount.repeat(features), running.size)
+            per_bin = per_bin.reshape(running.shape)
             # Restart the running sum at each feature.
-            per_bin[:, self._first_bin[1:]] -= np.bincount(node, amount, nodes)[:, None]
-        return sums.cumsum(axis=2, out=sums)
-
-    def _children(self, below, cut, amounts, rows, node, goes_right) -> np.ndarray:
-        """Only the smaller child's rows are summed; the other child is the parent less that."""
-        parent = np.arange(len(cut))
-        right_is_smaller = 2 * below[0, parent, cut] > below[0, :, -1]
-        chosen = np.flatnonzero(goes_right == right_is_smaller[node])
-        smaller = self._sums_below(amounts, rows[chosen], node[chosen], len(cut))
-        children = np.empty((2, 2 * len(cut), len(self._edge)))
-        children[:, 2 * parent + right_is_smaller] = smaller
-        children[:, 2 * parent + ~right_is_smaller] = np.subtract(below, smaller, out=below)
-        return children
+            per_bin[:, self._first_bin[1:]] -= np.bincount(node, amount, len(chosen))[:, None]
+            per_bin.cumsum(axis=1, out=running)
+        return sums
 
     def _best_cuts(self, left: np.ndarray, left_total: np.ndarray):
         """Per node, the largest drop in squared error and the bin after which to cut for it."""
@@ -150,5 +152,14 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     return np.append((marks[:-1] + marks[1:]) / 2, np.inf)
 
 
+def _rows_of(chosen: np.ndarray, nodes: int, rows: np.ndarray, node: np.ndarray):
+    """The rows that lie in the ``chosen`` nodes, and each one's index into ``chosen``."""
+    index = np.full(nodes, -1)
+    index[chosen] = np.arange(len(chosen))
+    index = index[node]
+    inside = np.flatnonzero(index >= 0)
+    return rows[inside], index[inside]
+
+
 def _pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return matrix.take(rows * matrix.shape[1] + columns)

@@ -26,7 +26,9 @@ def _one_per_key(
     """An aggregate, not a window: every task reduces a hot key to one row before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
     # Spark sorts for this aggregate. A leading hash settles most comparisons in one step.
-    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(F.struct(*order, *others)).alias("_row"))
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        pick(F.struct(*order, *others)).alias("_row")
+    )
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.literals import constant_array
 from cropledger.operators.keyed import join_null_safe
+from cropledger.operators.lookup import Lookup
 from cropledger.sources.scratch import materialize
 
 # The number of consecutive steps of a sequence that one task works through.
@@ -35,7 +36,9 @@ def number_rows(
     if keys:
         last_number = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
         shifts = runs.select(*keys, "_slice", (last_number - F.col("_last_place")).alias("_shift"))
-        placed, shift = join_null_safe(placed, shifts, [*keys, "_slice"], "left"), F.col("_shift")
+        # No run is larger than a slice, so this join has no hot key.
+        placed = join_null_safe(placed, Lookup.derived(shifts).table, [*keys, "_slice"], "left")
+        shift = F.col("_shift")
     else:
         shift = _shift_per_slice(runs)
     return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
@@ -52,7 +55,7 @@ def _shift_per_slice(runs: DataFrame) -> Column:
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows by ``order``, numbered from 1. Each task passes on only that many."""
+    """The first ``limit`` rows by ``order``, numbered from 1. No task passes on more."""
     top = rows.orderBy(*order).limit(limit)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 

@@ -92,7 +92,7 @@ def commodity_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_price_outliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the model-ready table: sound reports whose price lies within their commodity's range."""
+    """Write the model-ready table: sound reports priced within their commodity's range."""
     records = read_price_records(spark, data_dir)
     store = Store(spark, out_dir)
     with store.commit():

@@ -48,7 +48,7 @@ def records_by_year(reports: DataFrame) -> DataFrame:
 
 
 def distinct_names(reports: DataFrame) -> DataFrame:
-    """Per name column and non-null ``name``: its number of reports, and their first and last day."""
+    """Per name column and non-null ``name``: its reports, and their first and last day."""
     names = reports.unpivot(["arrival_date"], list(NAMES), "column_name", "name")
     return (
         names.dropna(subset="name")

@@ -122,7 +122,7 @@ class Store:
         return self._write(name, rows, self._entry(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like ``append``, but ``rows``, unique in ``keys``, supersede stored rows with those keys."""
+        """Like ``append``, but ``rows``, unique in ``keys``, supersede rows with those keys."""
         with self.commit():
             written = self.append(name, rows)
             self._entry(name)["keys"] = list(keys)

@@ -21,7 +21,9 @@ def apply_batch(validated: DataFrame, ledger: Ledger) -> None:
     store = ledger.store
     decided = writes.decide_updates(materialize(validated), ledger.table("farmers"))
     applied = F.col("outcome") == api.UPDATED
-    store.append("refused_farmer_changes", decided.filter(~applied).select(*writes.REJECTION_COLUMNS))
+    store.append(
+        "refused_farmer_changes", decided.filter(~applied).select(*writes.REJECTION_COLUMNS)
+    )
 
     calls = decided.filter(applied).select(
         "farmer_id", *ARRIVAL, *CONTACT_FIELDS, F.lit(1).alias("valid_requests")
@@ -33,7 +35,9 @@ def apply_batch(validated: DataFrame, ledger: Ledger) -> None:
         F.max(F.struct(*ARRIVAL, *CONTACT_FIELDS)).alias("latest"),
         F.sum("valid_requests").alias("valid_requests"),
     )
-    changes = store.upsert(_CHANGES, merged.select("farmer_id", "latest.*", "valid_requests"), ["farmer_id"])
+    changes = store.upsert(
+        _CHANGES, merged.select("farmer_id", "latest.*", "valid_requests"), ["farmer_id"]
+    )
     ledger.upsert_farmers(changes)
 
 

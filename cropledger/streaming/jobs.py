@@ -102,7 +102,9 @@ def stream_latest_prices(
     """Keep a board of the newest price per listed market and commodity."""
     keys, shown = ["market_id", "commodity"], ["price_id", "price_date", *PRICES]
     prices = stream_table(spark, data_dir, "market_prices").select(*keys, *shown)
-    newest = last_per_key(prices.dropna(subset=[*keys, "price_date"]), keys, ["price_date", "price_id"])
+    newest = last_per_key(
+        prices.dropna(subset=[*keys, "price_date"]), keys, ["price_date", "price_id"]
+    )
     store = Store(spark, out_dir)
 
     def post(changed: DataFrame) -> None:

@@ -25,6 +25,7 @@ RAW = NAMES | {
     "commodity_code": "9001",
 }
 CONTACT = {"name": "Test Person", "location": "Lane", "district": "Edge", "state": "Oddland"}
+LISTING = {"market_name": "Corner Yard", "district": "Edge", "state": "Oddland"}
 OFFER = {"crop": "Test Root", "quantity": 2, "unit": "kg", "expected_price": 0, "quality": "Any"}
 WANT = {
     "commodity": "Test Root",
@@ -107,6 +108,10 @@ _CODES = ["9001.0", "9001.5", "2147483647", "2147483648", "-2147483648", " ", No
 _PADDING = ["\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\N{ZERO WIDTH SPACE}"]
 _BODIES = [None, "", "{}", " { } ", "[]", "null", "7", '"text"', '{"name": "cut', "{'name': 'x'}"]
 _PHONES = ["5000000001", "600000001", "60000000012", "६०००००००००", "6000000001\nx", " ", None]
+_TYPED_COMMODITIES = ["TEST ROOT", "test root", "épi root", "", None]
+_TYPED_DATES = [" 2024-2-29\t", "2023-2-29", "5/3/2024", None]
+_CLASHING_PHONES = [6000000001, " 6000000002", 6000000002]
+_PRICE_DAYS = [date(2023, 1, 1), date(2023, 2, 1), date(2023, 2, 1), None]
 _REPEATED_CALL = call("create_farmer", contact("6000000009"))
 _REPEATED_REQUEST = price_request()
 
@@ -161,18 +166,17 @@ ODD_ROWS = {
     "prediction_requests": [
         _REPEATED_REQUEST,
         _REPEATED_REQUEST,
-        *(price_request(commodity=name) for name in ("TEST ROOT", "test root", "épi root", "", None)),
-        *(price_request(price_date=text) for text in (" 2024-2-29\t", "2023-2-29", "5/3/2024", None)),
+        *(price_request(commodity=name) for name in _TYPED_COMMODITIES),
+        *(price_request(price_date=text) for text in _TYPED_DATES),
         price_request(market="\tCORNER yard ", variety=" ", grade="", state="Nowhere"),
     ],
     "markets": [
-        {"market_id": MARKET, "market_name": "Corner Yard", "district": "Edge", "state": "Oddland"},
-        {"market_id": next(_ids), "market_name": "Corner Yard", "district": "Edge", "state": "Oddland"},
+        *(LISTING | {"market_id": id_} for id_ in (MARKET, next(_ids))),
         {"market_id": next(_ids), "district": "", "state": "Oddland"},
         {"market_id": -1},
     ],
     "market_prices": [
-        *(_shown_price(day) for day in (date(2023, 1, 1), date(2023, 2, 1), date(2023, 2, 1), None)),
+        *(_shown_price(day) for day in _PRICE_DAYS),
         _shown_price(date(2023, 10, 1), commodity=" Test Root"),
         _shown_price(date(2023, 1, 1), market_id=None),
         _shown_price(date(2023, 1, 1), market_id=-1, commodity=None),
@@ -202,7 +206,7 @@ ODD_ROWS = {
         _REPEATED_CALL,
         *(call("create_farmer", body) for body in _BODIES),
         *(call("create_farmer", contact(phone)) for phone in _PHONES),
-        *(call("create_farmer", contact(phone)) for phone in (6000000001, " 6000000002", 6000000002)),
+        *(call("create_farmer", contact(phone)) for phone in _CLASHING_PHONES),
         call("create_farmer", json.dumps(contact("6000000003")) + " trailing"),
         call("create_farmer", json.dumps(contact("6000000003")) * 2),
         call("create_farmer", json.dumps([contact("6000000003")])),
@@ -216,7 +220,7 @@ ODD_ROWS = {
         call("update_farmer", contact("6000000007")),
         *(call("create_produce", offer(quantity=text)) for text in (*_NUMBERS, 0, True, [1])),
         *(call("create_produce", offer(harvest_date=text)) for text in _DATES),
-        *(call("create_produce", offer(farmer_id=id_)) for id_ in (f"0{FARMER}", -1, 1.0, "9" * 30)),
+        *(call("create_produce", offer(farmer_id=n)) for n in (f"0{FARMER}", -1, 1.0, "9" * 30)),
         call("create_produce", offer(quantity=-1, expected_price=-1, unit=" ", crop=None)),
         *(call("create_requirement", WANT | {"buyer_id": id_}) for id_ in (BUYER, BUYER, 0, 7**20)),
         *(call("delete_produce", produce_id=id_) for id_ in (PRODUCE, PRODUCE, -1, None)),

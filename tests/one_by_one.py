@@ -33,7 +33,8 @@ def replay(data_dir: str, endpoints=None, new_ids_known: bool = True) -> tuple[d
 class _Marketplace:
     def __init__(self, data_dir: str, new_ids_known: bool):
         self.tables = {
-            name: {row[key]: row for row in _read(data_dir, name)} for name, key in ID_COLUMNS.items()
+            name: {row[key]: row for row in _read(data_dir, name)}
+            for name, key in ID_COLUMNS.items()
         }
         self._last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self._changeable = self.tables["farmers"] if new_ids_known else set(self.tables["farmers"])
@@ -50,7 +51,9 @@ class _Marketplace:
             return _INVALID
         if "phone" in row and self._holders(table, row["phone"]):
             return "DUPLICATE_RESOURCE", None
-        if any(key in row and row[key] not in self.tables[name] for name, key in ID_COLUMNS.items()):
+        if any(
+            key in row and row[key] not in self.tables[name] for name, key in ID_COLUMNS.items()
+        ):
             return _ABSENT
         self._last_ids[table] += 1
         row |= {ID_COLUMNS[table]: self._last_ids[table], "verified": 0}

@@ -10,7 +10,7 @@ from cropledger.cleaning import jobs
 from cropledger.errors import InputError, MissingColumnsError, MissingInputError
 from cropledger.profiling.jobs import records_by_year
 from cropledger.sources.store import Store
-from tests.odd_rows import HEADER, LINE, raw, record
+from tests.odd_rows import FILES, HEADER, LINE, RAW, raw, record
 from tests.support import assert_same_rows, rows_of, write_files
 
 
@@ -27,13 +27,41 @@ def drop_folder(tmp_path):
     return write_files(tmp_path / "drop", files)
 
 
+def test_records_are_read_by_header_from_files_split_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
+    plain = [RAW.values()] * 3 + [HEADER.split(","), [" \t"], ["Oddland", "Edge"], []]
+    quoted = ("Oddland", "Edge, East", 'The "Old" Yard', "Test Root", None, " ", "2024-3-5")
+    expected = [
+        *(("odd/plain.csv", *fields, *[None] * (11 - len(fields))) for fields in plain),
+        ("odd/a b+c%20é.csv", *quoted, "9e1", "110", "1e2", "7.0"),
+        ("odd/not_clean_market_prices.csv", *(RAW | {"variety": "Other"}).values()),
+    ]
+    assert_same_rows(rows_of(jobs.read_price_files(spark, write_files(tmp_path, FILES))), expected)
+
+
+def test_previews_show_the_first_records_and_their_types(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 10, "spark.sql.files.openCostInBytes": 1})
+    lines = ['a,"b,c",d,e', "", '+1,1e3,"x""y", ', " 2,3", "never,shown"]
+    folder = write_files(tmp_path, {"full.csv": lines, "bare.csv": ["a"], "other.txt": ["a"]})
+    expected = [
+        ("full.csv", 1, "a", "integer", "+1| 2"),
+        ("full.csv", 2, "b,c", "decimal", "1e3|3"),
+        ("full.csv", 3, "d", "text", 'x"y|'),
+        ("full.csv", 4, "e", "empty", " |"),
+        ("bare.csv", 1, "a", "empty", None),
+    ]
+    assert_same_rows(rows_of(jobs.inspect_price_files(spark, folder, records=2)), expected)
+
+
 def test_the_clean_file_and_its_counters(spark, drop_folder, out_dir):
     for _ in range(2):
         jobs.clean_price_files(spark, drop_folder, out_dir)
     store = Store(spark, out_dir)
     (folder,) = store.paths("clean_market_prices")
-    assert [file.read_text().splitlines() for file in Path(folder).glob("*.csv")] == [
-        [HEADER.lower(), "Oddland,Edge,Corner Yard,Test Root,Plain,Prime,2024-03-05,90.0,110.0,100.0,9001"]
+    (file,) = Path(folder).glob("*.csv")
+    assert file.read_text().splitlines() == [
+        HEADER.lower(),
+        "Oddland,Edge,Corner Yard,Test Root,Plain,Prime,2024-03-05,90.0,110.0,100.0,9001",
     ]
     assert store.notes["cleaning_counters"] == {
         "total_rows": 4,
@@ -95,7 +123,9 @@ def test_strict_cleaning_takes_escaped_names_and_reports(spark, deliver, out_dir
     assert jobs.clean_prices_strict(spark, deliver(raw_prices=escaped), out_dir).count() == 2
     store = Store(spark, out_dir)
     counters = store.notes["strict_counters"]
-    assert [counters[name] for name in ("duplicate_rows", "null_grade", "disordered_rows")] == [1] * 3
+    assert [
+        counters[name] for name in ("duplicate_rows", "null_grade", "disordered_rows")
+    ] == [1] * 3
     coverage = store.read("strict_coverage").first()
     assert (coverage.markets, coverage.first_date) == (1, date(2024, 3, 5))
     assert {row.p50 for row in store.read("strict_price_summary").collect()} == {90, 100, 110}
@@ -109,7 +139,9 @@ def test_the_quarantine_keeps_rows_as_they_were_sent(spark, deliver, out_dir):
 
 
 def test_merging_a_delivery_again_changes_no_value(spark, deliver, out_dir):
-    folder = deliver(price_records=[record(), record(grade=None)], raw_prices=[raw(), raw(variety="")])
+    folder = deliver(
+        price_records=[record(), record(grade=None)], raw_prices=[raw(), raw(variety="")]
+    )
     first, second = (rows_of(jobs.merge_price_deliveries(spark, folder, out_dir)) for _ in range(2))
     assert sorted(row[-1] for row in first) == ["inserted", "kept", "updated"]
     assert sorted(row[-1] for row in second) == ["kept", "unchanged", "unchanged"]

@@ -50,7 +50,9 @@ def restless_store(spark, data_dir, url, out_dir, monkeypatch):
 
 
 def test_all_tables_arrive_with_their_rows_and_types(spark, data_dir, url, out_dir):
-    listed = {row.table_name: row for row in snapshot_marketplace_database(spark, url, out_dir).collect()}
+    listed = {
+        row.table_name: row for row in snapshot_marketplace_database(spark, url, out_dir).collect()
+    }
     for name in ID_COLUMNS:
         original, copy = read_table(spark, data_dir, name), read_table(spark, out_dir, name)
         assert (copy.dtypes, listed[name].records) == (original.dtypes, original.count())

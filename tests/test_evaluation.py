@@ -25,7 +25,9 @@ def test_best_and_worst_commodities_are_listed(spark, data_dir, out_dir):
 
 def test_the_plot_sample_has_as_many_points_as_each_model_allows(spark, data_dir, duck):
     drawn = jobs.plot_sample(spark, data_dir, points=40)
-    scored = duck.sql(f"SELECT {', '.join(drawn.columns)} FROM ({sql.PREDICTION_ERRORS})").fetchall()
+    scored = duck.sql(
+        f"SELECT {', '.join(drawn.columns)} FROM ({sql.PREDICTION_ERRORS})"
+    ).fetchall()
     points = rows_of(drawn)
     assert set(points) <= set(scored) and len(set(points)) == len(points)
     available = Counter(row[1] for row in scored)

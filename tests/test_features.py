@@ -20,7 +20,9 @@ def test_no_feature_gives_the_price_away():
 
 
 def test_later_prices_influence_no_feature(spark, deliver):
-    folder = deliver(price_records=[record(100.0), record(300.0, market="Other"), record(day=date(2025, 1, 1))])
+    folder = deliver(
+        price_records=[record(100.0), record(300.0, market="Other"), record(day=date(2025, 1, 1))]
+    )
     before = rows_of(jobs.interaction_features(spark, folder))
     deliver(price_records=[record(9e6, date(2025, 1, 1))])
     assert set(before) < set(rows_of(jobs.interaction_features(spark, folder)))
@@ -36,7 +38,9 @@ def test_features_without_training_rows(spark, deliver):
 def test_the_split_years_can_be_moved(spark, deliver):
     folder = deliver(price_records=[record(day=date(year, 12, 31)) for year in range(2021, 2026)])
     report = rows_of(jobs.time_split_report(spark, folder, last_training_year=2021))
-    assert report == [("invalid", 0, None), ("train", 1, 20), ("validation", 1, 20), ("test", 3, 60)]
+    assert report == [
+        ("invalid", 0, None), ("train", 1, 20), ("validation", 1, 20), ("test", 3, 60)
+    ]
 
 
 def test_training_samples_are_encoded_rows(spark, data_dir, out_dir, duck, monkeypatch):
@@ -61,7 +65,9 @@ def test_fractional_samples_are_proportional_and_capped(spark, medium_dir, monke
     sizes = Counter(row.split for row in drawn)
     assert sizes["validation"] == 50
     assert sizes["train"] == pytest.approx(0.15 * training.total(), abs=0.5)
-    assert sizes["test"] == pytest.approx(0.25 * sum(year == 2026 for year, _ in candidates), abs=0.5)
+    assert sizes["test"] == pytest.approx(
+        0.25 * sum(year == 2026 for year, _ in candidates), abs=0.5
+    )
     sampled = Counter(row.commodity for row in drawn if row.split == "train")
     for commodity, rows in training.items():
         assert sampled[commodity] == pytest.approx(0.15 * rows, abs=6 * (0.15 * rows) ** 0.5 + 6)

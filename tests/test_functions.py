@@ -16,7 +16,11 @@ from cropledger.functions.text import WHITE_SPACE, strip
 from cropledger.operators.columns import aliased
 
 in_batches = settings(
-    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=HealthCheck,
 )
 
 

@@ -19,7 +19,9 @@ def phones(spark, out_dir) -> dict[int, str]:
 
 
 def test_registrations_are_applied_once_across_runs(spark, deliver, out_dir):
-    first = [call("create_farmer", contact("6000000002")), call("create_farmer", contact("1", name=""))]
+    first = [
+        call("create_farmer", contact("6000000002")), call("create_farmer", contact("1", name=""))
+    ]
     folder = deliver(farmers=STORED_FARMERS, api_requests=first)
     outcomes = [rows_of(jobs.register_farmers(spark, folder, out_dir)) for _ in range(2)]
     assert_same_rows(*outcomes)
@@ -67,20 +69,28 @@ def test_jobs_that_share_a_folder_build_on_each_other(spark, deliver, out_dir):
     )
     for job in (jobs.register_farmers, jobs.submit_produce, jobs.delete_produce):
         job(spark, folder, out_dir)
-    assert [row.outcome for row in jobs.delete_produce(spark, folder, out_dir).collect()] == ["DELETED"]
+    assert [
+        row.outcome for row in jobs.delete_produce(spark, folder, out_dir).collect()
+    ] == ["DELETED"]
 
-    jobs.submit_produce(spark, deliver(api_requests=[call("create_produce", offer(farmer_id=8))]), out_dir)
+    jobs.submit_produce(
+        spark, deliver(api_requests=[call("create_produce", offer(farmer_id=8))]), out_dir
+    )
     stored = Store(spark, out_dir).read("produce").select("produce_id", "farmer_id")
-    assert sorted(rows_of(stored)) == [(1, 7), (3, 8)], "the id of a deleted row is not given out again"
+    assert sorted(rows_of(stored)) == [(1, 7), (3, 8)], "a deleted id is not given out again"
 
 
 def test_published_prices_get_new_ids_and_are_appended_once(spark, deliver, out_dir):
     folder = deliver(
-        markets=[{"market_id": 4, "market_name": "Corner Yard", "district": "Edge", "state": "Oddland"}],
+        markets=[
+            {"market_id": 4, "market_name": "Corner Yard", "district": "Edge", "state": "Oddland"}
+        ],
         market_prices=[{"price_id": 10}],
         price_records=[record(100.0), record(200.0), record(300.0, date(2024, 3, 6))],
     )
     jobs.load_market_prices(spark, folder, out_dir)
-    assert {row.outcome for row in jobs.load_market_prices(spark, folder, out_dir).collect()} == {"present"}
+    assert {
+        row.outcome for row in jobs.load_market_prices(spark, folder, out_dir).collect()
+    } == {"present"}
     stored = Store(spark, out_dir).read("market_prices").select("price_id", "modal_price")
     assert sorted(rows_of(stored)) == [(10, None), (11, 100), (12, 300)]

@@ -44,7 +44,9 @@ def test_rows_are_numbered_across_slices(spark, keys):
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_numbering_no_rows(spark, keys):
-    assert number_rows(spark.range(0).withColumn("key", F.col("id")), keys, ["id"], "n").count() == 0
+    assert number_rows(
+        spark.range(0).withColumn("key", F.col("id")), keys, ["id"], "n"
+    ).count() == 0
 
 
 def test_numbering_survives_lost_tasks(spark):
@@ -60,7 +62,10 @@ def test_numbering_survives_lost_tasks(spark):
 @pytest.mark.parametrize("block", [None, 7])
 def test_running_values_look_only_at_earlier_steps(spark, block):
     chance = random.Random(2)
-    rows = [(chance.choice(KEYS), chance.randrange(80), chance.choice([None, -2, 1, 5])) for _ in range(150)]
+    rows = [
+        (chance.choice(KEYS), chance.randrange(80), chance.choice([None, -2, 1, 5]))
+        for _ in range(150)
+    ]
     events = frame(spark, **dict(zip(("key", "step", "value"), map(list, zip(*rows)))))
     result = sum_before(events, ["key"], F.col("value"), "total", block)
     result = max_before(result, ["key"], F.col("value"), "greatest", block)
@@ -68,7 +73,9 @@ def test_running_values_look_only_at_earlier_steps(spark, block):
     def earlier(key, step):
         return [v for k, s, v in rows if k == key and s < step and v is not None]
 
-    expected = [(*row, sum(earlier(*row[:2])), max(earlier(*row[:2]), default=None)) for row in rows]
+    expected = [
+        (*row, sum(earlier(*row[:2])), max(earlier(*row[:2]), default=None)) for row in rows
+    ]
     assert_same_rows(rows_of(result), expected)
 
 
@@ -77,7 +84,9 @@ def test_quantiles_are_exact(spark, monkeypatch, sort_limit):
     monkeypatch.setattr(quantiles, "DIRECT_SORT_LIMIT", sort_limit)
     chance = np.random.default_rng(3)
     groups = {
-        "wide": np.r_[chance.lognormal(0, 30, 900) * chance.choice([-1, 1], 900), 0.0, -0.0, 5e-324],
+        "wide": np.r_[
+            chance.lognormal(0, 30, 900) * chance.choice([-1, 1], 900), 0.0, -0.0, 5e-324
+        ],
         "narrow": 2500 + np.spacing(2500.0) * chance.integers(0, 10**7, 3000),
         "ties": chance.integers(0, 4, 500).astype(float),
         "single": np.array([7.0]),
@@ -90,11 +99,15 @@ def test_quantiles_are_exact(spark, monkeypatch, sort_limit):
     assert {row[0] for row in found} == set(groups)
     for key, records, mean, *values in found:
         assert (records, mean) == (len(groups[key]), pytest.approx(groups[key].mean()))
-        np.testing.assert_allclose(values, np.quantile(groups[key], list(marks.values())), rtol=1e-15)
+        np.testing.assert_allclose(
+            values, np.quantile(groups[key], list(marks.values())), rtol=1e-15
+        )
 
 
 def test_samples_have_their_size_whatever_the_row_order(spark):
-    rows = spark.range(30_000).withColumn("group", F.when(F.col("id") < 40, "small").otherwise("large"))
+    rows = spark.range(30_000).withColumn(
+        "group", F.when(F.col("id") < 40, "small").otherwise("large")
+    )
 
     def sample(source, seed=42):
         return set(rows_of(sample_per_group(source, "group", "id", lambda _: F.lit(3000), seed)))
@@ -113,8 +126,12 @@ def test_first_and_last_per_key(spark):
     for row in rows:
         groups[row[0]].append(row)
     source = frame(spark, **dict(zip(("key", "order", "payload"), map(list, zip(*rows)))))
-    assert_same_rows(rows_of(first_per_key(source, ["key"], ["order"])), (g[0] for g in groups.values()))
-    assert_same_rows(rows_of(last_per_key(source, ["key"], ["order"])), (g[-1] for g in groups.values()))
+    assert_same_rows(
+        rows_of(first_per_key(source, ["key"], ["order"])), (g[0] for g in groups.values())
+    )
+    assert_same_rows(
+        rows_of(last_per_key(source, ["key"], ["order"])), (g[-1] for g in groups.values())
+    )
 
 
 def test_null_keys_match_in_a_full_join(spark):

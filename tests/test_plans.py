@@ -29,9 +29,15 @@ def test_stages_run_only_when_they_are_out_of_date(spark, out_dir):
 
 
 def test_new_deliveries_are_picked_up(spark, deliver, out_dir):
-    jobs.raw_to_featured_prices(spark, deliver(raw_prices=[raw(), raw()]), out_dir, stage="clean_prices")
-    assert jobs.raw_to_featured_prices(spark, deliver(raw_prices=[raw(grade="")]), out_dir).count() == 2
-    assert Store(spark, out_dir).notes["clean_prices"] == {"rows_in": 3, "rows_removed": 1, "rows_kept": 2}
+    jobs.raw_to_featured_prices(
+        spark, deliver(raw_prices=[raw(), raw()]), out_dir, stage="clean_prices"
+    )
+    assert jobs.raw_to_featured_prices(
+        spark, deliver(raw_prices=[raw(grade="")]), out_dir
+    ).count() == 2
+    assert Store(spark, out_dir).notes["clean_prices"] == {
+        "rows_in": 3, "rows_removed": 1, "rows_kept": 2
+    }
 
 
 def test_a_stopped_rebuild_resumes_and_can_then_serve(spark, data_dir, out_dir, duck, monkeypatch):
@@ -44,7 +50,9 @@ def test_a_stopped_rebuild_resumes_and_can_then_serve(spark, data_dir, out_dir,
 
     shown = "source_file, line_no, commodity, arrival_date, modal_price"
     featured = duck.sql(f"SELECT {shown} FROM ({sql.RAW_TO_FEATURED_PRICES})").fetchall()
-    assert_same_rows((row[:-1] for row in predictions), (row for row in featured if row[3].year == 2026))
+    assert_same_rows(
+        (row[:-1] for row in predictions), (row for row in featured if row[3].year == 2026)
+    )
     training = [row for row in featured if row[3].year <= 2024]
     seen = {row[2] for row in training}
     actual, predicted = np.log1p([row[-2:] for row in predictions if row.commodity in seen]).T

@@ -26,7 +26,8 @@ def sorted_prices(duck):
 def many_reports(spark):
     """Far more distinct values than a sketch holds."""
     names = {name: F.col("id").cast("string") for name in NAMES} | {"commodity": F.lit("one")}
-    rest = {"modal_price": (F.col("id") * 7919 % 200_000).cast("double"), "arrival_date": F.current_date()}
+    shuffled = (F.col("id") * 7919 % 200_000).cast("double")
+    rest = {"modal_price": shuffled, "arrival_date": F.current_date()}
     return spark.range(200_000).withColumns(names | rest)
 
 
@@ -59,7 +60,9 @@ def test_outlier_examples_head_the_list_of_suspicious_prices(spark, data_dir, ou
     heads = jobs.suspicious_price_records(spark, data_dir).filter("list_rank <= 2").collect()
     for kind in ("low", "high"):
         examples = Store(spark, out_dir).read(f"{kind}_price_examples").collect()
-        assert {row.record_id for row in examples} == {row.record_id for row in heads if row.kind == kind}
+        assert {row.record_id for row in examples} == {
+            row.record_id for row in heads if row.kind == kind
+        }
 
 
 def test_the_outlier_filter_accounts_for_every_row(spark, data_dir, out_dir, duck):
@@ -70,10 +73,13 @@ def test_the_outlier_filter_accounts_for_every_row(spark, data_dir, out_dir, duc
 
 
 def test_small_coverage_counts_are_exact(spark, data_dir, duck):
-    exact = f"""SELECT coalesce(year(arrival_date)::VARCHAR, 'all'), count(*), count(DISTINCT market),
-        count(DISTINCT commodity), count(DISTINCT variety), count(DISTINCT ({", ".join(NAMES)}))
+    exact = f"""SELECT coalesce(year(arrival_date)::VARCHAR, 'all'), count(*),
+        count(DISTINCT market), count(DISTINCT commodity), count(DISTINCT variety),
+        count(DISTINCT ({", ".join(NAMES)}))
         FROM price_records WHERE arrival_date IS NOT NULL GROUP BY ROLLUP (year(arrival_date))"""
-    assert_same_rows(rows_of(jobs.approx_coverage_counts(spark, data_dir)), duck.sql(exact).fetchall())
+    assert_same_rows(
+        rows_of(jobs.approx_coverage_counts(spark, data_dir)), duck.sql(exact).fetchall()
+    )
 
 
 def test_large_coverage_counts_are_close_and_ignore_repeats(many_reports):
@@ -85,7 +91,9 @@ def test_large_coverage_counts_are_close_and_ignore_repeats(many_reports):
 
 def test_estimated_quantiles_keep_their_bounds(spark, data_dir, sorted_prices, many_reports):
     prices = sorted_prices | {"one": np.arange(200_000)}
-    rows = jobs.approx_price_quantiles(spark, data_dir).union(sketches.estimated_quantiles(many_reports))
+    rows = jobs.approx_price_quantiles(spark, data_dir).union(
+        sketches.estimated_quantiles(many_reports)
+    )
     rows = rows.collect()
     assert len(rows) == 9 * len(prices)
     for row in rows:
@@ -101,4 +109,6 @@ def test_estimated_fences_follow_from_their_quartiles(spark, data_dir, sorted_pr
         assert is_near_quantile(row.q1, prices, 0.25, 0.001)
         assert is_near_quantile(row.q3, prices, 0.75, 0.001)
         assert (row.lower_fence, row.upper_fence) == (max(0, row.q1 - margin), row.q3 + margin)
-        assert row.kept_records == sum(row.lower_fence <= price <= row.upper_fence for price in prices)
+        assert row.kept_records == sum(
+            row.lower_fence <= price <= row.upper_fence for price in prices
+        )

@@ -5,7 +5,6 @@ import random
 from datetime import date
 
 import pyarrow as pa
-import pytest
 
 from cropledger.marketplace import jobs, phones
 from cropledger.marketplace.calls import ID_COLUMNS
@@ -28,9 +27,11 @@ def assert_replays_one_by_one(spark, data_dir: str, out_dir: str) -> None:
     assert len(answers) == len(expected)
     for answer in answers:
         outcome, rows = expected[answer.request_id]
-        assert (answer.outcome, answer.result_rows) == (outcome, None if rows is None else len(rows))
+        assert (answer.outcome, answer.result_rows) == (
+            outcome, None if rows is None else len(rows)
+        )
         if outcome == "FOUND":
-            row = {name: bool(value) if name == "verified" else value for name, value in rows[0].items()}
+            row = {name: bool(v) if name == "verified" else v for name, v in rows[0].items()}
             assert json.loads(answer.answer) == json.loads(json.dumps(row, default=str))
     assert_same_tables(Store(spark, out_dir), tables, ID_COLUMNS)
 
@@ -99,5 +100,7 @@ def test_a_long_chain_of_refusals_needs_few_passes(spark, monkeypatch):
 def test_a_hot_farmer_and_hot_phones_are_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(phones, "_PLAIN_PASSES", 1)
     chance = random.Random(4)
-    claims = [(chance.choice([0, 0, 0, 1, 2, 3, 4]), f"phone {chance.randrange(7)}") for _ in range(400)]
+    claims = [
+        (chance.choice([0, 0, 0, 1, 2, 3, 4]), f"phone {chance.randrange(7)}") for _ in range(400)
+    ]
     assert_settles_one_by_one(spark, {0: "phone 0", 1: "phone 0", 2: "other"}, claims, block=100)

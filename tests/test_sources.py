@@ -99,6 +99,8 @@ def test_upserts_supersede_in_order_and_are_compacted(spark, out_dir, monkeypatc
 
 
 def test_csv_tables_read_back_as_written(spark, out_dir):
-    texts = [None, "", " padded\t", 'a "quoted", text', "back\\slash", "two\nlines", "#first", "हाट"]
+    texts = [
+        None, "", " padded\t", 'a "quoted", text', "back\\slash", "two\nlines", "#first", "हाट"
+    ]
     rows = small_table(spark, [{"text": t, "n": 0.1 + 0.2} for t in texts], "text string, n double")
     assert_same_rows(rows_of(Store(spark, out_dir).replace("table", rows, "csv")), rows_of(rows))

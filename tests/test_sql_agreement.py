@@ -7,8 +7,6 @@ import pytest
 from cropledger.cli import all_jobs
 from tests.support import assert_matches_sql, write_files
 
-FOLDER_JOBS = {"read_price_files", "clean_price_files", "import_price_files"}
-
 
 def _sql_of(name: str) -> str | None:
     package = all_jobs()[name].__module__.removesuffix(".jobs")
@@ -26,14 +24,14 @@ def drop_folder(duck, tmp_path_factory) -> str:
     return write_files(tmp_path_factory.mktemp("drop"), dict(duck.sql(lines).fetchall()))
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in FOLDER_JOBS])
+@pytest.mark.parametrize("name", STATED)
 def test_job_on_tables(name, spark, data_dir, duck):
     assert_matches_sql(all_jobs()[name](spark, data_dir), duck, _sql_of(name))
 
 
-@pytest.mark.parametrize("name", sorted({*FOLDER_JOBS, "check_file_headers", "inspect_price_files"}))
-def test_job_on_files_split_between_tasks(name, spark, drop_folder, duck, configure):
+def test_header_check_on_files_split_between_tasks(spark, drop_folder, duck, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2048, "spark.sql.files.openCostInBytes": 1})
+    name = "check_file_headers"
     assert_matches_sql(all_jobs()[name](spark, drop_folder), duck, _sql_of(name))
 
 

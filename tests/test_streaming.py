@@ -38,7 +38,9 @@ def test_order_and_batching_do_not_matter(name, streamed, spark, data_dir, duck,
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crash_neither_loses_nor_repeats_rows(after_publishing, spark, deliver, out_dir, monkeypatch):
+def test_a_crash_neither_loses_nor_repeats_rows(
+    after_publishing, spark, deliver, out_dir, monkeypatch
+):
     publish = Location.publish_text
 
     def crash(location, text):
@@ -65,14 +67,18 @@ def test_a_stream_may_start_before_the_first_delivery(spark, deliver, out_dir):
 
 def test_alert_fences_stay_fixed(spark, deliver, out_dir):
     later = record()["arrival_date"].replace(year=2025)
-    jobs.stream_outlier_alerts(spark, deliver(price_records=[record(100.0), record(99.0, later)]), out_dir)
+    jobs.stream_outlier_alerts(
+        spark, deliver(price_records=[record(100.0), record(99.0, later)]), out_dir
+    )
     folder = deliver(price_records=[record(500.0), record(101.0, later), record(100.0, later)])
     alerts = jobs.stream_outlier_alerts(spark, folder, out_dir).select("modal_price", "reason")
     assert sorted(rows_of(alerts)) == [(99, "low"), (101, "high")]
 
 
 def test_refused_farmer_changes_are_written_once(spark, deliver, out_dir):
-    refused = [call("update_farmer", contact(phone), farmer_id=9) for phone in ("6000000001", "bad")]
+    refused = [
+        call("update_farmer", contact(phone), farmer_id=9) for phone in ("6000000001", "bad")
+    ]
     jobs.stream_farmer_updates(spark, deliver(farmers=[], api_requests=refused * 2), out_dir)
     written = Store(spark, out_dir).read("refused_farmer_changes").select("outcome")
     assert sorted(rows_of(written)) == [("NOT_FOUND",), ("VALIDATION_ERROR",)]

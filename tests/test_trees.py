@@ -47,11 +47,15 @@ def test_trees_keep_their_limits_and_survive_storage(sample, shape):
     leaves, leaf_of_row = np.unique(fitted, return_inverse=True)
     assert 11 <= len(leaves) <= shape.max_leaves
     assert np.bincount(leaf_of_row, weight).min() >= 9
-    np.testing.assert_array_equal(Tree.from_bytes(**tree.scaled(2).to_bytes()).predict(x), 2 * fitted)
+    np.testing.assert_array_equal(
+        Tree.from_bytes(**tree.scaled(2).to_bytes()).predict(x), 2 * fitted
+    )
 
 
 def test_random_cuts_follow_the_seed(sample):
-    first, again, other = (grow(sample, TreeShape(9, random_cuts=True), seed)[1] for seed in (1, 1, 2))
+    first, again, other = (
+        grow(sample, TreeShape(9, random_cuts=True), seed)[1] for seed in (1, 1, 2)
+    )
     assert (first == again).all() and (first != other).any()
 
 
