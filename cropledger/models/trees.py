@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _MIN_GAIN = 1e-9
+_ROWS_IN_CACHE = 2048
 _LEAF = -1
 
 
@@ -46,11 +47,14 @@ class Tree:
         return Tree(self.feature, np.where(self.feature == _LEAF, factor, 1.0) * self.value)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        left_child = 2 * np.cumsum(self.feature != _LEAF) - 1
-        node, rows = np.zeros(len(x), np.intp), np.arange(len(x))
-        while (rows := rows.compress(self.feature[node[rows]] != _LEAF)).size:
-            at = node[rows]
-            node[rows] = left_child[at] + (_pick(x, rows, self.feature[at]) > self.value[at])
+        is_split = self.feature != _LEAF
+        # A row that has reached its leaf stays there while the others go on.
+        left_child = np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(is_split)))
+        threshold = np.where(is_split, self.value, np.inf)
+        column = np.where(is_split, self.feature, 0).astype(np.intp)
+        node, row_start = np.zeros(len(x), np.intp), np.arange(len(x)) * x.shape[1]
+        while is_split[node].any():
+            node = left_child[node] + (x.take(row_start + column[node]) > threshold[node])
         return self.value[node]
 
 
@@ -111,15 +115,17 @@ class TreeGrower:
     def _sums_below(self, amounts, rows, node, chosen, nodes: int) -> np.ndarray:
         """Weight and weighted target up to each bin's edge, as [amount, chosen node, bin]."""
         rows, node = _rows_of(chosen, nodes, rows, node)
-        features, sums = len(self._first_bin), np.empty((2, len(chosen), len(self._edge)))
-        cells = (self._bins.take(rows, axis=0) + (node * len(self._edge))[:, None]).ravel()
-        for running, amount in zip(sums, amounts.take(rows, axis=1)):
-            per_bin = np.bincount(cells, amount.repeat(features), running.size)
-            per_bin = per_bin.reshape(running.shape)
-            # Restart the running sum at each feature.
-            per_bin[:, self._first_bin[1:]] -= np.bincount(node, amount, len(chosen))[:, None]
-            per_bin.cumsum(axis=1, out=running)
-        return sums
+        features, bins = len(self._first_bin), len(self._edge)
+        sums, amounts = np.zeros((2, len(chosen) * bins)), amounts.take(rows, axis=1)
+        step = max(_ROWS_IN_CACHE, sums.size // 2)
+        for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+            cells = (self._bins.take(rows[part], axis=0) + (node[part] * bins)[:, None]).ravel()
+            for per_bin, amount in zip(sums, amounts):
+                per_bin += np.bincount(cells, amount[part].repeat(features), len(per_bin))
+        sums = sums.reshape(2, len(chosen), bins)
+        # Every feature's bins hold all of a node's rows. Restart the running sum at each feature.
+        sums[:, :, self._first_bin[1:]] -= sums[:, :, self._feature == 0].sum(axis=2, keepdims=True)
+        return sums.cumsum(axis=2, out=sums)
 
     def _best_cuts(self, left: np.ndarray, left_total: np.ndarray):
         """Per node, the largest drop in squared error and the bin after which to cut for it."""

@@ -28,8 +28,8 @@ from cropledger.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-# A table that has collected this many batches of upserts is rewritten as one.
-MAX_UPSERT_PARTS = 16
+# Once a table has more subfolders than this, its small recent ones are rewritten as one.
+MAX_PARTS = 16
 
 # Standard CSV that reads back as written: null is an empty field, and '' is a quoted one.
 _CSV = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
@@ -72,21 +72,12 @@ class Store:
 
     def rows_written(self, name: str) -> int:
         """The number of rows in the table's most recent write."""
-        return self._entry(name)["rows_written"]
+        return list(self._entry(name)["parts"].values())[-1]
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         entry = self._entry(name)
-        keys, (first, *later) = entry.get("keys"), entry["parts"]
-        if not (keys and later):
-            return self._load(entry, entry["parts"])
-        batches = (
-            self._load(entry, [part]).withColumn("_batch", F.lit(number))
-            for number, part in enumerate(later)
-        )
-        changes = last_per_key(reduce(DataFrame.union, batches), keys, ["_batch"]).drop("_batch")
-        untouched = join_null_safe(self._load(entry, [first]), changes, keys, "left_anti")
-        return untouched.unionByName(changes)
+        return self._current_rows(entry, list(entry["parts"]))
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -108,7 +99,7 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._write(name, rows, {"format": file_format, "parts": []})
+        return self._write(name, rows, {"format": file_format, "parts": {}})
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables as one change, writing them side by side."""
@@ -119,15 +110,15 @@ class Store:
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
-        return self._write(name, rows, self._entry(name))
+        with self.commit():
+            self._merge_small_parts(name)
+            return self._write(name, rows, self._entry(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``append``, but ``rows``, unique in ``keys``, supersede rows with those keys."""
         with self.commit():
             written = self.append(name, rows)
             self._entry(name)["keys"] = list(keys)
-            if len(self._entry(name)["parts"]) > MAX_UPSERT_PARTS:
-                self.replace(name, self.read(name))
         return written
 
     def note(self, name: str, value: Any) -> None:
@@ -158,15 +149,32 @@ class Store:
         with self.commit():
             part = f"{name}/v{self._manifest['version']}-{uuid4().hex[:12]}"
             writer.options(**_WRITE_OPTIONS[entry["format"]]).save(f"{self.folder}/{part}")
-            self._manifest["tables"][name] = {
-                **entry,
-                "schema": schema,
-                "parts": [*entry["parts"], part],
-                "rows_written": written.get["rows"],
-            }
+            parts = {**entry["parts"], part: written.get["rows"]}
+            self._manifest["tables"][name] = {**entry, "schema": schema, "parts": parts}
         log.info("wrote %d rows to %s/%s", self.rows_written(name), self.folder, part)
         return self._load(self._entry(name), [part])
 
+    def _merge_small_parts(self, name: str) -> None:
+        """A part is rewritten only with as many newer rows, so no row is rewritten often."""
+        entry = self._entry(name)
+        parts, sizes = list(entry["parts"]), list(entry["parts"].values())
+        start = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), None)
+        if len(parts) >= MAX_PARTS and start is not None:
+            kept = dict(zip(parts[:start], sizes))
+            self._write(name, self._current_rows(entry, parts[start:]), {**entry, "parts": kept})
+
+    def _current_rows(self, entry: dict[str, Any], parts: list[str]) -> DataFrame:
+        keys, (first, *later) = entry.get("keys"), parts
+        if not (keys and later):
+            return self._load(entry, parts)
+        batches = (
+            self._load(entry, [part]).withColumn("_batch", F.lit(number))
+            for number, part in enumerate(later)
+        )
+        changes = last_per_key(reduce(DataFrame.union, batches), keys, ["_batch"]).drop("_batch")
+        untouched = join_null_safe(self._load(entry, [first]), changes, keys, "left_anti")
+        return untouched.unionByName(changes)
+
     def _load(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         reader = reader.format(entry["format"]).options(**_READ_OPTIONS[entry["format"]])

@@ -16,8 +16,8 @@ from cropledger.schemas import ESCAPED_SPACE, ORIGIN, REPORT_FIELDS, TABLES, ddl
 from cropledger.sources.filesystem import Location
 from cropledger.sources.store import Store
 
-# A stream works off a backlog in micro-batches of about this much input.
-MAX_BYTES_PER_BATCH = 16 * 2**30
+# A stream works off a backlog in micro-batches of about this much input per core.
+BATCH_BYTES_PER_CORE = 2**28
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> DataFrame:
@@ -61,7 +61,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise MissingInputError(f"{data_dir} holds no table '{name}'")
     # The file source takes a folder or a pattern, but not the plain path of a single file.
     source = str(location) if location.is_folder() else f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(name)).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(name)).option("maxBytesPerTrigger", batch_bytes)
     # By default a file is passed over if it is a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d").parquet(source)
 

@@ -88,14 +88,25 @@ def test_the_second_of_two_writers_is_stopped(spark, out_dir):
     assert Store(spark, out_dir).notes == {"by": "first"}
 
 
-def test_upserts_supersede_in_order_and_are_compacted(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
-    store, expected = Store(spark, out_dir), {}
-    for batch in ({"a": 9, "b": 9}, {"a": 5}, {"a": 1, "c": 1}, {"b": 0}, {"c": 0}):
+def test_upserts_supersede_in_order_and_leave_a_large_part_alone(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store, expected = Store(spark, out_dir), dict.fromkeys("abcdefghij", 9)
+    store.upsert("table", pairs(spark, **expected), ["key"])
+    (large_part,) = store.paths("table")
+    for batch in ({"a": 5}, {"a": 1, "z": 1}, {"b": 0, "z": 2}, {"z": 0}):
         store.upsert("table", pairs(spark, **batch), ["key"])
         expected |= batch
-        assert_same_rows(rows_of(store.read("table")), expected.items())
-    assert len(store.paths("table")) == 2
+        assert_same_rows(rows_of(Store(spark, out_dir).read("table")), expected.items())
+        assert store.paths("table")[0] == large_part and len(store.paths("table")) <= 3
+
+
+def test_many_appends_end_up_in_few_parts(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store, sizes = Store(spark, out_dir), [1, 1, 0, 0, 0, 1, 1, 2]
+    for size in sizes:
+        store.append("table", spark.range(size))
+        assert store.rows_written("table") == size and len(store.paths("table")) <= 4
+    assert store.read("table").count() == sum(sizes)
 
 
 def test_csv_tables_read_back_as_written(spark, out_dir):
