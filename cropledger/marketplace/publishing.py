@@ -29,10 +29,16 @@ def decide_publication(records: DataFrame, markets: DataFrame, shown: DataFrame)
     valid = F.coalesce(complete & prices_valid(), F.lit(False))
 
     candidates = reports.filter(valid & F.col("market_id").isNotNull()).select(*_SLOT, "record_id")
+    # One aggregate over both tables: an anti-join could be moved below it, ahead of any combining.
     free_slots = (
-        candidates.groupBy(*_SLOT)
-        .agg(F.min("record_id").alias("first_record_id"))
-        .join(shown.select(*_SLOT).distinct(), _SLOT, "left_anti")
+        candidates.unionByName(shown.select(*_SLOT), allowMissingColumns=True)
+        .groupBy(*_SLOT)
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.bool_and(F.isnotnull("record_id")).alias("is_free"),
+        )
+        .filter("is_free")
+        .drop("is_free")
     )
     outcome = (
         F.when(~valid, "invalid")

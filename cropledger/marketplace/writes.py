@@ -102,6 +102,7 @@ def decide_deletes(calls: DataFrame, table: DataFrame, id_column: str) -> DataFr
 
 
 def _first_with_free_phone(valid: DataFrame, accounts: DataFrame) -> DataFrame:
-    firsts = first_per_key(valid.withColumn("digits", strip("phone")), ["digits"], ARRIVAL)
-    taken = accounts.select(strip("phone").alias("digits")).distinct()
-    return firsts.join(taken, "digits", "left_anti")
+    """A stored account is a claim without an arrival, which sorts before all calls."""
+    claims = valid.unionByName(accounts.select("phone"), allowMissingColumns=True)
+    firsts = first_per_key(claims.withColumn("digits", strip("phone")), ["digits"], ARRIVAL)
+    return firsts.dropna(subset="request_id")
