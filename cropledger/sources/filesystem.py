@@ -31,6 +31,10 @@ class Location:
         """The path from the file system's root, without scheme and host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with scheme and host, as every machine of the cluster understands it."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def is_within(self, other: Location) -> bool:
         """Whether this is ``other`` or lies somewhere below it."""
         mine, theirs = (f"{at._fs.makeQualified(at._path).toString()}/" for at in (self, other))
@@ -53,11 +57,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file in one step: readers see all of it or nothing."""
         draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):

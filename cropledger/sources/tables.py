@@ -36,20 +36,21 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table."""
-    return require_columns(_load(spark, data_dir, name), TABLES[name], name).select(*TABLES[name])
+    table = load_table(spark, data_dir, name)
+    return require_columns(table, TABLES[name], name).select(*TABLES[name])
 
 
 def read_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's typed reports and their ids."""
     columns = ("record_id", *REPORT_FIELDS)
-    records = _load(spark, data_dir, "price_records")
+    records = load_table(spark, data_dir, "price_records")
     return require_columns(records, columns, "price_records").select(*columns)
 
 
 def read_raw_reports(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The raw reports and where each stood. Feed spellings like ``Min_x0020_Price`` will do."""
     columns = (*ORIGIN, *REPORT_FIELDS, *also)
-    raw = _load(spark, data_dir, "raw_prices")
+    raw = load_table(spark, data_dir, "raw_prices")
     raw = raw.toDF(*(name.replace(ESCAPED_SPACE, "_").lower() for name in raw.columns))
     return spread(require_columns(raw, columns, "raw_prices").select(*columns), *ORIGIN)
 
@@ -83,7 +84,8 @@ def small_table(spark: SparkSession, rows: list[dict], schema: StructType | str)
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All columns of a table in either form."""
     location = Location(spark, f"{data_dir}/{name}.parquet")
     if location.exists():
         return spark.read.parquet(str(location))
