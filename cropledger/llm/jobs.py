@@ -6,19 +6,56 @@ name, together with the further tables that its description names.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.llm import rules
+from cropledger.llm import grading, language, rules
 from cropledger.llm.bpe import with_round_trip
 from cropledger.llm.copies import CopyIndex
 from cropledger.llm.corpus import read_corpus_table, whole_text
+from cropledger.llm.derivatives import derive_records
+from cropledger.llm.extraction import with_main_text
+from cropledger.llm.language_model import LanguageModel
 from cropledger.llm.near_copies import near_copy_groups
 from cropledger.llm.packing import SEQUENCE_TOKENS, cut_into_pieces, pack
 from cropledger.llm.repeats import WINDOW_BYTES, remove_repeats
 from cropledger.llm.vocabulary import load_vocabulary
+from cropledger.llm.warc_files import read_warc, write_warc
+from cropledger.operators.keyed import first_per_key
 from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
+from cropledger.sources.tables import has_table, require_columns
+
+
+def identify_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Name the language of every document and page, from its text and from where it came from.
+
+    The text model is counted on the documents that have a ``lang``. A page adds its declared
+    language, its address suffix and its host; for a document, the source stands for the host. A
+    row has either a ``doc_id`` or a ``page_id``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(require_columns(docs, ("lang", "source"), "documents"))
+    no_id = F.lit(None).cast("bigint")
+    evidence = language.text_evidence(docs, model, F.col("source"))
+    evidence = evidence.select("doc_id", no_id.alias("page_id"), *language.EVIDENCE)
+    if has_table(spark, data_dir, "pages"):
+        pages = language.page_evidence(read_corpus_table(spark, data_dir, "pages"), model)
+        evidence = evidence.union(pages.select(no_id, "page_id", *language.EVIDENCE))
+    result = language.identify_languages(evidence, model.languages).select(
+        "doc_id", "page_id", "lang", "confidence", "text_lang", "declared_lang", "host"
+    )
+    return _deliver(out_dir, identify_languages=result)
+
+
+def extract_main_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reduce every page to its article, without what its markup or its neighbours set apart."""
+    extracted = with_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    result = extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")
+    return _deliver(out_dir, extract_main_text=result)
 
 
 def remove_repeated_passages(
@@ -83,6 +120,26 @@ def apply_quality_rules(
     return _deliver(out_dir, apply_quality_rules=result, rule_ablations=ablations)
 
 
+def grade_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    training_rows: int = grading.TRAINING_ROWS,
+    least_probability: float = 0.5,
+) -> DataFrame:
+    """Grade every document as junk (0), toxic (1) or clean (2), and keep those probably clean.
+
+    The model is fitted on a seeded sample of at most ``training_rows`` labelled documents.
+    """
+    docs = _texts(spark, data_dir)
+    ratings = grading.ratings_from_labels(read_corpus_table(spark, data_dir, "labels"))
+    model = grading.fit_grader(docs, ratings, training_rows=training_rows)
+    graded = grading.with_grades(docs, model).drop("text")
+    result = graded.withColumn("kept", F.col("tail_probability") >= least_probability)
+    return _deliver(out_dir, grade_documents=result)
+
+
 def group_exact_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group documents that differ in white space at most, and keep the longest of each."""
     groups = CopyIndex.build(_texts(spark, data_dir)).groups()
@@ -105,6 +162,21 @@ def pack_documents(
     return _deliver(out_dir, pack_documents=pack(summed, capacity))
 
 
+def build_archive_derivatives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn a folder of WARC files into WARC files of metadata and plain-text records.
+
+    The result lists every derived record with its place in the new files, and every problem.
+    """
+    derived = materialize(derive_records(read_warc(spark, data_dir)))
+    store = Store(spark, out_dir)
+    places = write_warc(derived, f"{store.folder}/derivatives/{uuid4().hex}")
+    first_places = first_per_key(places, ["record_id"], ["file", "offset"])
+    listed = derived.drop("record").join(first_places, "record_id", "left")
+    return store.replace("build_archive_derivatives", listed)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
