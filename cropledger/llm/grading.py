@@ -25,10 +25,10 @@ GRADES = ("junk", "well formed but toxic", "clean")
 TRAINING_ROWS = 20_000
 TRAINING_ENTRIES = 6_000_000
 
-_PENALTY, _STEPS = 0.02, 100
+_PENALTY = 0.005
 
 # A text's traits are few, its words many; this is the value of a word beside a trait's 1.
-_WORD_VALUE = 0.1
+_WORD_VALUE = 0.2
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 _BEYOND_ASCII = bytes(range(0x80, 0x100))
@@ -74,7 +74,7 @@ def fit_grader(
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
     bounds = bounds_of(features.value_lengths().to_numpy())
     rows = SparseRows(bounds, features.flatten().to_numpy(), values.flatten().to_numpy())
-    return fit_ordinal(rows, table["grade"].to_numpy(), levels, FEATURES, _PENALTY, _STEPS)
+    return fit_ordinal(rows, table["grade"].to_numpy(), levels, FEATURES, _PENALTY)
 
 
 def with_grades(docs: DataFrame, model: OrdinalModel, wanted_grade: int | None = None) -> DataFrame:

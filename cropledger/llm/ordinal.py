@@ -11,9 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_CURVATURE_PAIRS = 8
-_RELATIVE_GAIN = 1e-4
-_HALVINGS = 30
+_FITS = 4
+
+# The limits of one minimisation, and the share of the loss that a step must gain for it to go on.
+_STEPS, _HALVINGS, _CURVATURE_PAIRS = 40, 30, 8
+_RELATIVE_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -45,19 +47,30 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    rows: SparseRows, grades: np.ndarray, levels: int, features: int, penalty: float, steps: int
+    rows: SparseRows, grades: np.ndarray, levels: int, features: int, penalty: float
 ) -> OrdinalModel:
     """Maximise the likelihood of ``grades``, from 0 to ``levels`` - 1, under a ridge ``penalty``.
 
-    Thresholds are the first one plus positive gaps, so they stay in order. Each grade also gets
-    one imagined row without features. That keeps a grade without ratings possible, and without
-    any ratings it makes all grades equally likely.
+    Few features matter, so the fit is repeated with each feature's penalty in inverse proportion
+    to its last weight. Each grade also gets one imagined row without features. That keeps a grade
+    without ratings possible, and without any ratings it makes all grades equally likely.
     """
-    grades = np.append(grades, np.arange(levels)).astype(np.intp)
+    grades, scales = np.append(grades, np.arange(levels)).astype(np.intp), np.ones(features)
+    for _ in range(_FITS):
+        model = _fit_scaled(rows, grades, levels, scales, penalty)
+        scales = np.sqrt(np.abs(model.weights))
+    return model
+
+
+def _fit_scaled(
+    rows: SparseRows, grades: np.ndarray, levels: int, scales: np.ndarray, penalty: float
+) -> OrdinalModel:
+    """Parameters are the weights over their scales, the first threshold, and positive gaps."""
+    features = len(scales)
 
     def model_of(parameters: np.ndarray) -> OrdinalModel:
-        gaps = np.logaddexp(0, parameters[features + 1 :])
-        return OrdinalModel(parameters[:features], np.append(parameters[features], gaps).cumsum())
+        steps = np.append(parameters[features], np.logaddexp(0, parameters[features + 1 :]))
+        return OrdinalModel(scales * parameters[:features], steps.cumsum())
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_of(parameters)
@@ -74,32 +87,38 @@ def fit_ordinal(
         by_threshold = np.bincount(grades, by_lower)[1:] + np.bincount(grades, by_upper)[:-1]
         by_gap = by_threshold[::-1].cumsum()[::-1]
         by_gap[1:] *= _logistic(parameters[features + 1 :])
-        ridge = penalty * model.weights
-        return loss + (ridge * model.weights).sum() / 2, np.append(by_weight + ridge, by_gap)
+        scaled = parameters[:features]
+        gradient = np.append(scales * by_weight + penalty * scaled, by_gap)
+        return loss + penalty * _dot(scaled, scaled) / 2, gradient
 
-    return model_of(_minimize(loss_and_gradient, np.zeros(features + levels - 1), steps))
+    return model_of(_minimize(loss_and_gradient, np.zeros(features + levels - 1)))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this starts no threads, which cost more here than they save."""
+    return np.einsum("i,i", left, right)
+
+
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     (loss, gradient), history = objective(point), deque(maxlen=_CURVATURE_PAIRS)
-    for _ in range(steps):
+    for _ in range(_STEPS):
         step = -_times_inverse_hessian(gradient, history)
         for _ in range(_HALVINGS):
             with np.errstate(divide="ignore", invalid="ignore"):
                 new_loss, new_gradient = objective(point + step)
-            if new_loss <= loss + 1e-4 * (gradient @ step):
+            if new_loss <= loss + 1e-4 * _dot(gradient, step):
                 break
             step /= 2
         else:
             return point
-        if step @ (new_gradient - gradient) > 0:
+        if _dot(step, new_gradient - gradient) > 0:
             history.append((step, new_gradient - gradient))
         if loss - new_loss <= _RELATIVE_GAIN * loss and len(history) == _CURVATURE_PAIRS:
             return point + step
@@ -109,13 +128,13 @@ def _minimize(
 
 def _times_inverse_hessian(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, _dot(gradient, gradient) ** 0.5)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / (step @ change)) * step
+        direction += (share - _dot(change, direction) / _dot(step, change)) * step
     return direction
