@@ -15,23 +15,36 @@ Plan = list[tuple[tuple[int, ...], int]]
 # Rounding errors below this share of the largest count are no reason to go on fitting.
 _TOLERANCE = 1e-9
 
+# What is taken off a triple's fitted repeats before they are rounded.
+_WARINESS = (0, 0.25, 0.5, 1, 2, 4)
+
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """Patterns and their repeats that use exactly ``histogram[n]`` pieces of each length ``n``.
 
     The last length is that of a sequence. Repeats of the patterns that fill a sequence with up to
-    three pieces are fitted by non-negative least squares, then rounded as far as real pieces
-    allow. The pieces left over are packed by best fit, longest first.
+    three pieces are fitted by non-negative least squares and rounded. The pieces left over are
+    packed by best fit, longest first.
+
+    Rounding a rare triple up can use short pieces that long ones would have needed. So triples
+    are rounded in several ways, ever more warily, and the plan with the fewest sequences wins.
     """
-    left, plan = histogram.astype(np.int64), []
     patterns = full_patterns(histogram > 0)
     fitted = fit_repeats(patterns, histogram)
-    used = np.flatnonzero(fitted >= 0.5)
+    is_triple = patterns[:, -1] > 0
+    roundings = (np.floor(fitted + 0.5 - wariness * is_triple) for wariness in _WARINESS)
+    plans = (_completed(patterns, repeats, histogram) for repeats in roundings)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _completed(patterns: np.ndarray, wanted: np.ndarray, histogram: np.ndarray) -> Plan:
+    """The ``wanted`` repeats as far as real pieces fill them, and the rest by best fit."""
+    left, plan, used = histogram.astype(np.int64), [], np.flatnonzero(wanted > 0)
     # Long pieces have the fewest other places to go, so their patterns are served first.
     for number in used[np.argsort(-patterns[used, 0], kind="stable")]:
         pattern = patterns[number][patterns[number] > 0]
         lengths, times = np.unique(pattern, return_counts=True)
-        repeats = int(min(round(fitted[number]), (left[lengths] // times).min()))
+        repeats = int(min(wanted[number], (left[lengths] // times).min()))
         if repeats:
             left[lengths] -= repeats * times
             plan.append((tuple(pattern.tolist()), repeats))
