@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from itertools import pairwise
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -27,8 +28,7 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, added: Collection[bytes])
     raw = data.tobytes()
     cuts = np.zeros(len(data) + 1, bool)
     cuts[bounds] = True
-    tokens = b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))
-    added_spans = [match.span() for match in re.finditer(tokens, raw)] if added else []
+    added_spans = _spans_of(added, raw, bounds)
     for start, end in added_spans:
         cuts[start] = cuts[end] = True
 
@@ -40,6 +40,14 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, added: Collection[bytes])
     return np.flatnonzero(cuts)
 
 
+def _spans_of(tokens: Collection[bytes], raw: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Where the tokens stand within a text, leftmost and then longest first."""
+    if not any(token in raw for token in tokens):
+        return []
+    pattern = re.compile(b"|".join(map(re.escape, sorted(tokens, key=len, reverse=True))))
+    return [found.span() for text in pairwise(bounds) for found in pattern.finditer(raw, *text)]
+
+
 def _word_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Which code points start a word. Like ``text_starts``, it has a last flag for the end."""
     kinds = _kinds(points)
