@@ -106,12 +106,12 @@ def identify_languages(evidence: DataFrame, languages: list[str]) -> DataFrame:
     fused = _normalized(fused.withColumn("posterior", product), "posterior")
     informed = F.isnotnull("vote") | F.isnotnull("declared") | F.isnotnull("host")
     posterior = F.when(informed, F.col("posterior"))
-    return fused.select(
-        "given.*",
-        _best(posterior, languages).alias("lang"),
-        F.coalesce(F.array_max(posterior), F.lit(0.0)).alias("confidence"),
-        _best(F.col("vote"), languages).alias("text_lang"),
-    )
+    added = {
+        "lang": _best(posterior, languages),
+        "confidence": F.coalesce(F.array_max(posterior), F.lit(0.0)),
+        "text_lang": _best(F.col("vote"), languages),
+    }
+    return fused.withColumns(added).select("given.*", *added)
 
 
 def _with_prior(rows: DataFrame, languages: list[str], by_declared: dict) -> DataFrame:
@@ -179,4 +179,4 @@ def _times(weights: Column, factors: Column) -> Column:
 
 def _best(weights: Column, languages: list[str]) -> Column:
     place = F.array_position(weights, F.array_max(weights)).cast("int")
-    return F.coalesce(F.element_at(F.lit(languages), place), F.lit(UNDETERMINED))
+    return F.coalesce(F.get(F.lit(languages), place - 1), F.lit(UNDETERMINED))
