@@ -25,7 +25,10 @@ from cropledger.operators.ordering import number_rows
 from cropledger.sources.scratch import materialize, materialize_and_measure
 
 # A page is paired with this many pages before it and as many after it.
-REACH = 2
+REACH = 4
+
+# Outside a marked article, a line is deleted if half of this many nearest neighbours have it.
+NEAREST = 4
 
 # A neighbour that shares this much of a page's main text is a copy of it, and says nothing.
 COPY_SHARE = 0.9
@@ -59,9 +62,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     )
     deleted = F.coalesce("shared", F.array())
     kept = F.filter("lines", lambda _, place: ~F.array_contains(deleted, place))
-    return joined.select(
-        "given.*", F.array_join(kept, "\n\n").alias("text"), F.size(deleted).alias("n_shared_lines")
-    )
+    added = {"text": F.array_join(kept, "\n\n"), "n_shared_lines": F.size(deleted)}
+    return joined.withColumns(added).select("given.*", *added)
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     before, own, after = (F.floor((number + step) / PAGES_PER_RUN) for step in (-REACH, 0, REACH))
     lent = numbered.withColumn("run", F.explode(F.sequence(before, after)))
     in_order = Window.partitionBy("host", "run").orderBy("number")
-    steps = [step for step in range(-REACH, REACH + 1) if step]
+    steps = [side * distance for distance in range(1, REACH + 1) for side in (-1, 1)]
     neighbours = F.array(*(F.lead("outline.hashes", step).over(in_order) for step in steps))
     paired = F.struct("outline.*", neighbours.alias("neighbours"))
     return lent.withColumn("paired", paired).filter(F.col("run") == own)
@@ -109,10 +111,11 @@ def _shared_lines(batch: pa.StructArray) -> dict:
 def _shared_with_neighbours(
     hashes: list[int], lengths: list[int], is_article: bool, neighbours: list[list[int] | None]
 ) -> list[int]:
-    """The places, among the page's main lines, of those that half of its neighbours have too."""
+    """The places, among the page's main lines, of those that enough neighbours have too."""
     alignments = [aligned_places(hashes, theirs) for theirs in neighbours if theirs]
     most = COPY_SHARE * sum(lengths)
     alignments = [found for found in alignments if sum(lengths[at] for at in found) < most]
+    alignments = alignments if is_article else alignments[:NEAREST]
     votes = Counter(place for found in alignments for place in found)
     needed = max(ARTICLE_WITNESSES, len(alignments)) if is_article else max(1, len(alignments) / 2)
     main = (place for place, length in enumerate(lengths) if length)
