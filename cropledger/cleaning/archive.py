@@ -6,18 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.cleaning import rules
+from cropledger.functions.dates import year_month
 from cropledger.operators.keyed import join_null_safe, last_per_key
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import NAMES, ORIGIN, PRICES, REPORT_FIELDS
+from cropledger.sources.scratch import materialize_and_measure
+from cropledger.sources.store import Store
 
 REPORT_KEY = (*NAMES, "arrival_date")
 _VALUES = (*PRICES, "commodity_code")
 
 
-def as_records(raw: DataFrame) -> DataFrame:
-    """The clean reports as an archive, with ids in the order in which they were first seen."""
-    numbered = number_rows(rules.clean(raw), [], ORIGIN, "record_id")
-    return numbered.select("record_id", *REPORT_FIELDS, F.col("received_at").alias("loaded_at"))
+class CurrentReports:
+    """The stored table of each key's current report, with a subfolder per trading month."""
+
+    _TABLE = "current_reports"
+
+    def __init__(self, store: Store):
+        self._store = store
+
+    def exists(self) -> bool:
+        return self._TABLE in self._store
+
+    def start(self, records: DataFrame) -> None:
+        """Fill the table from the archive."""
+        self._write(current_reports(records).withColumn("action", F.lit("kept")), merge_no=0)
+
+    def merge(self, raw: DataFrame) -> None:
+        """Clean a delivery and merge it into its months. All others stay untouched."""
+        delivered, found = materialize_and_measure(
+            delivered_reports(raw), months=F.collect_set(year_month("arrival_date"))
+        )
+        stored = self._store.read_partitions(self._TABLE, found["months"])
+        merges = self._store.notes[self._TABLE]["merges"]
+        self._write(merge_reports(stored, delivered), merges + 1)
+
+    def read(self) -> DataFrame:
+        """All current reports, with the ``action`` that the latest merge took on each."""
+        in_latest = F.col("merge_no") == self._store.notes[self._TABLE]["merges"]
+        action = F.when(in_latest, F.col("action")).otherwise("kept")
+        return self._store.read(self._TABLE).withColumn("action", action).drop("merge_no")
+
+    def _write(self, reports: DataFrame, merge_no: int) -> None:
+        marked = reports.withColumn("merge_no", F.lit(merge_no))
+        with self._store.commit():
+            self._store.replace_partitions(self._TABLE, marked, year_month("arrival_date"))
+            self._store.report(self._TABLE, {"merges": merge_no})
+
+
+def new_records(raw: DataFrame, archived: DataFrame | None) -> DataFrame:
+    """The clean reports that are not ``archived`` yet, with the next ids in order of appearance."""
+    reports, last_id = rules.clean(raw), 0
+    if archived is not None:
+        reports = join_null_safe(reports, archived, REPORT_FIELDS, "left_anti")
+        last_id = archived.agg(F.max("record_id")).first()[0] or 0
+    return number_rows(reports, [], ORIGIN, "number").select(
+        (F.col("number") + last_id).alias("record_id"),
+        *REPORT_FIELDS,
+        F.col("received_at").alias("loaded_at"),
+    )
 
 
 def current_reports(records: DataFrame) -> DataFrame:

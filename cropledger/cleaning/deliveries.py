@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from pyspark.sql import functions as F
 from cropledger.errors import MissingColumnsError, MissingInputError
 from cropledger.functions.parsing import DECIMAL, INTEGER, is_written_as
 from cropledger.functions.text import or_empty, strip
+from cropledger.operators.columns import explode_range, with_costly_columns
 from cropledger.operators.lookup import Lookup, row_bytes
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import ESCAPED_SPACE, REPORT_FIELDS
 from cropledger.sources import csv_folder
 from cropledger.sources.scratch import materialize_and_measure
+from cropledger.sources.tables import has_table, read_table, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +43,69 @@ CLEAN_FILE_NAME = "clean_market_prices.csv"
 HEADER_REPORT_COLUMNS = ("file_path", "status", "missing_columns", "data_lines")
 
 _FILES_NAMED_IN_ERROR = 100
-_ONLY_PADDING = r"\A[\x00-\x20]+\z"
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """Delivered files as ``lines`` with the SOURCE_COLUMNS, and the files that stay ``unread``."""
+
+    name: str
+    lines: DataFrame
+    unread: Sequence[str] = ()
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> DropFolder:
+        """The files in the folder, or those that its table price_file_lines keeps line by line."""
+        if not has_table(spark, folder, "price_file_lines"):
+            unread = csv_folder.unread_files(spark, folder)
+            if unread:
+                log.warning("rename these files in %s, or they stay unread: %s", folder, unread)
+            return cls(folder, csv_folder.read_lines(spark, folder), unread)
+        source = {"position": F.col("line_no"), "received_at": F.localtimestamp()}
+        return cls(folder, read_table(spark, folder, "price_file_lines").withColumns(source))
+
+    def check(self) -> DataFrame:
+        """``check_headers`` for all files. Those that cannot be read have the status 'unread'."""
+        unread = [{"file_path": path, "status": "unread"} for path in self.unread]
+        listed = small_table(self.lines.sparkSession, unread, "file_path string, status string")
+        return check_headers(self.lines).unionByName(listed, allowMissingColumns=True)
+
+    def read(self, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The raw reports in the accepted files, and the header report of all files.
+
+        All files are read together, however many layouts there are. Reports have their
+        ``file_path`` and, if ``numbered``, their ``line_no`` and ``received_at``.
+        """
+        accepted, checked = F.col("status") == "accepted", self.check()
+        files, found = materialize_and_measure(
+            checked,
+            accepted=F.count_if(accepted),
+            refused=F.count("missing_columns"),
+            size=F.sum(row_bytes(checked)),
+        )
+        if not found["accepted"] + found["refused"]:
+            raise MissingInputError(f"there is no CSV file to read in {self.name}")
+        if found["refused"]:
+            log.warning("%d file(s) in %s lack required columns", found["refused"], self.name)
+
+        lines, layouts = self.lines, Lookup.measured(files.filter(accepted), found["size"])
+        if numbered and "line_no" not in lines.columns:
+            lines = number_rows(lines, ["file_path"], ["position"], "line_no")
+        filled = lines.filter(F.col("line_text") != "")
+        laid_out = layouts.join(filled, ["file_path"], identity=["line_text"])
+        if "line_no" in lines.columns:
+            records = laid_out.filter("line_no > 1")
+        else:
+            records = _without_headers(laid_out)
+        split = with_costly_columns(records, {"fields": csv_folder.split_line(F.col("line_text"))})
+        picked = {name: F.try_element_at("fields", f"{name}_at") for name in REPORT_FIELDS}
+        fields = (F.nullif(text, F.lit("")).alias(name) for name, text in picked.items())
+        origin = ["file_path", "line_no", "received_at"] if numbered else ["file_path"]
+        return split.select(*origin, *fields), files.select(*HEADER_REPORT_COLUMNS)
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file of ``csv_folder.read_lines``: the HEADER_REPORT_COLUMNS and the file's layout.
+    """Per file of a drop folder's lines: the HEADER_REPORT_COLUMNS, its ``header`` and layout.
 
     The layout is one ``<field>_at`` column per required field, counting from 1.
     """
@@ -51,7 +113,6 @@ def check_headers(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_path").agg(
         F.min_by(text, "position").alias("header"),
         F.count_if(text != "").alias("lines"),
-        F.count_if(text.rlike(_ONLY_PADDING)).alias("padding_lines"),
     )
     names = csv_folder.split_header(F.replace("header", F.lit(ESCAPED_SPACE), F.lit("_")))
     places = {name: F.array_position("names", name).cast("int") for name in REQUIRED_HEADERS}
@@ -63,64 +124,21 @@ def check_headers(lines: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(status == "refused", missing).alias("missing_columns"),
         (F.col("lines") - (F.col("header") != "").cast("int")).alias("data_lines"),
-        "padding_lines",
+        "header",
         *(place.alias(f"{name.lower()}_at") for name, place in places.items()),
     )
 
 
 def raise_if_refused(files: DataFrame) -> None:
-    """Stop with an error that names the refused files and the columns they lack."""
-    refused = files.filter(F.col("status") == "refused")
+    """Stop with an error that names the first refused or unread files and what they lack."""
+    refused = files.filter(F.col("status").isin("refused", "unread"))
+    refused = refused.fillna({"missing_columns": "a name that Spark can read"})
     named = refused.orderBy("file_path").take(_FILES_NAMED_IN_ERROR)
     if named:
         details = "; ".join(f"{file.file_path} lacks {file.missing_columns}" for file in named)
         raise MissingColumnsError(f"{refused.count()} file(s) refused: {details}")
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The raw reports in a drop folder's accepted files, and the header report of all its files.
-
-    One scan checks the headers and a second reads the records, however many layouts there are.
-    """
-    accepted = F.col("status") == "accepted"
-    checked = check_headers(csv_folder.read_lines(spark, folder))
-    files, found = materialize_and_measure(
-        checked,
-        accepted=F.count_if(accepted),
-        refused=F.count("missing_columns"),
-        width=F.max(F.when(accepted, F.greatest(*(f"{field}_at" for field in REPORT_FIELDS)))),
-        padding_lines=F.sum(F.when(accepted, F.col("padding_lines"))),
-        size=F.sum(row_bytes(checked)),
-    )
-    if not found["accepted"] + found["refused"]:
-        raise MissingInputError(f"there is no CSV file to read in {folder}")
-    if found["refused"]:
-        log.warning("%d file(s) in %s lack required columns", found["refused"], folder)
-
-    records = csv_folder.read_fields(spark, folder, found["width"] or 1)
-    if found["padding_lines"]:
-        # The CSV source passes over lines of only spaces and tabs, but they count as records.
-        text = F.col("line_text")
-        padding = csv_folder.read_lines(spark, folder).filter(text.rlike(_ONLY_PADDING))
-        records = records.union(padding.select(*csv_folder.SOURCE_COLUMNS, F.array(text)))
-    layouts = Lookup.measured(files.filter(accepted), found["size"])
-    laid_out = layouts.join(records, ["file_path"], identity=["position.file_block_start"])
-    picked = (F.try_element_at("fields", f"{field}_at").alias(field) for field in REPORT_FIELDS)
-    reports = laid_out.select(*csv_folder.SOURCE_COLUMNS, *picked)
-    return reports, files.select(*HEADER_REPORT_COLUMNS)
-
-
-def as_raw_prices(reports: DataFrame) -> DataFrame:
-    """The reports of ``read_deliveries`` with their origin. Empty lines take no line number."""
-    numbered = number_rows(reports, ["file_path"], ["position", *REPORT_FIELDS], "record_no")
-    return numbered.select(
-        F.col("file_path").alias("source_file"),
-        (F.col("record_no") + 1).alias("line_no"),
-        "received_at",
-        *REPORT_FIELDS,
-    )
-
-
 def preview_columns(lines: DataFrame, records: int = 5) -> DataFrame:
     """Per CSV file and column: its name, its first values and the type they suggest."""
     lines = lines.filter(_is_csv()).withColumn("is_empty", F.col("line_text") == "")
@@ -148,6 +166,14 @@ def preview_columns(lines: DataFrame, records: int = 5) -> DataFrame:
     )
 
 
+def _without_headers(laid_out: DataFrame) -> DataFrame:
+    """Of the lines that read like their file's header, all but one are records."""
+    lines, is_header = laid_out.drop("position"), F.col("line_text") == F.col("header")
+    repeated = lines.filter(is_header).groupBy(*lines.columns).count().filter("count > 1")
+    repeats = explode_range(repeated, F.lit(2), F.col("count"), "copy").select(*lines.columns)
+    return lines.filter(~is_header).union(repeats)
+
+
 def _is_csv() -> Column:
     return F.col("file_path").endswith(".csv")
 

@@ -6,66 +6,72 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.cleaning import archive, deliveries, rules
+from cropledger.cleaning.deliveries import REQUIRED_HEADERS, DropFolder
 from cropledger.errors import InputError
 from cropledger.profiling import summaries
 from cropledger.schemas import REPORT_FIELDS
-from cropledger.sources import csv_folder
 from cropledger.sources.filesystem import Location
 from cropledger.sources.scratch import materialize_and_measure
 from cropledger.sources.store import Store
-from cropledger.sources.tables import has_table, read_raw_reports, read_table
+from cropledger.sources.tables import read_raw_reports, read_table
 
 
-def check_file_headers(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Say of every delivered file whether it has the required columns, before anything is loaded.
+def check_file_headers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Write for every delivered file whether it has the required columns, before any is loaded.
 
-    With ``strict``, a refused file stops the job.
+    With ``strict``, a refused or unreadable file then stops the job.
     """
-    files = deliveries.check_headers(_delivered_lines(spark, data_dir))
+    checked = DropFolder.at(spark, data_dir).check().select(*deliveries.HEADER_REPORT_COLUMNS)
+    files = Store(spark, out_dir).replace("file_report", checked)
     if strict:
         deliveries.raise_if_refused(files)
-    return files.select(*deliveries.HEADER_REPORT_COLUMNS)
+    return files
 
 
 def inspect_price_files(spark: SparkSession, data_dir: str, *, records: int = 5) -> DataFrame:
     """Show the columns, first values and apparent types of each delivered CSV file."""
-    return deliveries.preview_columns(_delivered_lines(spark, data_dir), records)
+    return deliveries.preview_columns(DropFolder.at(spark, data_dir).lines, records)
 
 
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a drop folder's CSV files, whatever their column order, as one table of raw text."""
-    reports, _ = deliveries.read_deliveries(spark, data_dir)
-    return reports.select("file_path", *REPORT_FIELDS)
+    reports, _ = DropFolder.at(spark, data_dir).read()
+    return reports
 
 
 def import_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the tables raw_prices and price_records from a drop folder of CSV files.
 
-    ``out_dir`` can then be the input of the cleaning, profiling, feature and model jobs.
+    ``out_dir`` can then be the input of the cleaning, profiling, feature and model jobs. A later
+    import adds the reports that are new, so every report keeps its id.
     """
     store = _store_outside(spark, data_dir, out_dir)
-    reports, files = deliveries.read_deliveries(spark, data_dir)
+    reports, files = DropFolder.at(spark, data_dir).read(numbered=True)
     with store.commit():
-        store.replace_all(raw_prices=deliveries.as_raw_prices(reports), file_report=files)
-        records = store.replace("price_records", archive.as_records(store.read("raw_prices")))
-    return records.select("record_id", *REPORT_FIELDS)
+        raw = reports.withColumnRenamed("file_path", "source_file")
+        store.replace_all(raw_prices=raw, file_report=files)
+        archived = store.read("price_records") if "price_records" in store else None
+        store.append("price_records", archive.new_records(store.read("raw_prices"), archived))
+    return store.read("price_records").select("record_id", *REPORT_FIELDS)
 
 
 def clean_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn a drop folder of CSV files into one clean CSV table without duplicates.
+    """Turn a drop folder of CSV files into one clean CSV table with the feed's header.
 
     Also writes each file's status, and reports how many rows each rule removed.
     """
     store = _store_outside(spark, data_dir, out_dir)
-    reports, files = deliveries.read_deliveries(spark, data_dir)
+    reports, files = DropFolder.at(spark, data_dir).read()
     counters = Observation()
     tallied = rules.tally(reports).observe(counters, *rules.cleaning_counters())
     with store.commit():
         clean = tallied.filter(F.col("fault").isNull()).select(*REPORT_FIELDS)
-        written = store.replace("clean_market_prices", clean, "csv")
+        written = store.replace("clean_market_prices", clean.toDF(*REQUIRED_HEADERS), "csv")
         store.replace("file_report", files)
         store.report("cleaning_counters", counters.get)
-    return written
+    return written.toDF(*REPORT_FIELDS)
 
 
 def clean_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,23 +127,14 @@ def merge_price_deliveries(
 ) -> DataFrame:
     """Clean new deliveries and merge them into the table of current reports.
 
-    The first run starts that table from the archive. Merging a delivery again changes no value.
+    The first run starts that table from the archive. Only the delivered months are read and
+    written again, and merging a delivery twice changes no value.
     """
-    store = Store(spark, out_dir)
-    if "current_reports" not in store:
-        records = read_table(spark, data_dir, "price_records")
-        store.replace("current_reports", archive.current_reports(records))
-    delivered = archive.delivered_reports(read_raw_reports(spark, data_dir, "received_at"))
-    merged = archive.merge_reports(store.read("current_reports"), delivered)
-    return store.replace("current_reports", merged)
-
-
-def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a drop folder, or of one that was archived as the table price_file_lines."""
-    if has_table(spark, data_dir, "price_file_lines"):
-        lines = read_table(spark, data_dir, "price_file_lines")
-        return lines.withColumnRenamed("line_no", "position")
-    return csv_folder.read_lines(spark, data_dir)
+    current = archive.CurrentReports(Store(spark, out_dir))
+    if not current.exists():
+        current.start(read_table(spark, data_dir, "price_records"))
+    current.merge(read_raw_reports(spark, data_dir, "received_at"))
+    return current.read()
 
 
 def _store_outside(spark: SparkSession, drop_folder: str, out_dir: str | None) -> Store:

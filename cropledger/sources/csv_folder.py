@@ -1,19 +1,22 @@
 """A folder of CSV files whose headers differ from file to file.
 
-Spark's CSV source applies one header to all files. These readers keep the fields by position
-and name each row's file, so that a job can match columns file by file in a single scan. Large
-files are split between tasks as usual; no record may span lines.
+Spark's CSV source applies one header to all files. Here the files are read as lines that name
+their file, so that a job can match columns file by file. Large files are split between tasks as
+usual; no record may span lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.errors import MissingInputError
+from cropledger.operators.parallel import planned_bytes
 from cropledger.sources.filesystem import Location
 
-# A row's file within the folder, its order in that file within one scan, and the file's time.
+# A line's file within the folder, its order in that file within one scan, and the file's time.
 SOURCE_COLUMNS = ("file_path", "position", "received_at")
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -22,31 +25,36 @@ _QUOTED = r'(?s)\A"(.*)"\z'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file: the SOURCE_COLUMNS and ``line_text``."""
-    lines = _reader(spark, folder).schema("line_text string").text(str(folder))
+    """Every line of every file but the ``unread_files``: the SOURCE_COLUMNS and ``line_text``."""
+    can_be_opened = ~F.col("_metadata.file_name").contains(":")
+    lines = _scan(spark, folder).filter(can_be_opened)
     return lines.select(*_source_columns(spark, folder), "line_text")
 
 
-def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """The records of the ``.csv`` files: the SOURCE_COLUMNS and an array of ``width`` ``fields``.
+def unread_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that Spark cannot read, by their path within the folder.
 
-    Fields are unquoted but untrimmed. Empty and absent ones are null; surplus ones are ignored.
+    It passes over files and subfolders whose name starts with '_' or '.', and Hadoop does not
+    allow ':' in a name. The folder is walked only if its size shows that something is missing.
     """
-    fields = [f"field_{number}" for number in range(1, width + 1)]
-    reader = _reader(spark, folder).schema(", ".join(f"{field} string" for field in fields))
-    records = reader.csv(str(folder), header=True, escape='"', pathGlobFilter="*.csv")
-    return records.select(*_source_columns(spark, folder), F.array(*fields).alias("fields"))
+    scan, location = _scan(spark, folder), Location(spark, folder)
+    listed = {unquote(urlsplit(uri).path) for uri in scan.inputFiles()}
+    readable = {path for path in listed if ":" not in path.rpartition("/")[2]}
+    if readable == listed and location.total_bytes() == planned_bytes(scan):
+        return []
+    root = location.absolute_path().rstrip("/") + "/"
+    return sorted(path.removeprefix(root) for path in set(location.filled_files()) - readable)
 
 
 def split_line(line: Column) -> Column:
     """The unquoted fields of a line with any number of them."""
 
-    def unquote(field: Column) -> Column:
+    def unquoted(field: Column) -> Column:
         inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(_QUOTED), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.transform(fields, unquote)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def split_header(line: Column) -> Column:
@@ -54,10 +62,10 @@ def split_header(line: Column) -> Column:
     return split_line(F.regexp_replace(line, _BYTE_ORDER_MARK, ""))
 
 
-def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
     if not Location(spark, folder).is_folder():
         raise MissingInputError(f"there is no folder {folder}")
-    return spark.read.option("recursiveFileLookup", True)
+    return spark.read.schema("line_text string").text(str(folder), recursiveFileLookup=True)
 
 
 def _source_columns(spark: SparkSession, folder: str) -> list[Column]:

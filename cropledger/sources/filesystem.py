@@ -49,6 +49,20 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def total_bytes(self) -> int:
+        """The size of all files in and below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def filled_files(self) -> Iterator[str]:
+        """The absolute paths of the files in and below this folder that are not empty."""
+        folders = [self._path]
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                elif status.getLen():
+                    yield status.getPath().toUri().getPath()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

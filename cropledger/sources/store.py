@@ -10,13 +10,13 @@ from __future__ import annotations
 import copy
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,11 @@ class Store:
     def superseded_paths(self, name: str) -> list[str]:
         """The table's folders from earlier or failed runs, for a retention job to clear away."""
         folder, current = Location(self.spark, f"{self.folder}/{name}"), set(self.paths(name))
-        return sorted({f"{folder}/{part}" for part in folder.names()} - current)
+        found = set()
+        for write in (folder / part for part in folder.names()):
+            partitions = [f"{write}/{each}" for each in write.names() if "=" in each]
+            found.update(partitions or [str(write)])
+        return sorted(found - current)
 
     def rows_written(self, name: str) -> int:
         """The number of rows in the table's most recent write."""
@@ -79,6 +83,11 @@ class Store:
         entry = self._entry(name)
         return self._current_rows(entry, list(entry["parts"]))
 
+    def read_partitions(self, name: str, labels: Collection[str]) -> DataFrame:
+        """The rows that ``replace_partitions`` wrote under any of the labels."""
+        entry = self._entry(name)
+        return self._load(entry, [part for part in entry["parts"] if _label(part) in labels])
+
     @contextmanager
     def commit(self) -> Iterator[None]:
         """Publish all changes made in the block at its end, or none if it raises."""
@@ -106,6 +115,20 @@ class Store:
         with self.commit():
             concurrently(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
+    def replace_partitions(self, name: str, rows: DataFrame, label: Column) -> None:
+        """Keep a subfolder per ``label``, a plain text; replace only those that ``rows`` has."""
+        labelled = rows.withColumn("partition", label).hint("rebalance", "partition")
+        with self.commit():
+            folder = self._new_part(name)
+            labelled.write.partitionBy("partition").parquet(f"{self.folder}/{folder}")
+            written = self.spark.read.schema(labelled.schema).parquet(f"{self.folder}/{folder}")
+            sizes = dict(written.groupBy("partition").count().collect())
+            earlier = self._entry(name)["parts"] if name in self else {}
+            parts = {part: size for part, size in earlier.items() if _label(part) not in sizes}
+            parts |= {f"{folder}/partition={text}": size for text, size in sizes.items()}
+            schema = rows.schema.jsonValue()
+            self._manifest["tables"][name] = {"format": "parquet", "schema": schema, "parts": parts}
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as written."""
         if name not in self:
@@ -147,13 +170,16 @@ class Store:
         rows = rows.select(*StructType.fromJson(schema).names)
         writer = rows.observe(written, F.count("*").alias("rows")).write.format(entry["format"])
         with self.commit():
-            part = f"{name}/v{self._manifest['version']}-{uuid4().hex[:12]}"
+            part = self._new_part(name)
             writer.options(**_WRITE_OPTIONS[entry["format"]]).save(f"{self.folder}/{part}")
             parts = {**entry["parts"], part: written.get["rows"]}
             self._manifest["tables"][name] = {**entry, "schema": schema, "parts": parts}
         log.info("wrote %d rows to %s/%s", self.rows_written(name), self.folder, part)
         return self._load(self._entry(name), [part])
 
+    def _new_part(self, name: str) -> str:
+        return f"{name}/v{self._manifest['version']}-{uuid4().hex[:12]}"
+
     def _merge_small_parts(self, name: str) -> None:
         """A part is rewritten only with as many newer rows, so no row is rewritten often."""
         entry = self._entry(name)
@@ -164,9 +190,9 @@ class Store:
             self._write(name, self._current_rows(entry, parts[start:]), {**entry, "parts": kept})
 
     def _current_rows(self, entry: dict[str, Any], parts: list[str]) -> DataFrame:
-        keys, (first, *later) = entry.get("keys"), parts
-        if not (keys and later):
+        if "keys" not in entry or len(parts) < 2:
             return self._load(entry, parts)
+        keys, (first, *later) = entry["keys"], parts
         batches = (
             self._load(entry, [part]).withColumn("_batch", F.lit(number))
             for number, part in enumerate(later)
@@ -179,3 +205,7 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         reader = reader.format(entry["format"]).options(**_READ_OPTIONS[entry["format"]])
         return reader.load([f"{self.folder}/{part}" for part in parts])
+
+
+def _label(part: str) -> str:
+    return part.rpartition("=")[2]

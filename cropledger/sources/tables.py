@@ -16,6 +16,8 @@ from cropledger.schemas import ESCAPED_SPACE, ORIGIN, REPORT_FIELDS, TABLES, ddl
 from cropledger.sources.filesystem import Location
 from cropledger.sources.store import Store
 
+ARCHIVE = "price_records"
+
 # A stream works off a backlog in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 2**28
 
@@ -40,11 +42,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(table, TABLES[name], name).select(*TABLES[name])
 
 
-def read_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's typed reports and their ids."""
+def read_price_records(spark: SparkSession, data_dir: str, table: str = ARCHIVE) -> DataFrame:
+    """The typed reports and their ids, from the archive or from a ``table`` made of it."""
     columns = ("record_id", *REPORT_FIELDS)
-    records = load_table(spark, data_dir, "price_records")
-    return require_columns(records, columns, "price_records").select(*columns)
+    return require_columns(load_table(spark, data_dir, table), columns, table).select(*columns)
 
 
 def read_raw_reports(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cropledger.cleaning import jobs
+from cropledger.cleaning import archive, jobs
 from cropledger.errors import InputError, MissingColumnsError, MissingInputError
 from cropledger.profiling.jobs import records_by_year
 from cropledger.sources.store import Store
@@ -60,7 +61,7 @@ def test_the_clean_file_and_its_counters(spark, drop_folder, out_dir):
     (folder,) = store.paths("clean_market_prices")
     (file,) = Path(folder).glob("*.csv")
     assert file.read_text().splitlines() == [
-        HEADER.lower(),
+        HEADER,
         "Oddland,Edge,Corner Yard,Test Root,Plain,Prime,2024-03-05,90.0,110.0,100.0,9001",
     ]
     assert store.notes["cleaning_counters"] == {
@@ -95,9 +96,67 @@ def test_output_may_not_lie_in_the_drop_folder(spark, drop_folder):
         jobs.clean_price_files(spark, drop_folder, f"{drop_folder}/out")
 
 
-def test_a_strict_header_check_names_the_refused_files(spark, drop_folder):
+def test_a_strict_header_check_names_and_lists_the_refused_files(spark, drop_folder, out_dir):
     with pytest.raises(MissingColumnsError, match="short.csv lacks Market,Commodity"):
-        jobs.check_file_headers(spark, drop_folder, strict=True)
+        jobs.check_file_headers(spark, drop_folder, out_dir, strict=True)
+    listed = Store(spark, out_dir).read("file_report").filter("status = 'refused'")
+    assert rows_of(listed.select("file_path")) == [("short.csv",)]
+
+
+AWKWARD_PATHS = [
+    "d/ok.csv",
+    "d/_late.csv",
+    "d/.dot.csv",
+    "_in/x.csv",
+    "d/2024-03-05T10:30.csv",
+    f"d/{'long' * 40}.csv",
+]
+
+
+def file_lines(files: dict[str, list[str]]) -> list[dict]:
+    return [
+        {"file_path": path, "line_no": number, "line_text": text}
+        for path, lines in files.items()
+        for number, text in enumerate(lines, 1)
+    ]
+
+
+def test_every_file_of_a_line_table_is_read_whatever_its_name(spark, deliver):
+    files = {path: [HEADER, LINE.replace("Plain", path)] for path in AWKWARD_PATHS}
+    folder = deliver(price_file_lines=file_lines(files))
+    for job in (jobs.read_price_files, jobs.clean_price_files, jobs.import_price_files):
+        assert sorted(row.variety for row in job(spark, folder).collect()) == sorted(files)
+    assert {row.file_path for row in jobs.inspect_price_files(spark, folder).collect()} == set(files)
+
+
+def test_a_real_folder_reports_the_files_that_it_cannot_read(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"_SUCCESS": []} | dict.fromkeys(AWKWARD_PATHS, [HEADER, LINE]))
+    readable, unread = AWKWARD_PATHS[::5], AWKWARD_PATHS[1:5]
+    statuses = dict(rows_of(jobs.check_file_headers(spark, folder).select("file_path", "status")))
+    assert statuses == dict.fromkeys(readable, "accepted") | dict.fromkeys(unread, "unread")
+    assert {row.file_path for row in jobs.read_price_files(spark, folder).collect()} == set(readable)
+    assert all(path in caplog.text for path in unread)
+    with pytest.raises(MissingColumnsError, match="_late.csv lacks a name"):
+        jobs.check_file_headers(spark, folder, strict=True)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_file_with_most_lines_is_parsed_by_many_tasks(spark, deliver):
+    lines = [HEADER, *(LINE.replace("Plain", f"Sort {number}") for number in range(900))]
+    folder = deliver(price_file_lines=file_lines({"large.csv": lines, "small.csv": lines[:9]}))
+    per_task = jobs.read_price_files(spark, folder).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(per_task)) < 300
+
+
+def test_imports_keep_true_line_numbers_and_earlier_ids(spark, tmp_path, out_dir):
+    def imported(files):
+        records = jobs.import_price_files(spark, write_files(tmp_path / "drop", files), out_dir)
+        return dict(rows_of(records.select("variety", "record_id")))
+
+    assert imported({"m.csv": [HEADER, "", "", LINE, "", "broken"]}) == {"Plain": 1}
+    assert rows_of(jobs.rejected_price_rows(spark, out_dir).select("line_no")) == [(6,)]
+    earlier_file = {"a.csv": [HEADER, LINE.replace("Plain", "New"), LINE]}
+    assert imported(earlier_file) == imported({}) == {"Plain": 1, "New": 2}
 
 
 def test_imported_files_feed_the_other_jobs(spark, drop_folder, out_dir):
@@ -146,3 +205,28 @@ def test_merging_a_delivery_again_changes_no_value(spark, deliver, out_dir):
     assert sorted(row[-1] for row in first) == ["inserted", "kept", "updated"]
     assert sorted(row[-1] for row in second) == ["kept", "unchanged", "unchanged"]
     assert_same_rows((row[:-1] for row in first), (row[:-1] for row in second))
+
+
+def test_a_delivery_rewrites_only_its_months_and_a_failed_one_none(
+    spark, deliver, out_dir, monkeypatch
+):
+    def month_folders():
+        paths = Store(spark, out_dir).paths("current_reports")
+        return {path.rpartition("=")[2]: path for path in paths}
+
+    archived = [record(7.0, date(2024, month, 5)) for month in (1, 2, 3)]
+    jobs.merge_price_deliveries(spark, deliver(price_records=archived, raw_prices=[]), out_dir)
+    before, folder = month_folders(), deliver(raw_prices=[raw()])
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="on purpose"):
+        failing = F.raise_error("on purpose").cast("string")
+        patched.setattr(archive, "merge_reports", lambda _, new: new.withColumn("action", failing))
+        jobs.merge_price_deliveries(spark, folder, out_dir)
+    assert month_folders() == before
+
+    merged = jobs.merge_price_deliveries(spark, folder, out_dir).select("modal_price", "action")
+    assert sorted(rows_of(merged)) == [(7, "kept"), (7, "kept"), (100, "updated")]
+    assert [month for month, path in month_folders().items() if path != before[month]] == ["2024-03"]
+    superseded = Store(spark, out_dir).superseded_paths("current_reports")
+    assert before["2024-03"] in superseded
+    assert not any(path.startswith(old) for path in month_folders().values() for old in superseded)

@@ -29,9 +29,9 @@ def test_job_on_tables(name, spark, data_dir, duck):
     assert_matches_sql(all_jobs()[name](spark, data_dir), duck, _sql_of(name))
 
 
-def test_header_check_on_files_split_between_tasks(spark, drop_folder, duck, configure):
+@pytest.mark.parametrize("name", [name for name in STATED if "_file" in name])
+def test_job_on_files_split_between_tasks(name, spark, drop_folder, duck, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2048, "spark.sql.files.openCostInBytes": 1})
-    name = "check_file_headers"
     assert_matches_sql(all_jobs()[name](spark, drop_folder), duck, _sql_of(name))
 
 
