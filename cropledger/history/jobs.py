@@ -1,4 +1,7 @@
-"""Jobs that build monthly price series and historical features."""
+"""Jobs that build monthly price series and historical features.
+
+They read the archive, or the ``table`` that another job made of it, such as model_ready_prices.
+"""
 
 from __future__ import annotations
 
@@ -11,36 +14,34 @@ from cropledger.history import monthly
 from cropledger.history.refresh import MonthlyHistory, timestamp
 from cropledger.profiling.outliers import drop_outliers
 from cropledger.sources.store import Store
-from cropledger.sources.tables import read_price_records, read_table
+from cropledger.sources.tables import ARCHIVE, read_price_records, read_table
 
 
-def monthly_price_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_averages(
+    spark: SparkSession, data_dir: str, *, table: str = ARCHIVE
+) -> DataFrame:
     """Average the modal price per month by market and commodity, state and commodity, and each."""
-    return monthly.averages_by_grain(read_price_records(spark, data_dir))
+    return monthly.averages_by_grain(read_price_records(spark, data_dir, table))
 
 
-def market_commodity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_commodity_history(
+    spark: SparkSession, data_dir: str, *, table: str = ARCHIVE
+) -> DataFrame:
     """Give each market and commodity its monthly prices, their gaps and earlier months' means."""
-    return monthly.series_history(read_price_records(spark, data_dir))
+    return monthly.series_history(read_price_records(spark, data_dir, table))
 
 
 def build_historical_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = ARCHIVE
 ) -> DataFrame:
     """Write the monthly panel of six features that look only at earlier months, in time order."""
-    panel = monthly.feature_panel(read_price_records(spark, data_dir))
-    # Sorting by more than the month lets one month spread over several tasks.
-    ordered = panel.orderBy("year", "month", *monthly.SERIES)
-    store = Store(spark, out_dir)
-    with store.commit():
-        written = store.replace("historical_features", ordered)
-        store.report("historical_features", {"rows": store.rows_written("historical_features")})
-    return written
+    panel = monthly.feature_panel(read_price_records(spark, data_dir, table))
+    return save_panel(panel, Store(spark, out_dir))
 
 
-def prices_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_with_history(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
     """Attach the six historical features to every report, for use in training."""
-    enriched = monthly.with_history(read_price_records(spark, data_dir))
+    enriched = monthly.with_history(read_price_records(spark, data_dir, table))
     return enriched.select("record_id", "modal_price", *monthly.HISTORY_FEATURES)
 
 
@@ -59,14 +60,29 @@ def refresh_monthly_history(
     history = MonthlyHistory(Store(spark, out_dir))
     if not history.exists():
         history.merge(records.filter(F.col("loaded_at") < timestamp(initial_load_before)))
-    history.merge(records)
+    history.merge_new_files(records)
     return history.read()
 
 
 def baseline_backtest(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Measure each historical average as a forecast of its own: the yardstick a model must beat."""
-    rows = splits.learnable(drop_outliers(read_price_records(spark, data_dir)), last_training_year)
+    usual = drop_outliers(read_price_records(spark, data_dir, table))
+    rows = splits.learnable(usual, last_training_year)
     later = monthly.with_history(rows).filter(~splits.up_to_year(last_training_year))
     return monthly.backtest(later)
+
+
+def save_panel(panel: DataFrame, store: Store) -> DataFrame:
+    """Write the monthly panel in time order and report its size."""
+    # Sorting by more than the month lets one month spread over several tasks.
+    ordered = panel.orderBy("year", "month", *monthly.SERIES)
+    with store.commit():
+        written = store.replace("historical_features", ordered)
+        store.report("historical_features", {"rows": store.rows_written("historical_features")})
+    return written

@@ -11,13 +11,17 @@ from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
 
 TABLE = "monthly_history"
+_MERGED_IDS, _MERGED_FILES = "merged_record_ids", "merged_files"
+_FILE_VERSION = (
+    "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+)
 
 
 class MonthlyHistory:
-    """Monthly sums per market and commodity code, and the load time up to which they are complete.
+    """Monthly sums per market and commodity code, and the ids of the reports in them.
 
-    Rows and load time are committed together, so a repeated or restarted merge counts no report
-    twice. Reports must not show up later with a ``loaded_at`` that has already been merged.
+    Sums and ids are committed together. So every report counts exactly once, whenever it turns
+    up, whatever its ``loaded_at``, and however often a merge is repeated or restarted.
     """
 
     def __init__(self, store: Store):
@@ -27,18 +31,31 @@ class MonthlyHistory:
         return TABLE in self._store
 
     def merge(self, records: DataFrame) -> None:
-        """Add the records loaded since the last merge. Only the months they affect are written."""
-        progress = self._store.notes.get(TABLE, {"merges": 0, "loaded_through": None})
-        loaded_at, merge_no = F.col("loaded_at"), progress["merges"] + 1
-        if progress["loaded_through"]:
-            records = records.filter(loaded_at > timestamp(progress["loaded_through"]))
-        newest = records.agg(F.max(loaded_at).cast("string")).first()[0]
-        fresh = monthly.series_months(records.filter(loaded_at <= timestamp(newest)))
-        changes = self._affected_months(fresh).withColumn("merge_no", F.lit(merge_no))
+        """Add the records that are not in the sums yet. Only the months they affect are written."""
+        merge_no = self._store.notes.get(TABLE, {"merges": 0})["merges"] + 1
+        if _MERGED_IDS in self._store:
+            lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+            in_range = F.col("record_id").between(lowest, highest)
+            merged = self._store.read(_MERGED_IDS).filter(in_range)
+            records = materialize(records.join(merged, "record_id", "left_anti"))
+        changes = self._affected_months(monthly.series_months(records))
         with self._store.commit():
-            self._store.upsert(TABLE, changes, [*SERIES, "month_index"])
-            loaded_through = newest or progress["loaded_through"]
-            self._store.report(TABLE, {"merges": merge_no, "loaded_through": loaded_through})
+            marked = changes.withColumn("merge_no", F.lit(merge_no))
+            self._store.upsert(TABLE, marked, [*SERIES, "month_index"])
+            self._store.append(_MERGED_IDS, records.select("record_id"))
+            new_records = self._store.rows_written(_MERGED_IDS)
+            self._store.report(TABLE, {"merges": merge_no, "new_records": new_records})
+
+    def merge_new_files(self, archive: DataFrame) -> None:
+        """``merge`` a table in files, reading only those that are new or have been rewritten."""
+        files = archive.selectExpr(f"{_FILE_VERSION} AS version").distinct()
+        if _MERGED_FILES in self._store:
+            files = files.join(self._store.read(_MERGED_FILES), "version", "left_anti")
+        with self._store.commit():
+            # One number per file: less than Spark's own listing of the table holds.
+            new = self._store.append(_MERGED_FILES, files).collect()
+            versions = ", ".join(str(file.version) for file in new) or "NULL"
+            self.merge(archive.filter(f"{_FILE_VERSION} IN ({versions})"))
 
     def read(self) -> DataFrame:
         """All months, with the ``action`` that the latest merge took on each."""

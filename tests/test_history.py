@@ -5,7 +5,7 @@ from datetime import date, datetime
 from cropledger.history import jobs
 from cropledger.sources.store import Store
 from tests.odd_rows import record
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_lags_respect_gaps_and_series(spark, deliver):
@@ -37,3 +37,23 @@ def test_merges_take_each_report_once_and_write_only_what_changed(spark, deliver
     assert refresh() == kept
     newer = record(5.0, date(2024, 4, 1), loaded_at=datetime(2026, 8, 1))
     assert refresh(newer) == [*kept, (4, 1, 5, 30, "inserted")]
+
+
+def test_deliveries_with_equal_or_earlier_load_times_equal_a_rebuild(spark, deliver, out_dir):
+    def refresh(*rows):
+        folder = deliver(price_records=list(rows))
+        history = jobs.refresh_monthly_history(spark, folder, out_dir).drop("action")
+        return folder, rows_of(history)
+
+    moment = datetime(2026, 8, 1)
+    first = record(10.0, loaded_at=moment)
+    refresh(record(20.0), first)
+    refresh(record(30.0, loaded_at=moment))
+    folder, merged = refresh(record(40.0, loaded_at=datetime(2020, 1, 1)))
+    assert [row[4:6] for row in merged] == [(4, 25)]
+    assert_same_rows(merged, rows_of(jobs.refresh_monthly_history(spark, folder).drop("action")))
+
+    # Compacting the archive brings known reports again in a new file.
+    assert refresh()[1] == refresh(first)[1] == merged
+    assert Store(spark, out_dir).notes["monthly_history"]["new_records"] == 0
+    assert Store(spark, out_dir).rows_written("merged_files") == 1
