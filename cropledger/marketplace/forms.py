@@ -24,6 +24,15 @@ PHONE = "[6-9][0-9]{9}"
 
 _OBJECT_WITH_MEMBERS = r'(?s)\A\s*+\{\s*+".*\}\s*+\z'
 
+# Everything since the last match, skipping over texts, and then a member's value that is a number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)([-+.0-9eE]++)'
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -112,7 +121,7 @@ def validate(calls: DataFrame, form: Form) -> DataFrame:
 
     ``error_fields`` names the first failure, or is null: 'body' unless that is a JSON object
     with members, else all missing fields, else the first field that fails its check. ``faults``
-    lists everything the sender would have to correct.
+    lists everything the sender would have to correct, and ``incomplete`` says if any is missing.
     """
     parsed = with_costly_columns(calls, {"parsed": _parse_body(form)})
     sent = F.get("parsed.values", 0)
@@ -130,7 +139,7 @@ def validate(calls: DataFrame, form: Form) -> DataFrame:
 
     is_one_value = F.col("parsed.malformed").isNull() & (F.size("parsed.values") == 1)
     findings = {
-        "readable": F.col("body").rlike(_OBJECT_WITH_MEMBERS) & is_one_value,
+        "readable": F.col("body").rlike(_OBJECT_WITH_MEMBERS) & is_one_value & _is_member_value(),
         "missing": listed({name: is_blank(sent[name]) for name in form.field_names}),
         "invalid": listed({field.name: fails(field) for field in form.fields if field.check}),
     }
@@ -144,6 +153,7 @@ def validate(calls: DataFrame, form: Form) -> DataFrame:
     verdict = {
         "error_fields": F.when(readable, first_failure).otherwise("body"),
         "faults": F.when(readable, F.concat("missing", "invalid")).otherwise(F.lit(["body"])),
+        "incomplete": readable & (F.size("missing") > 0),
     }
     return checked.withColumns(verdict).drop("parsed", *findings)
 
@@ -154,10 +164,22 @@ def is_valid() -> Column:
 
 
 def _parse_body(form: Form) -> Column:
-    """The body's JSON ``values``. Read as a list, text after the first one cannot go unnoticed."""
+    """The body read as the elements, ``values``, of a list. Numbers keep their spelling."""
     members = ", ".join(f"{name}: string" for name in form.field_names)
+    with_numbers_as_texts = F.regexp_replace("body", _UP_TO_NUMBER, '$1"$2"')
     return F.from_json(
-        F.concat(F.lit('{"values": ['), "body", F.lit("]}")),
+        F.concat(F.lit('{"values": ['), with_numbers_as_texts, F.lit("]}")),
         f"values array<struct<{members}>>, malformed string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"},
+        _STRICT_JSON,
     )
+
+
+def _is_member_value() -> Column:
+    """Whether the body, as sent, can also be read as the value of an object's member.
+
+    Spark ignores what follows the first JSON value. Text after the body's object could close a
+    list around it, or an object around it, but never both.
+    """
+    wrapped = F.concat(F.lit('{"value": '), "body", F.lit("}"))
+    parsed = F.from_json(wrapped, "value string, malformed string", _STRICT_JSON)
+    return parsed["malformed"].isNull()

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.marketplace import audits, forms, publishing, reads, replay, writes
+from cropledger.marketplace import audits, forms, publishing, reads, refusals, replay, writes
 from cropledger.marketplace import calls as api
 from cropledger.marketplace.calls import ID_COLUMNS
 from cropledger.marketplace.ledger import Ledger
@@ -22,7 +22,9 @@ from cropledger.sources import database
 from cropledger.sources.filesystem import Location
 from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
-from cropledger.sources.tables import read_price_records, read_table
+from cropledger.sources.tables import has_table, read_price_records, read_table
+
+_REFUSAL = ("request_id", "endpoint", "outcome", "reason", "error_fields", "message")
 
 
 def register_farmers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,6 +83,20 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replay.LogReplay(requests, _all_tables(spark, data_dir), Store(spark, out_dir)).run()
 
 
+def explain_refused_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write every call that a replay refuses, with its code, the fields at fault and a message.
+
+    The log is api_requests together with session_requests, if there is such a table.
+    """
+    requests = read_table(spark, data_dir, "api_requests")
+    if has_table(spark, data_dir, "session_requests"):
+        requests = requests.union(read_table(spark, data_dir, "session_requests"))
+    refused = replay.LogReplay(requests, _all_tables(spark, data_dir), Store(spark)).refused()
+    return Store(spark, out_dir).replace("refused_requests", refused.select(*_REFUSAL))
+
+
 def snapshot_marketplace_database(
     spark: SparkSession,
     jdbc_url: str,
@@ -145,7 +161,7 @@ def market_price_history(
     calls = _calls(spark, data_dir, "get_market_prices")
     checked = materialize(reads.check_searches(calls, read_table(spark, data_dir, "markets")))
     ok = F.col("outcome") == api.OK
-    refused = checked.filter(~ok).select("request_id", "outcome", "error_field")
+    refused = refusals.explained(refusals.of_searches(checked)).select(*_REFUSAL)
     Store(spark, out_dir).replace("refused_price_requests", refused)
     return price_histories(checked.filter(ok), read_table(spark, data_dir, "market_prices"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropledger.marketplace import calls as api
-from cropledger.marketplace import forms, writes
+from cropledger.marketplace import forms, refusals, writes
 from cropledger.marketplace.forms import Form
 from cropledger.schemas import TABLES
 from cropledger.sources.scratch import materialize
@@ -38,7 +38,7 @@ class Ledger:
         decided = writes.decide_inserts(validated, form, against, self._last_id(form.table))
         shown = ["request_id", "outcome", "error_fields", form.id_column, *form.field_names]
         with self.store.commit():
-            outcomes = self._record(form.endpoint, decided, api.CREATED)
+            outcomes = self._record(form.endpoint, decided)
             self.append(form.table, writes.created_rows(outcomes, form))
         return self._outcomes(form.endpoint).select(*shown)
 
@@ -47,9 +47,7 @@ class Ledger:
         farmers = self.table("farmers")
         validated = forms.validate(self._new_calls("update_farmer", "farmer_id"), forms.FARMER)
         with self.store.commit():
-            new = self._record(
-                "update_farmer", writes.decide_updates(validated, farmers), api.UPDATED
-            )
+            new = self._record("update_farmer", writes.decide_updates(validated, farmers))
             # Earlier outcomes take part, because a late call may be older than an applied one.
             changes = writes.latest_changes(self._outcomes("update_farmer"))
             affected = new.select("farmer_id").distinct()
@@ -97,9 +95,9 @@ class Ledger:
     def _outcomes(self, endpoint: str) -> DataFrame:
         return self.store.read(f"{endpoint}_outcomes")
 
-    def _record(self, endpoint: str, decided: DataFrame, success: str) -> DataFrame:
+    def _record(self, endpoint: str, decided: DataFrame) -> DataFrame:
         outcomes = self.store.append(f"{endpoint}_outcomes", decided)
-        rejected = outcomes.filter(F.col("outcome") != success).select(*writes.REJECTION_COLUMNS)
+        rejected = refusals.explained(outcomes).select(*refusals.REJECTION_COLUMNS)
         self.store.append(f"{endpoint}_rejected", rejected)
         return outcomes
 

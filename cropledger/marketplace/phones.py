@@ -4,23 +4,27 @@ A claim is granted if its owner holds the phone already or nobody does; the owne
 any other phone. Instead of walking the whole sequence in one task, every claim is judged at once
 against a guess at the earlier decisions, and the verdicts become the next guess. The earliest
 wrong guess is always put right, so this ends, and only the true decisions confirm themselves.
+
+Owners who never want anyone else's phone are settled beforehand. After the first pass, only the
+claims that a changed verdict can reach are judged again.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections import Counter
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import STEPS_PER_BLOCK, max_before, sum_before
 from cropledger.sources.scratch import materialize, materialize_and_measure
 
 # A pass follows each chain of dependent claims one link further. Chains longer than this are
-# rare; for them, later passes also walk through each stretch of the sequence in order.
+# rare; for them, later passes also walk through each stretch of the unsettled claims in order.
 _PLAIN_PASSES = 8
 _MIN_STRETCHES = 8
 
@@ -32,40 +36,80 @@ def settle_claims(
 
     Steps are distinct and count from 1. ``claims`` is read several times and should be stored.
     """
-    owners = claims.groupBy("owner").agg(F.count("*").alias("claims"), F.max("step").alias("step"))
-    phones = claims.groupBy("phone").agg(F.count("*").alias("claims"), F.max("step").alias("step"))
-    groups = owners.drop("owner").union(phones.drop("phone"))
-    largest, last_step = groups.agg(F.max("claims"), F.max("step")).first()
-    guess = claims.select("step", "owner", "phone", F.lit(True).alias("granted"))
+    claims = claims.select("step", "owner", "phone")
+    events = _contested(claims, holdings)
+    sizes = (events.groupBy(key).count().select("count") for key in ("owner", "phone"))
+    (largest,) = DataFrame.union(*sizes).agg(F.max("count")).first()
     if largest is None:
-        return guess
-
-    # Only the holdings that some claim touches matter. They all date from step 0.
-    held = holdings.join(owners, "owner", "left_semi").withColumn("granted", F.lit(True))
-    holders = holdings.groupBy("phone").agg(F.count("*").alias("change"))
-    initial = held.unionByName(holders.join(phones, "phone", "left_semi"), allowMissingColumns=True)
-    initial = materialize(initial.withColumn("step", F.lit(0)))
-
-    for passes in itertools.count(1):
-        judged = _judge(guess, initial, block if largest > block else None)
-        if passes > _PLAIN_PASSES:
-            judged = _judge_in_order(judged, min(block, math.ceil(last_step / _MIN_STRETCHES)))
-        verdicts, found = materialize_and_measure(
-            judged.select(*guess.columns, "verdict"), wrong=F.count_if(F.expr("verdict != granted"))
+        return claims.withColumn("granted", F.lit(True))
+    split_at = block if largest > block else None
+
+    # Every pass adds a table of the claims whose verdict it turned. At first all are granted.
+    turned: list[DataFrame] = []
+    while True:
+        if not turned:
+            judged = _judge(_with_guess(events, turned), split_at)
+        elif len(turned) < _PLAIN_PASSES:
+            phones, nearby = _within_reach(events, turned[-1])
+            judged = _among(phones, _judge(_with_guess(nearby, turned), split_at), nearby)
+        else:
+            everything = _judge(_with_guess(events, turned), split_at)
+            judged = _judge_in_order(everything, *_unsettled_stretches(events, turned[-1], block))
+        changes, found = materialize_and_measure(
+            judged.filter("verdict != granted").select("step", "owner"), claims=F.count("*")
         )
-        guess = verdicts.drop("granted").withColumnRenamed("verdict", "granted")
-        if not found["wrong"]:
-            return guess
+        if not found["claims"]:
+            return materialize(_with_guess(claims, turned))
+        turned.append(changes)
+
+
+def _contested(claims: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The claims, and as step 0 the holding, of each owner who shares a phone with another."""
+    events = claims.unionByName(holdings.withColumn("step", F.lit(0)))
+    is_shared = (F.min("owner") < F.max("owner")) & (F.max("step") > 0)
+    shared = events.groupBy("phone").agg(is_shared.alias("is_shared")).filter("is_shared")
+    return materialize(_of_their_owners(events, Lookup.derived(shared.select("phone"))))
+
+
+def _within_reach(events: DataFrame, changes: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The phones whose holders the changes may alter, and all events needed to judge those."""
+    of_changed_owners = events.join(changes.select("owner"), "owner", "left_semi")
+    phones = Lookup.derived(of_changed_owners.select("phone").distinct())
+    return phones, _of_their_owners(events, phones)
+
+
+def _of_their_owners(events: DataFrame, phones: Lookup) -> DataFrame:
+    return _among(Lookup.derived(_among(phones, events).select("owner").distinct()), events)
+
+
+def _among(keys: Lookup, rows: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    return keys.join(
+        rows, keys.table.columns, "left_semi", identity=["step", "owner"], key_source=key_source
+    )
+
+
+def _with_guess(events: DataFrame, turned: list[DataFrame]) -> DataFrame:
+    """Add ``granted``: whether the verdict has been turned an even number of times."""
+    if not turned:
+        return events.withColumn("granted", F.lit(True))
+    turns = reduce(DataFrame.union, turned).groupBy("step", "owner").count()
+    granted = (F.coalesce("count", F.lit(0)) % 2 == 0).alias("granted")
+    return events.join(turns, ["step", "owner"], "left").select(*events.columns, granted)
+
+
+def _unsettled_stretches(events: DataFrame, changes: DataFrame, block: int) -> tuple[int, int]:
+    """The step up to which all is settled, and how many of the later steps to walk at a time."""
+    (settled,), (last,) = changes.agg(F.min("step")).first(), events.agg(F.max("step")).first()
+    return settled, min(block, math.ceil(last / _MIN_STRETCHES))
 
 
-def _judge(guess: DataFrame, initial: DataFrame, block: int | None) -> DataFrame:
+def _judge(events: DataFrame, block: int | None) -> DataFrame:
     """Per claim, if the guess were right: the owner's ``previous`` phone, the claimed phone's
     ``holders``, and the ``verdict`` that follows."""
-    is_holding = F.col("owner").isNotNull()
-    by_owner = guess.unionByName(initial.filter(is_holding).drop("change"))
     grant = F.when(F.col("granted"), F.struct("step", "phone"))
-    claims = max_before(by_owner, ["owner"], grant, "last_grant", block).filter("step > 0")
-    claims = claims.select(*guess.columns, F.col("last_grant.phone").alias("previous"))
+    claims = max_before(events, ["owner"], grant, "last_grant", block).filter("step > 0")
+    claims = claims.select(*events.columns, F.col("last_grant.phone").alias("previous"))
+    holders = events.filter("step = 0").groupBy("phone", "step").agg(F.count("*").alias("change"))
 
     keeps_own = F.col("phone").eqNullSafe(F.col("previous"))
     moves = F.col("granted") & ~keeps_own
@@ -74,15 +118,15 @@ def _judge(guess: DataFrame, initial: DataFrame, block: int | None) -> DataFrame
     by_phone = (
         claims.select("step", "owner", "granted", "previous", F.inline(F.array(taking, leaving)))
         .dropna(subset="phone")
-        .unionByName(initial.filter(~is_holding), allowMissingColumns=True)
+        .unionByName(holders, allowMissingColumns=True)
     )
     counted = sum_before(by_phone, ["phone"], F.col("change"), "holders", block)
     judged = counted.filter("step > 0 AND change >= 0").drop("change")
     return judged.withColumn("verdict", keeps_own | (F.col("holders") == 0))
 
 
-def _judge_in_order(judged: DataFrame, steps: int) -> DataFrame:
-    """Improve the verdicts by following their consequences within each stretch of ``steps``."""
+def _judge_in_order(judged: DataFrame, settled: int, steps: int) -> DataFrame:
+    """Improve the verdicts after step ``settled`` by following each stretch of ``steps``."""
 
     def walk(stretch: pd.DataFrame) -> pd.DataFrame:
         stretch = stretch.sort_values("step")
@@ -100,4 +144,5 @@ def _judge_in_order(judged: DataFrame, steps: int) -> DataFrame:
             verdicts.append(verdict)
         return stretch.assign(verdict=verdicts)
 
-    return judged.groupBy(F.floor(F.col("step") / steps)).applyInPandas(walk, judged.schema)
+    unsettled = judged.filter(F.col("step") > settled)
+    return unsettled.groupBy(F.floor(F.col("step") / steps)).applyInPandas(walk, judged.schema)

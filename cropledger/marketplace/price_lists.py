@@ -36,6 +36,20 @@ def price_histories(accepted: DataFrame, prices: DataFrame) -> DataFrame:
 
     Undated prices come last, and only in answers to requests without dates.
     """
+    ranked, stretches = price_stretches(accepted, prices)
+    rank, first, last = F.col("series_rank"), F.col("skipped") + 1, F.col("last_rank")
+    touched = explode_range(stretches.filter(first <= last), _page(first), _page(last), "page")
+    answers = Lookup.stored(ranked).join(touched, [*_SERIES, "page"], identity=REQUEST_ID)
+    return answers.filter(rank.between(first, last)).select(
+        "request_id", (rank - F.col("skipped")).alias("list_rank"), *prices.columns
+    )
+
+
+def price_stretches(accepted: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prices of all requested series with their ``series_rank``, and each request's stretch.
+
+    A request is answered by the ranks after ``skipped``, up to ``last_rank``, of its series.
+    """
     date_from, date_to = requested_dates().values()
     any_age = F.when(date_to.isNull(), _UNDATED + 1).otherwise(_UNDATED)
     requests = accepted.select(
@@ -46,14 +60,7 @@ def price_histories(accepted: DataFrame, prices: DataFrame) -> DataFrame:
         F.coalesce(_age(date_from) + 1, any_age).alias("below_age"),
     )
     ranked = _rank_requested_series(prices, requests)
-
-    rank, first, last = F.col("series_rank"), F.col("skipped") + 1, F.col("last_rank")
-    stretches = _with_stretch(requests, ranked).filter(first <= last)
-    touched = explode_range(stretches, _page(first), _page(last), "page")
-    answers = Lookup.stored(ranked).join(touched, [*_SERIES, "page"], identity=REQUEST_ID)
-    return answers.filter(rank.between(first, last)).select(
-        "request_id", (rank - F.col("skipped")).alias("list_rank"), *prices.columns
-    )
+    return ranked, _with_stretch(requests, ranked)
 
 
 def _rank_requested_series(prices: DataFrame, requests: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.text import strip
 from cropledger.marketplace import calls as api
-from cropledger.marketplace import forms, reads, writes
+from cropledger.marketplace import forms, reads, refusals, writes
 from cropledger.marketplace.calls import ARRIVAL, is_call_to
 from cropledger.marketplace.forms import Form
 from cropledger.marketplace.phones import settle_claims
-from cropledger.marketplace.price_lists import price_histories
+from cropledger.marketplace.price_lists import price_stretches
 from cropledger.marketplace.reads import BUYER_FILTERS, PLACE_FILTERS
 from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import max_before, number_rows, sum_before
@@ -106,6 +106,7 @@ def _decide_farmer_writes(
             "endpoint",
             outcome.alias("outcome"),
             F.coalesce("error_fields", conflict).alias("error_fields"),
+            "incomplete",
             F.when(registers, F.col("new_id")).otherwise(F.col("farmer_id")).alias("farmer_id"),
             *CONTACT_FIELDS,
         )
@@ -127,28 +128,39 @@ class LogReplay:
         """Per call: ``outcome``, ``error_fields``, the ``entity_id`` it concerns, and for reads
         ``result_rows`` and ``answer``: the row as JSON, or the key of a search's stored list."""
         with self._store.commit():
-            self._write_and_get_farmers()
-            for form in (forms.BUYER, forms.REQUIREMENT, forms.PRODUCE):
-                self._insert(form)
-            self._delete_produce()
-            for name in ("buyers", "buyer_requirements"):
-                self._store.replace(name, self._ever[name].select(*TABLES[name]))
+            self._write_and_get()
             for name in ("markets", "market_prices"):
                 self._store.replace(name, self._stored[name])
-
-            buyers = self._ever["buyers"].withColumn("verified", reads.is_verified())
-            self._get("get_buyer", "buyers", buyers.withColumn("deleted_step", F.lit(None)))
-            self._get("get_produce", "produce", self._ever["produce"])
             self._list_markets()
             self._list_buyers()
             self._list_prices()
+            return self._store.replace("answers", self._all_answers().drop("incomplete"))
 
-            answers = reduce(DataFrame.union, self._answers)
-            every_call = self._calls.select("request_id", "step", "endpoint")
-            answers = every_call.join(answers, "request_id", "left").fillna(
-                {"outcome": api.NOT_FOUND}
-            )
-            return self._store.replace("answers", answers)
+    def refused(self) -> DataFrame:
+        """The calls that ``run`` refuses, explained. Searches are checked but not answered."""
+        with self._store.commit():
+            self._write_and_get()
+        searches = self._checked("list_markets", "list_buyers", "get_market_prices")
+        self._answer(searches, error_fields="error_fields")
+        return refusals.explained(self._all_answers())
+
+    def _write_and_get(self) -> None:
+        self._write_and_get_farmers()
+        for form in (forms.BUYER, forms.REQUIREMENT, forms.PRODUCE):
+            self._insert(form)
+        self._delete_produce()
+        for name in ("buyers", "buyer_requirements"):
+            self._store.replace(name, self._ever[name].select(*TABLES[name]))
+        buyers = self._ever["buyers"].withColumn("verified", reads.is_verified())
+        self._get("get_buyer", "buyers", buyers.withColumn("deleted_step", F.lit(None)))
+        self._get("get_produce", "produce", self._ever["produce"])
+
+    def _all_answers(self) -> DataFrame:
+        """A call that nothing has answered went to an unknown endpoint."""
+        every_call = self._calls.select("request_id", "step", "endpoint")
+        answers = every_call.join(reduce(DataFrame.union, self._answers), "request_id", "left")
+        at_fault = F.when(F.isnull("outcome"), "endpoint").otherwise(F.col("error_fields"))
+        return answers.withColumn("error_fields", at_fault).fillna({"outcome": api.NOT_FOUND})
 
     def _write_and_get_farmers(self) -> None:
         farmers = self._stored["farmers"]
@@ -230,17 +242,27 @@ class LogReplay:
         self._answer_lists(counted.dropna(subset="request_id"), BUYER_FILTERS)
 
     def _list_prices(self) -> None:
+        """Each requested series is stored once; a call sees a range of its ranks."""
         calls = self._checked("get_market_prices")
         accepted = calls.filter(F.col("outcome") == api.OK)
-        lists = price_histories(accepted, self._stored["market_prices"])
-        sizes = self._store.replace("price_lists", lists).groupBy("request_id").count()
-        self._answer_lists(calls.join(sizes, "request_id", "left"), ["request_id"])
+        ranked, stretches = price_stretches(accepted, self._stored["market_prices"])
+        self._store.replace("price_lists", ranked.select("series_rank", *TABLES["market_prices"]))
+        ranges = stretches.selectExpr(
+            "request_id",
+            "commodity",
+            "skipped + 1 AS first_rank",
+            "last_rank",
+            "last_rank - skipped AS count",
+        )
+        list_key = ["market_id", "commodity", "first_rank", "last_rank"]
+        self._answer_lists(calls.join(ranges, "request_id", "left"), list_key)
 
     def _to(self, *endpoints: str) -> DataFrame:
         return self._calls.filter(is_call_to(*endpoints))
 
-    def _checked(self, endpoint: str) -> DataFrame:
-        return reads.check_searches(self._to(endpoint), self._stored["markets"])
+    def _checked(self, *endpoints: str) -> DataFrame:
+        checked = reads.check_searches(self._to(*endpoints), self._stored["markets"])
+        return refusals.of_searches(checked)
 
     def _answer_lookups(self, lookups: DataFrame, id_column: str, invalid: Column) -> None:
         found = F.col("row").isNotNull()
@@ -257,7 +279,7 @@ class LogReplay:
         ok = F.col("outcome") == api.OK
         self._answer(
             counted,
-            error_fields="error_field",
+            error_fields="error_fields",
             result_rows=F.when(ok, F.coalesce("count", F.lit(0))),
             answer=F.when(ok, _json(list_key)),
         )
@@ -267,7 +289,9 @@ class LogReplay:
             F.coalesce(details.get(name, F.lit(None))).cast(kind).alias(name)
             for name, kind in _ANSWER_DETAILS.items()
         )
-        self._answers.append(outcomes.select("request_id", "outcome", *columns))
+        incomplete = F.col("incomplete") if "incomplete" in outcomes.columns else F.lit(False)
+        verdict = ("request_id", "outcome", incomplete.alias("incomplete"))
+        self._answers.append(outcomes.select(*verdict, *columns))
 
 
 def _json(columns: list[str]) -> Column:

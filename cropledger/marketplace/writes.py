@@ -14,8 +14,6 @@ from cropledger.operators.lookup import Lookup
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import CONTACT_FIELDS, REQUEST_ID, TABLES
 
-REJECTION_COLUMNS = (*ARRIVAL, "outcome", "error_fields", "faults", "body")
-
 # What a new row holds in the columns that no form asks for.
 _COLUMN_DEFAULTS = {"verified": 0}
 
@@ -68,7 +66,11 @@ def decide_updates(validated: DataFrame, farmers: DataFrame) -> DataFrame:
     known = farmers.select("farmer_id", F.lit(api.UPDATED).alias("outcome"))
     outcome = F.when(is_valid(), F.coalesce("outcome", F.lit(api.NOT_FOUND)))
     joined = Lookup.stored(known).join(validated, ["farmer_id"], "left", identity=REQUEST_ID)
-    return joined.withColumn("outcome", outcome.otherwise(api.VALIDATION_ERROR))
+    verdict = {
+        "outcome": outcome.otherwise(api.VALIDATION_ERROR),
+        "error_fields": F.coalesce("error_fields", F.when(F.isnull("outcome"), "farmer_id")),
+    }
+    return joined.withColumns(verdict)
 
 
 def latest_changes(outcomes: DataFrame) -> DataFrame:

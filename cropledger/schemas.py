@@ -89,6 +89,7 @@ TABLES: dict[str, dict[str, str]] = {
         "body": "string",
     },
 }
+TABLES["session_requests"] = TABLES["api_requests"]
 
 
 def ddl(table: str) -> str:

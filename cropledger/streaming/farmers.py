@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.marketplace import calls as api
-from cropledger.marketplace import writes
+from cropledger.marketplace import refusals, writes
 from cropledger.marketplace.calls import ARRIVAL
 from cropledger.marketplace.ledger import Ledger
 from cropledger.schemas import CONTACT_FIELDS
@@ -21,9 +21,8 @@ def apply_batch(validated: DataFrame, ledger: Ledger) -> None:
     store = ledger.store
     decided = writes.decide_updates(materialize(validated), ledger.table("farmers"))
     applied = F.col("outcome") == api.UPDATED
-    store.append(
-        "refused_farmer_changes", decided.filter(~applied).select(*writes.REJECTION_COLUMNS)
-    )
+    refused = refusals.explained(decided).select(*refusals.REJECTION_COLUMNS)
+    store.append("refused_farmer_changes", refused)
 
     calls = decided.filter(applied).select(
         "farmer_id", *ARRIVAL, *CONTACT_FIELDS, F.lit(1).alias("valid_requests")

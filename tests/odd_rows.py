@@ -107,6 +107,13 @@ _DATES = ["05-03-2024", "2024-3-5", "5/3-2024", "29/2/2024", "29/2/2023", "5/3/2
 _CODES = ["9001.0", "9001.5", "2147483647", "2147483648", "-2147483648", " ", None]
 _PADDING = ["\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\N{ZERO WIDTH SPACE}"]
 _BODIES = [None, "", "{}", " { } ", "[]", "null", "7", '"text"', '{"name": "cut', "{'name': 'x'}"]
+_VALID_BODY = json.dumps(contact("6000000008"))
+NEARLY_JSON = [
+    *(_VALID_BODY + rest for rest in ('], "x": [{}', "]}", "}", ', "x": {}', ", {}")),
+    f'{_VALID_BODY}], "values": [{_VALID_BODY}',
+    *(_VALID_BODY.replace('"Test Person"', word) for word in ("NaN", "-Infinity", "01", "1.", "-")),
+    _VALID_BODY.replace("}", ', "extra": [NaN]}'),
+]
 _PHONES = ["5000000001", "600000001", "60000000012", "६०००००००००", "6000000001\nx", " ", None]
 _TYPED_COMMODITIES = ["TEST ROOT", "test root", "épi root", "", None]
 _TYPED_DATES = [" 2024-2-29\t", "2023-2-29", "5/3/2024", None]
@@ -239,4 +246,5 @@ ODD_ROWS = {
         _price_call(date_to=" 2023-1-1"),
         call("no_such_endpoint"),
     ],
+    "session_requests": [_REPEATED_CALL],
 }

@@ -21,10 +21,12 @@ _TABLE_OF = {
 _INVALID, _ABSENT = ("VALIDATION_ERROR", None), ("NOT_FOUND", None)
 
 
-def replay(data_dir: str, endpoints=None, new_ids_known: bool = True) -> tuple[dict, dict]:
+def replay(
+    data_dir: str, endpoints=None, new_ids_known: bool = True, logs=("api_requests",)
+) -> tuple[dict, dict]:
     """Each call's outcome and result rows by request id, and the tables afterwards."""
     marketplace = _Marketplace(data_dir, new_ids_known)
-    calls = {call["request_id"]: call for call in _read(data_dir, "api_requests")}
+    calls = {call["request_id"]: call for log in logs for call in _read(data_dir, log)}
     in_order = sorted(calls.values(), key=lambda call: (call["received_at"], call["request_id"]))
     chosen = (call for call in in_order if not endpoints or call["endpoint"] in endpoints)
     return {call["request_id"]: marketplace.answer(call) for call in chosen}, marketplace.tables

@@ -104,3 +104,20 @@ def test_a_hot_farmer_and_hot_phones_are_split_into_blocks(spark, monkeypatch):
         (chance.choice([0, 0, 0, 1, 2, 3, 4]), f"phone {chance.randrange(7)}") for _ in range(400)
     ]
     assert_settles_one_by_one(spark, {0: "phone 0", 1: "phone 0", 2: "other"}, claims, block=100)
+
+
+def test_later_passes_judge_only_the_claims_that_a_change_reaches(spark, monkeypatch):
+    judged, judge = [], phones._judge
+
+    def counting(events, block):
+        judged.append(events.filter("step > 0").count())
+        return judge(events, block)
+
+    monkeypatch.setattr(phones, "_judge", counting)
+    holdings = {owner: f"phone {owner}" for owner in range(400)}
+    chain = [(owner, f"phone {owner - 1}") for owner in (1, 2, 3, 4)]
+    uncontested = [(owner, f"new phone {owner}") for owner in range(100, 300)]
+    handed_over = [(owner + 200, f"phone {owner}") for owner in range(100, 150)]
+    assert_settles_one_by_one(spark, holdings, chain + uncontested + handed_over)
+    assert judged[0] == len(chain) + 2 * len(handed_over)
+    assert len(judged) > 2 and max(judged[1:]) <= len(chain)
