@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropledger.session import STREAM_DEFAULTS, apply_defaults
 from cropledger.sources.scratch import scratch_scope
 from cropledger.sources.store import Store
 from cropledger.sources.tables import small_table
@@ -49,6 +50,7 @@ def run_stream(
             write_batch(batch)
             store.note(mark, batch_id)
 
+    apply_defaults(stream.sparkSession, STREAM_DEFAULTS)
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
