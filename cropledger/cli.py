@@ -6,13 +6,15 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from cropledger.cleaning import jobs as cleaning
 from cropledger.errors import InputError
 from cropledger.evaluation import jobs as evaluation
+from cropledger.evaluation.exports import export_csv
 from cropledger.features import jobs as features
 from cropledger.history import jobs as history
 from cropledger.marketplace import jobs as marketplace
@@ -30,11 +32,11 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """The public functions of the ``jobs`` modules that take a session first, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -43,13 +45,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(
-        prog="cropledger", description="Run a crop price job on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="cropledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         _, source, *others = inspect.signature(job).parameters.values()
         command.add_argument("source", metavar=source.name.upper(), help="where the input is")
         command.add_argument("--out", help="the folder to write to; without it nothing is kept")
+        command.add_argument("--csv", action="store_true", help="also write the result as CSV")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for option in others:
             if option.kind is inspect.Parameter.KEYWORD_ONLY:
@@ -64,20 +65,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
     """Run the job that the arguments name and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    jobs = all_jobs(modules)
+    options = vars(build_parser(jobs).parse_args(arguments))
+    as_csv = options.pop("csv")
     name, source, out_dir, shown = (options.pop(key) for key in ("job", "source", "out", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cropledger").setLevel(logging.INFO)
-    job, spark = all_jobs()[name], get_session(f"cropledger {name}")
+    job, spark = jobs[name], get_session(f"cropledger {name}")
     try:
+        if as_csv and not out_dir:
+            raise InputError("--csv needs --out")
         if "out_dir" in inspect.signature(job).parameters:
             result = job(spark, source, out_dir, **options)
         else:
             result = job(spark, source, **options)
             if out_dir:
                 result = Store(spark, out_dir).replace(name, result)
+        if as_csv:
+            export_csv({name: result}, Store(spark, out_dir))
     except InputError as error:
         print(f"cropledger {name}: {error}", file=sys.stderr)
         return 1

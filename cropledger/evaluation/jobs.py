@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropledger.evaluation import reports
+from cropledger.evaluation import exports, reports
 from cropledger.features.splits import LAST_TRAINING_YEAR, split_name
 from cropledger.operators.sampling import SEED, sample_per_group
 from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
-from cropledger.sources.tables import read_table
+from cropledger.sources.tables import load_table, read_table
 
 _PER_MODEL = ["model_name"]
 
@@ -91,5 +91,26 @@ def plot_sample(
     return sample_per_group(shown, "model_name", "forecast_id", lambda _: F.lit(points), seed)
 
 
+def export_evaluation_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tables: str | None = None
+) -> DataFrame:
+    """Write the scored forecasts and three reports as CSV, and return the files' control totals.
+
+    ``tables`` names other tables in ``data_dir`` to export instead, separated by commas: for
+    example 'predictions,metrics' in the folder of a training job.
+    """
+    if tables:
+        results = {name: load_table(spark, data_dir, name) for name in tables.split(",")}
+    else:
+        by_commodity = commodity_performance(spark, data_dir)
+        results = {
+            "prediction_errors": _scored(spark, data_dir),
+            "robust_evaluation": robust_evaluation(spark, data_dir),
+            "commodity_performance": by_commodity.orderBy("mae", "commodity", *_PER_MODEL),
+            "model_comparison": model_comparison(spark, data_dir),
+        }
+    return exports.export_csv(results, Store(spark, out_dir))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.with_errors(read_table(spark, data_dir, "forecast_log"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +59,18 @@ class CategoryMaps:
     ) -> DataFrame:
         """For each feature in ``columns``, add the column named there.
 
-        Each map is measured and joined on its own, so one large map, such as that of commodities
-        by market, does not keep the small ones from being broadcast.
+        The maps share one broadcast limit, smallest first. So a large one, such as that of
+        commodities by market, does not keep the others from being broadcast.
         """
+        sizes = {feature: self._bytes.get(feature, 0) for feature in columns}
+        smallest_first = sorted(sizes, key=sizes.get)
+        with_smaller = dict(zip(smallest_first, accumulate(map(sizes.get, smallest_first))))
         encoded = rows
         for feature, column in columns.items():
             keys = _category_keys(feature, self.null_as)
             entries = self.table.filter(F.col("feature") == feature)
             one_map = Lookup.measured(
-                entries.select(*keys, F.col(self.value).alias(column)), self._bytes.get(feature, 0)
+                entries.select(*keys, F.col(self.value).alias(column)), with_smaller[feature]
             )
             keyed, source = encoded.withColumns(keys), rows.withColumns(keys)
             joined = one_map.join(keyed, list(keys), "left", identity=identity, key_source=source)

@@ -1,5 +1,6 @@
 """Jobs that derive features, learn encodings and draw samples.
 
+They read the archive, or the ``table`` that another job made of it, such as model_ready_prices.
 Whatever is learnt comes from the years up to ``last_training_year`` alone.
 """
 
@@ -15,12 +16,12 @@ from cropledger.features import encodings, matrices, splits
 from cropledger.features.encodings import CATEGORIES, CategoryMaps
 from cropledger.features.matrices import CATEGORY_IDS, FeatureSet
 from cropledger.features.requests import RequestEncoder
+from cropledger.features.samples import learn_dictionary, save_dictionary, save_samples
 from cropledger.features.splits import LAST_TRAINING_YEAR
 from cropledger.operators.sampling import SEED
 from cropledger.schemas import NAMES
-from cropledger.sources.scratch import materialize
 from cropledger.sources.store import Store
-from cropledger.sources.tables import read_price_records, read_table
+from cropledger.sources.tables import ARCHIVE, read_price_records, read_table
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +29,10 @@ _CONFLICTS_NAMED_IN_WARNING = 20
 
 
 def build_date_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = ARCHIVE
 ) -> DataFrame:
     """Write every dated report with its calendar and season features."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     store = Store(spark, out_dir)
     with store.commit():
         written = store.replace("featured_prices", matrices.with_date_features(records))
@@ -40,10 +41,14 @@ def build_date_features(
 
 
 def time_split_report(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Report the sizes of the training, validation and test split, and log the model inputs."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     log.info("selected features: %s", ", ".join((*CATEGORIES, *matrices.PLAIN_NUMBERS)))
     return splits.split_sizes(records, last_training_year)
 
@@ -53,19 +58,24 @@ def category_dictionary(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Give each name and season of the training years a dense integer id, and save the ids."""
-    dictionary = _learn_dictionary(read_price_records(spark, data_dir), last_training_year)
-    return _save_dictionary(dictionary, Store(spark, out_dir)).table
+    dictionary = learn_dictionary(read_price_records(spark, data_dir, table), last_training_year)
+    return save_dictionary(dictionary, Store(spark, out_dir)).table
 
 
 def encode_category_ids(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Encode every dated and priced report as category ids and calendar numbers."""
-    records = read_price_records(spark, data_dir)
-    dictionary = _learn_dictionary(records, last_training_year)
+    records = read_price_records(spark, data_dir, table)
+    dictionary = learn_dictionary(records, last_training_year)
     return CATEGORY_IDS.matrix(splits.labelled(records, last_training_year), dictionary)
 
 
@@ -74,41 +84,39 @@ def prepare_training_samples(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
     seed: int = SEED,
 ) -> DataFrame:
     """Write fixed-size, id-encoded samples of the three splits, and the dictionary behind them."""
-    records = read_price_records(spark, data_dir)
-    candidates = splits.labelled(records, last_training_year)
-    drawn = splits.sample_splits(candidates, splits.SAMPLE_SIZES, seed=seed)
+    records = read_price_records(spark, data_dir, table)
     store = Store(spark, out_dir)
     with store.commit():
-        dictionary = _save_dictionary(_learn_dictionary(records, last_training_year), store)
-        samples = materialize(CATEGORY_IDS.matrix(drawn, dictionary))
-        tables = {f"{name}_sample": samples.filter(splits.in_split(name)) for name in splits.SPLITS}
-        store.replace_all(**tables)
-        store.report("sample_sizes", {name: store.rows_written(name) for name in tables})
-    return samples
+        save_dictionary(learn_dictionary(records, last_training_year), store)
+        return save_samples(records, store, last_training_year, seed)
 
 
 def sample_splits_by_fraction(
     spark: SparkSession,
     data_dir: str,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
     seed: int = SEED,
 ) -> DataFrame:
     """Draw a fixed share of the training years, the validation year and the one test year."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     candidates = splits.learnable(records, last_training_year, one_test_year=True).select(
         "record_id", "split", *NAMES, "arrival_date", "commodity_code", "modal_price"
     )
     return splits.sample_splits(candidates, splits.SAMPLE_CAPS, splits.SAMPLE_FRACTIONS, seed)
 
 
-def commodity_code_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commodity_code_map(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = ARCHIVE
+) -> DataFrame:
     """Save each commodity's code for the prediction jobs, and warn where it has several."""
-    codes = encodings.commodity_codes(read_price_records(spark, data_dir))
+    codes = encodings.commodity_codes(read_price_records(spark, data_dir, table))
     codes = Store(spark, out_dir).replace("commodity_codes", codes)
     conflicts = codes.filter("has_conflict").orderBy("commodity").take(_CONFLICTS_NAMED_IN_WARNING)
     if conflicts:
@@ -122,10 +130,11 @@ def frequency_encoding_maps(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Learn and save each name's and season's share of the training rows."""
-    maps = encodings.learn_frequencies(_training_rows(spark, data_dir, last_training_year))
+    maps = encodings.learn_frequencies(_training_rows(spark, data_dir, table, last_training_year))
     return maps.save(Store(spark, out_dir), matrices.FREQUENCIES.name).table
 
 
@@ -134,6 +143,7 @@ def amend_code_frequency(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Add the commodity codes' frequencies to the maps saved in ``out_dir``, or renew them.
@@ -141,7 +151,7 @@ def amend_code_frequency(
     The other maps stay as they are. Without ``out_dir`` they are learnt and saved first.
     """
     name = matrices.FREQUENCIES.name
-    training = _training_rows(spark, data_dir, last_training_year)
+    training = _training_rows(spark, data_dir, table, last_training_year)
     store = Store(spark, out_dir)
     if out_dir is None:
         encodings.learn_frequencies(training).save(store, name)
@@ -158,57 +168,81 @@ def target_encoding_maps(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    table: str = ARCHIVE,
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Learn smoothed mean prices of names and name pairs; save them with the overall mean."""
     feature_set = matrices.PAIR_MEAN_PRICES
-    maps = feature_set.learn(_training_rows(spark, data_dir, last_training_year))
+    maps = feature_set.learn(_training_rows(spark, data_dir, table, last_training_year))
     return maps.save(Store(spark, out_dir), feature_set.name).table
 
 
 def target_encoded_features(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Build 14 features per report: seven smoothed mean prices, the code and calendar numbers."""
-    return _matrix(matrices.MEAN_PRICES, read_price_records(spark, data_dir), last_training_year)
+    records = read_price_records(spark, data_dir, table)
+    return _matrix(matrices.MEAN_PRICES, records, last_training_year)
 
 
 def interaction_features(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Build 23 features per report, adding mean prices of name pairs and cyclic dates to the 14."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     return _matrix(matrices.PAIR_MEAN_PRICES, records, last_training_year)
 
 
 def frequency_features(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Build the serving model's 18 features per report from name frequencies and dates."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     return _matrix(matrices.FREQUENCIES, records, last_training_year, one_test_year=True)
 
 
 def prediction_request_features(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Turn hand-typed prediction requests into the serving model's features, or say why not."""
-    records = read_price_records(spark, data_dir)
+    records = read_price_records(spark, data_dir, table)
     frequencies = matrices.FREQUENCIES.learn(splits.training_rows(records, last_training_year))
     requests = read_table(spark, data_dir, "prediction_requests").dropDuplicates(["request_id"])
     return RequestEncoder(frequencies, encodings.commodity_codes(records)).encode(requests)
 
 
 def unseen_category_report(
-    spark: SparkSession, data_dir: str, *, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = ARCHIVE,
+    last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """Show how much of the later data carries names that no training row has."""
-    rows = splits.learnable(read_price_records(spark, data_dir), last_training_year)
+    rows = splits.learnable(read_price_records(spark, data_dir, table), last_training_year)
     return encodings.unseen_categories(rows, (*NAMES, "commodity_market"))
 
 
-def _training_rows(spark: SparkSession, data_dir: str, last_training_year: int) -> DataFrame:
-    return splits.training_rows(read_price_records(spark, data_dir), last_training_year)
+def _training_rows(
+    spark: SparkSession, data_dir: str, table: str, last_training_year: int
+) -> DataFrame:
+    return splits.training_rows(read_price_records(spark, data_dir, table), last_training_year)
 
 
 def _matrix(
@@ -219,14 +253,3 @@ def _matrix(
 ) -> DataFrame:
     maps = feature_set.learn(splits.training_rows(records, last_training_year))
     return feature_set.matrix(splits.learnable(records, last_training_year, one_test_year), maps)
-
-
-def _learn_dictionary(records: DataFrame, last_training_year: int) -> CategoryMaps:
-    return CATEGORY_IDS.learn(records.filter(splits.up_to_year(last_training_year)))
-
-
-def _save_dictionary(dictionary: CategoryMaps, store: Store) -> CategoryMaps:
-    with store.commit():
-        saved = dictionary.save(store, CATEGORY_IDS.name)
-        store.report("category_counts", saved.category_counts())
-    return saved

@@ -42,3 +42,8 @@ def run_stages(
         if name == only:
             return
         input_version = store.notes[mark]["version"]
+
+
+def forget_stage(store: Store, name: str) -> None:
+    """Mark a stage as unfinished, because its output has been made from some other input."""
+    store.note(f"stage_{name}", {})

@@ -1,9 +1,13 @@
 """The command line."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from cropledger.cli import all_jobs, main
 from cropledger.sources.store import Store
+from tests.odd_rows import record
 
 
 def test_every_job_has_help(capsys):
@@ -28,3 +32,17 @@ def test_a_writing_job_gets_the_output_folder(spark, data_dir, out_dir):
 def test_bad_input_ends_with_a_message(out_dir, capsys):
     assert main(["records_by_year", out_dir]) == 1
     assert "holds no table 'price_records'" in capsys.readouterr().err
+
+
+def test_jobs_run_in_turn_on_each_others_tables(spark, deliver, out_dir):
+    january = [record(price, date(2024, 1, 9)) for price in (100.0,) * 8 + (1e7,)]
+    archive = deliver(price_records=[*january, record(day=date(2024, 2, 1))])
+    steps = (
+        ["filter_price_outliers", archive],
+        ["build_date_features", out_dir, "--table", "model_ready_prices"],
+        ["build_historical_features", out_dir, "--table", "featured_prices", "--csv"],
+    )
+    assert [main([*step, "--out", out_dir, "--show", "0"]) for step in steps] == [0, 0, 0]
+    (folder,) = Store(spark, out_dir).paths("build_historical_features_csv")
+    lines = [line for file in Path(folder).glob("*.csv") for line in file.read_text().splitlines()]
+    assert "Oddland,Corner Yard,9001,2024,2,100.0,,100.0,100.0,100.0,100.0" in lines
