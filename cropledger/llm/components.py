@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.llm.batches import map_batches
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.parallel import planned_bytes
 from cropledger.sources.scratch import materialize, materialize_and_measure
 
@@ -34,9 +35,10 @@ def connect(links: DataFrame, contraction_bytes: int = CONTRACTION_BYTES) -> Dat
 
 
 def _step(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    least = materialize(links.groupBy("node").agg(F.min("parent").alias("least")))
     handed_over = links.join(least, "node").filter("parent != least").select("parent", "least")
-    skipped = least.join(least.toDF("least", "above"), "least", "left").select(
+    grandparents = Lookup.stored(least.toDF("least", "above"))
+    skipped = grandparents.join(least, ["least"], "left", identity=["node"]).select(
         "node", F.coalesce("above", "least").alias("parent"), F.isnotnull("above").alias("moved")
     )
     return skipped.union(handed_over.distinct().withColumn("moved", F.lit(True)))

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropledger.operators.lookup import Lookup
 from cropledger.operators.parallel import spread
-from cropledger.sources.scratch import scratch_path, scratch_scope
+from cropledger.sources.scratch import materialize, scratch_path, scratch_scope
 from cropledger.sources.tables import load_table, require_columns
 
 TABLES = {
@@ -56,6 +57,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return joined.drop(*(F.col(f"found.{name}") for name in IDENTITY))
 
 
+def with_summary(
+    rows: DataFrame, summary: DataFrame, keys: list[str], identity: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary of their groups. A hot group is dealt out by ``identity``."""
+    return Lookup.stored(materialize(summary)).join(rows, keys, how, identity=identity)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from cropledger.llm.arrays import bounds_of
 from cropledger.llm.batches import map_groups, with_computed
 from cropledger.llm.components import connect
-from cropledger.llm.corpus import IDENTITY, identity, keep_only_result, whole_text, with_findings
+from cropledger.llm.corpus import (
+    IDENTITY,
+    identity,
+    keep_only_result,
+    whole_text,
+    with_findings,
+    with_summary,
+)
 from cropledger.llm.sketches import Shingles, Similarity, join_similar
 from cropledger.operators.keyed import first_per_key
 from cropledger.sources.scratch import materialize, materialize_and_measure
@@ -95,7 +102,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.ceil(F.size("sketch") * similarity.least_shared / similarity.sketch_size)
     postings = nodes.select("node", needed.alias("needed"), "sketch")
     postings = postings.select("node", "needed", F.explode("sketch").alias("value"))
-    common = postings.groupBy("value").count().filter("count > 1")
+    # Adaptive execution can split a hot value only if both sides are shuffled for the join.
+    common = materialize(postings.groupBy("value").count().filter("count > 1"))
     # Of the values that two candidates share, the rarest is among neither's needed - 1 commonest.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     listed = materialize(
@@ -105,7 +113,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("value", "node")
     )
     lists = listed.groupBy("value").agg(F.min("node").alias("home"), F.count("*").alias("length"))
-    return listed.join(lists.filter("length > 1"), "value").select("home", "node").distinct()
+    shared = with_summary(listed, lists.filter("length > 1"), ["value"], ["node"])
+    return shared.select("home", "node").distinct()
 
 
 def _texts(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def _link(
     compare = partial(_compare_blocks, similarity=similarity)
     for step in count():
         drawn, measured = materialize_and_measure(
-            _draw_probes(members, _PROBE_GROWTH**step), left=F.count_if("stays")
+            _draw_probes(materialize(members), _PROBE_GROWTH**step), left=F.count_if("stays")
         )
         meetings = _meetings(drawn).join(texts.select("node", "text"), "node")
         links = materialize(
@@ -151,7 +160,7 @@ def _draw_probes(members: DataFrame, most_blocks: int) -> DataFrame:
     )
     draw = F.pmod(F.xxhash64("node", F.lit(most_blocks)), "outer_blocks")
     probes = F.when((F.col("component") != F.col("largest")) & (draw < most_blocks), draw)
-    return members.join(sizes.filter("outer_blocks > 0"), "home").select(
+    return with_summary(members, sizes.filter("outer_blocks > 0"), ["home"], ["node"]).select(
         *members.columns,
         "blocks",
         F.pmod(F.xxhash64("node"), "blocks").alias("own_block"),
@@ -189,5 +198,5 @@ def _named_groups(placed: DataFrame) -> DataFrame:
     groups = placed.groupBy("group").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("group_size")
     )
-    named = placed.join(groups, "group").drop("group")
+    named = with_summary(placed, groups, ["group"], IDENTITY).drop("group")
     return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
