@@ -32,6 +32,7 @@ from cropledger.llm.corpus import (
     shuffle_partitions,
     whole_text,
     with_findings,
+    with_summary,
 )
 from cropledger.llm.windows import WORD_BYTES, anchor_runs, seen_earlier, window_starts
 from cropledger.sources.scratch import materialize, materialize_and_measure
@@ -122,7 +123,8 @@ def _deal(pieces: DataFrame, width: int, anchor_width: int, block_bytes: int) ->
     blocks = max(needed, shuffle_partitions(pieces.sparkSession))
     loads = regions.groupBy("home").agg(F.ceil(F.sum("size") / block_bytes).alias("shards"))
     shard = F.pmod(F.xxhash64("piece", "offset"), F.coalesce("shards", F.lit(1)))
-    routed = regions.join(loads.filter("shards > 1"), "home", "left").select(
+    weighed = with_summary(regions, loads.filter("shards > 1"), ["home"], ["piece"], "left")
+    routed = weighed.select(
         "piece",
         "offset",
         "size",
@@ -152,8 +154,9 @@ def _shared_regions(pieces: DataFrame, width: int, anchor_width: int) -> DataFra
     homes = anchors.groupBy("anchor").agg(
         F.min("piece").alias("home"), F.sum("places").alias("places")
     )
-    # Adaptive execution splits a hot anchor here, because the next step shuffles anyway.
-    shared = anchors.join(homes.filter("places > 1").hint("shuffle_hash"), "anchor").select(
+    # Adaptive execution can split a hot anchor only if both sides are shuffled for the join.
+    homes = materialize(homes.filter("places > 1").drop("places"))
+    shared = anchors.join(homes.hint("shuffle_hash"), "anchor").select(
         "piece", "home", F.col("offset").alias("start"), F.expr("offset + windows AS end")
     )
     return _merge_touching(shared, ["piece", "home"])
