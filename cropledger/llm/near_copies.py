@@ -34,6 +34,7 @@ from cropledger.llm.corpus import (
     with_summary,
 )
 from cropledger.llm.sketches import Shingles, Similarity, join_similar
+from cropledger.operators.columns import explode_range
 from cropledger.operators.keyed import first_per_key
 from cropledger.sources.scratch import materialize, materialize_and_measure
 
@@ -172,10 +173,11 @@ def _draw_probes(members: DataFrame, most_blocks: int) -> DataFrame:
 
 def _meetings(drawn: DataFrame) -> DataFrame:
     """A member's row for each meeting of a probe block and a block that it belongs to."""
-    as_member = "transform(sequence(0L, probe_blocks - 1), n -> (n AS probes, own_block AS block))"
-    as_probe = "transform(sequence(0L, blocks - 1), n -> (own_probes AS probes, n AS block))"
-    meetings = f"if(own_probes IS NULL, {as_member}, array_union({as_member}, {as_probe}))"
-    return drawn.select("*", F.inline(F.expr(meetings))).selectExpr(
+    first, probing = F.lit(0), drawn.dropna(subset="own_probes")
+    at_home = explode_range(drawn, first, F.col("probe_blocks") - 1, "probes")
+    away = explode_range(probing, first, F.col("blocks") - 1, "block").filter("block != own_block")
+    at_home = at_home.withColumn("block", F.col("own_block"))
+    return at_home.unionByName(away.withColumn("probes", F.col("own_probes"))).selectExpr(
         "home",
         "probes",
         "block",
