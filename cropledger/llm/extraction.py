@@ -73,7 +73,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
         main = page.main_zone()
         lines = {
             "hashes": [xxh3_64_intdigest(line.encode()) >> 1 for line in page.lines],
-            "lengths": [len(line) * (zone == main) for line, zone in zip(page.lines, page.zones)],
+            "lengths": [len(line) * (zone >= main) for line, zone in zip(page.lines, page.zones)],
             "is_article": main == Zone.ARTICLE,
         }
         return {"digest": _digest(page), "outline": lines}

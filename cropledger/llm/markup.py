@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
@@ -42,6 +43,9 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related share sharing sidebar social sponsor sponsored
     subscribe""".split()
 )
+# Names made of these words mark the main part, unless the rest has five times its text.
+_MAIN_WORDS = frozenset("article body content entry main post story".split())
+_LEAST_MAIN_SHARE = 0.2
 # A name with one of these words tells something about the page, not what the element is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
@@ -68,12 +72,17 @@ class Page:
     links: list[str] = field(default_factory=list)
 
     def main_zone(self) -> Zone:
-        """The article if there is one, else the main element, else the body."""
-        return max((Zone.BODY, *self.zones))
+        """The least zone of the main text: the article, else the main part, else the body."""
+        sizes = Counter()
+        for line, zone in zip(self.lines, self.zones):
+            sizes[zone] += len(line)
+        if sizes[Zone.ARTICLE]:
+            return Zone.ARTICLE
+        return Zone.MAIN if sizes[Zone.MAIN] > _LEAST_MAIN_SHARE * sizes[Zone.BODY] else Zone.BODY
 
     def main_lines(self) -> list[str]:
         main = self.main_zone()
-        return [line for line, zone in zip(self.lines, self.zones) if zone == main]
+        return [line for line, zone in zip(self.lines, self.zones) if zone >= main]
 
 
 def parse_page(html: str | None) -> Page:
@@ -171,6 +180,8 @@ class _Reader:
         # The headline belongs to the article even if it stands in the article's own header.
         if name == "h1" and self.open and self.open[-1][1] == Zone.ARTICLE:
             return Zone.ARTICLE
+        if self.zone == Zone.BODY and attributes and any(map(_names_main, _names(attributes))):
+            return Zone.MAIN
         return self.zone
 
     def _note_metadata(self, name: str, attributes: dict[str, str]) -> None:
@@ -200,11 +211,23 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _is_furniture(attributes: dict[str, str]) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    return attributes.get("role") in _FURNITURE_ROLES or any(map(_names_furniture, names))
+    role = attributes.get("role")
+    return role in _FURNITURE_ROLES or any(map(_names_furniture, _names(attributes)))
+
+
+def _names(attributes: dict[str, str]) -> Iterator[tuple[str, ...]]:
+    """The words of each of an element's class names and of its id."""
+    return map(_words, f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
+def _words(name: str) -> tuple[str, ...]:
+    return tuple(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _names_furniture(words: tuple[str, ...]) -> bool:
     return _QUALIFIERS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words[:1] + words[-1:])
+
+
+def _names_main(words: tuple[str, ...]) -> bool:
+    return bool(words) and _MAIN_WORDS.issuperset(words)

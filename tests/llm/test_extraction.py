@@ -25,7 +25,8 @@ def unmarked(*lines: str) -> str:
 
 
 def texts_of(spark, rows, clashing="") -> list[str]:
-    return [row.text for row in with_main_text(pages(spark, rows, clashing)).sort("page_id").collect()]
+    extracted = with_main_text(pages(spark, rows, clashing))
+    return [row.text for row in extracted.sort("page_id").collect()]
 
 
 @given(LINES, LINES)
@@ -53,6 +54,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("out<main>in<article><header><h1>t</h1>by</header>x</article></main>", ["t", "x"]),
         ("<article>x<div id=userComments><article>y</article></div></article>", ["x"]),
         ("<ul><li class=menu>m<li>x</ul><p><a href=/>one</a> | <a>two</a>", ["x"]),
+        ("<div>offer</div><div class='wide post-content'><p>story</div>", ["story"]),
+        ("<div id=content>a</div><div>a long story</div>", ["a", "a long story"]),
         ("<form><article>x</article></form>", ["x"]),
         ("<b><nav>m</b>n</nav>x&#" + "9" * 5000 + ";<p y='", ["x�"]),
     ],
