@@ -19,7 +19,7 @@ from cropledger.llm.derivatives import derive_records
 from cropledger.llm.extraction import with_main_text
 from cropledger.llm.language_model import LanguageModel
 from cropledger.llm.near_copies import near_copy_groups
-from cropledger.llm.packing import SEQUENCE_TOKENS, cut_into_pieces, pack
+from cropledger.llm.packing import SEQUENCE_TOKENS, assemble_sequences, cut_into_pieces, pack
 from cropledger.llm.repeats import WINDOW_BYTES, remove_repeats
 from cropledger.llm.vocabulary import load_vocabulary
 from cropledger.llm.warc_files import read_warc, write_warc
@@ -64,13 +64,14 @@ def remove_repeated_passages(
     """Remove from each document the passages of ``width`` bytes or more that occurred earlier.
 
     A row has the document's bytes, those removed, the removed spans, and a digest of what is left.
+    What is left is written to ``cleaned_texts``.
     """
     cleaned = remove_repeats(_texts(spark, data_dir), width)
-    n_bytes = F.octet_length(whole_text()).cast("bigint")
-    result = cleaned.select(
+    cleaned = cleaned.withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint"))
+    result = _deliver(out_dir, cleaned_texts=cleaned.drop("text")).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "spans",
@@ -88,13 +89,17 @@ def group_near_copies(spark: SparkSession, data_dir: str, out_dir: str | None =
 def tokenize_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tokenizer: str | None = None
 ) -> DataFrame:
-    """Encode and decode each document, and give its token count and digests of both results."""
+    """Encode and decode each document, and give its token count and digests of both results.
+
+    The ids themselves are written to ``token_ids``.
+    """
     coded = with_round_trip(_texts(spark, data_dir), load_vocabulary(tokenizer))
-    result = coded.select(
+    coded = coded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    result = _deliver(out_dir, token_ids=coded).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
     return _deliver(out_dir, tokenize_documents=result)
 
@@ -141,10 +146,15 @@ def grade_documents(
 
 
 def group_exact_copies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group documents that differ in white space at most, and keep the longest of each."""
-    groups = CopyIndex.build(_texts(spark, data_dir)).groups()
+    """Group documents that differ in white space at most, and keep the longest of each.
+
+    The index is saved too, for ``CopyIndex.load`` to check later documents against.
+    """
+    index = CopyIndex.build(_texts(spark, data_dir))
+    if out_dir is not None:
+        index.save(Store(spark, out_dir))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    result = groups.select("doc_id", "keep_id", "group_size", "kept", digest)
+    result = index.groups().select("doc_id", "keep_id", "group_size", "kept", digest)
     return _deliver(out_dir, group_exact_copies=result)
 
 
@@ -156,10 +166,17 @@ def pack_documents(
     tokenizer: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
-    """Place all documents' tokens in as few sequences as possible: one row per piece."""
+    """Place all documents' tokens in as few sequences as possible: one row per piece.
+
+    The sequences with their ids are written to ``packed_sequences``.
+    """
     pieces = cut_into_pieces(_texts(spark, data_dir), load_vocabulary(tokenizer), capacity)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return _deliver(out_dir, pack_documents=pack(summed, capacity))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if out_dir is None:
+        return pack(pieces.drop("ids"), capacity)
+    placed = pack(pieces, capacity)
+    sequences = assemble_sequences(placed)
+    return _deliver(out_dir, pack_documents=placed.drop("ids"), packed_sequences=sequences)
 
 
 def build_archive_derivatives(

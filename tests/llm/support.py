@@ -23,7 +23,8 @@ Docs = list[tuple[int | None, str | None]]
 
 def prose(words: int, seed: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefgé", k=chance.randint(3, 7))) for _ in range(words))
+    letters = (chance.choices("abcdefgé", k=chance.randint(3, 7)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def documents(spark: SparkSession, rows: Docs, clashing: str = "") -> DataFrame:

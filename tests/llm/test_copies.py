@@ -53,8 +53,8 @@ def test_the_job_agrees_with_sql(spark, corpus_dir, corpus_duck, as_on_a_cluster
 
 
 def test_equal_digests_do_not_merge_different_contents(spark, monkeypatch):
-    keys = copies._keys
-    monkeypatch.setattr(copies, "_keys", lambda docs: keys(docs).withColumn("digest", F.lit(digest(0))))
+    keys, same = copies._keys, F.lit(digest(0))
+    monkeypatch.setattr(copies, "_keys", lambda docs: keys(docs).withColumn("digest", same))
     index = CopyIndex.build(documents(spark, [(1, "ab"), (2, "cd"), (3, "a b")]))
     assert keepers(index) == {1: 3, 2: 2, 3: 3}
 

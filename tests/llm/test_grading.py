@@ -47,7 +47,7 @@ def test_the_training_sample_keeps_to_both_bounds(spark, monkeypatch):
 
 def test_without_usable_ratings_all_grades_are_equally_likely(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None), (2, "")], "grade features values")
-    ratings = spark.createDataFrame([(1, None), (2, 7), (9, 0), (None, 1)], "doc_id long, grade int")
+    ratings = spark.createDataFrame([(1, None), (2, 7), (9, 0), (None, 1)], ["doc_id", "grade"])
     graded = grading.with_grades(docs, grading.fit_grader(docs, ratings)).toPandas()
     assert list(graded.expected_grade) == pytest.approx([1] * 4, abs=0.01)
     assert list(graded.tail_probability) == pytest.approx([1 / 3] * 4, abs=0.01)

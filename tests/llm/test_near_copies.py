@@ -38,7 +38,7 @@ def test_the_job_finds_the_components_of_all_pairs(spark, corpus_dir):
 
 def test_large_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypatch):
     passes, draw = [], near_copies._draw_probes
-    monkeypatch.setattr(near_copies, "_draw_probes", lambda *given: passes.append(1) or draw(*given))
+    monkeypatch.setattr(near_copies, "_draw_probes", lambda *args: passes.append(1) or draw(*args))
     chance, base, chain = random.Random(2), prose(120, 0), [prose(100, 1)]
     for _ in range(25):
         chain.append(edited(chain[-1], 2, chance))
@@ -54,8 +54,8 @@ def test_large_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypatc
 
 
 def test_texts_without_words_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (5, "A\nb"), (None, "a b"), (6, "É")]
-    docs = documents(spark, [*rows, (7, "é")], "node kept text_hash sketch")
+    rows = [(1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (5, "A\nb"), (None, "a b")]
+    docs = documents(spark, [*rows, (6, "É"), (7, "é")], "node kept text_hash sketch")
     kept = near_copies.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, 4, 6, 7]

@@ -71,7 +71,8 @@ def test_sequences_hold_every_row_whole(spark):
     for sequence in packing.assemble_sequences(placed).collect():
         ids = np.frombuffer(sequence.ids, packing.ID_TYPE).tolist()
         assert len(ids) == sequence.length <= 8
-        found += [(it.doc_id or 0, it.piece, ids[it.offset :][: it.length]) for it in sequence.pieces]
+        for offset, length, doc_id, piece in sequence.pieces:
+            found.append((doc_id or 0, piece, ids[offset : offset + length]))
     a, b, c = library_ids(" a b c")
     assert sorted(found) == [
         (0, 0, [2]),

@@ -36,7 +36,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, out_d
     passing = jobs.apply_quality_rules(spark, corpus_dir).filter("kept")
     assert set(sound) == {row.doc_id for row in passing.collect()}
     best_last = sorted(sound, key=lambda key: (len(sound[key]), -key))
-    assert set(distinct) == set({"".join(WORD.findall(sound[key])): key for key in best_last}.values())
+    keeper_of = {"".join(WORD.findall(sound[key])): key for key in best_last}
+    assert set(distinct) == set(keeper_of.values())
     assert set(dissimilar) == set(near_components(list(distinct.items())).values())
     left = without_repeats(list(dissimilar.items()), 100)
     assert cut == {key: kept.decode(errors="ignore") for key, (kept, _) in left.items() if kept}
@@ -53,13 +54,13 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, out_d
 
 
 def test_stages_pass_clashing_columns_on_and_settle_repeated_rows(spark, out_dir):
-    clashing = "kept n_words failed_bits given spans kept_text text_hash digest"
+    clashing = "kept n_words failed_bits given spans kept_text text_hash digest doc found"
     rows = [(1, prose(30, 1))] * 2 + [(None, prose(30, 2)), (2, None), (3, prose(60, 1))]
     docs, store = documents(spark, rows, clashing), Store(spark, out_dir)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = store.replace(name, stage(spark, docs, out_dir))
     expected = [(None, prose(30, 2)), (1, prose(30, 1)), (3, prose(60, 1)[len(prose(30, 1)) :])]
-    assert rows_of(docs.sort("doc_id")) == [(*row, *["own"] * 8) for row in expected]
+    assert rows_of(docs.sort("doc_id")) == [(*row, *["own"] * 10) for row in expected]
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
