@@ -6,6 +6,9 @@ next stage's ``docs``. All stages but the last return the columns that they were
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from cropledger.llm.repeats import remove_repeats
 from cropledger.llm.rules import STANDARD, with_ledger
 from cropledger.llm.vocabulary import load_vocabulary
 from cropledger.operators.parallel import spread
-from cropledger.sources.scratch import scratch_scope
+from cropledger.plans.stages import run_stages
+from cropledger.session import get_session
 from cropledger.sources.store import Store
 from cropledger.sources.tables import table_version
 
@@ -75,18 +79,28 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     ``out_dir`` gets one table per stage. A run that was interrupted goes on there after its last
     finished stage, as long as the documents are the same.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    store, version = Store(spark, out_dir), table_version(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if store.notes.get(name, {}).get("documents") != version:
-            with scratch_scope(spark), store.commit():
-                store.replace(name, stage(spark, docs, sf_dir))
-                store.report(name, {"documents": version, "rows": store.rows_written(name)})
-        result = store.read(name)
-        docs = spread(result, "doc_id")
-    return result
+    store, names = Store(spark, out_dir), [name for name, _ in STAGES]
+
+    def apply(source: str | None, target: str) -> None:
+        if source is None:
+            docs = read_corpus_table(spark, sf_dir, "documents")
+        else:
+            docs = spread(store.read(source), "doc_id")
+        store.replace(target, dict(STAGES)[target](spark, docs, sf_dir))
+
+    stages = {name: partial(apply, source, name) for source, name in zip([None, *names], names)}
+    run_stages(store, stages, table_version(spark, sf_dir, "documents"))
+    return store.read(names[-1])
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Id and text, and the whole row as ``given``, where no added column can replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the table documents")
+    parser.add_argument("--out", required=True, help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data_dir, arguments.out)
