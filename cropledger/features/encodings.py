@@ -72,8 +72,12 @@ class CategoryMaps:
             one_map = Lookup.measured(
                 entries.select(*keys, F.col(self.value).alias(column)), with_smaller[feature]
             )
-            keyed, source = encoded.withColumns(keys), rows.withColumns(keys)
-            joined = one_map.join(keyed, list(keys), "left", identity=identity, key_source=source)
+            # A map that has counted its categories knows the hot ones without a look at the rows.
+            counts = {"key_source": entries, "key_weight": "records"}
+            if "records" not in entries.columns:
+                counts = {"key_source": rows.withColumns(keys)}
+            keyed = encoded.withColumns(keys)
+            joined = one_map.join(keyed, list(keys), "left", identity=identity, **counts)
             encoded = joined.drop(*keys)
         default = F.lit(self.default)
         return encoded.withColumns({name: F.coalesce(name, default) for name in columns.values()})

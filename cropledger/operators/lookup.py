@@ -61,29 +61,31 @@ class Lookup:
         identity: Sequence[str],
         null_safe: bool = False,
         key_source: DataFrame | None = None,
+        key_weight: str | None = None,
     ) -> DataFrame:
         """``rows.join(table, keys, how)``, for inner, left, left_semi and left_anti joins.
 
         If the rows must be shuffled, those of a hot key are dealt out to many tasks by their
         ``identity`` columns, and each task gets a copy of the key's lookup row. This at most
-        doubles the lookup table. ``key_source`` can offer a cheaper way to count the rows' keys.
+        doubles the lookup table. ``key_source`` can offer a cheaper way to count the rows' keys;
+        if it has counted them already, ``key_weight`` names the column with the counts.
         """
         join = join_null_safe if null_safe else DataFrame.join
         if self.is_small:
             return join(rows, self.table, list(keys), how)
-        salts = _salts(rows if key_source is None else key_source, keys)
+        salts = _salts(rows if key_source is None else key_source, keys, key_weight)
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _salts(rows: DataFrame, keys: Sequence[str], weight: str | None) -> Column:
     """For a row's key, how many average buckets' worth of rows its bucket holds; at least 1."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
     # As text, equal keys hash alike even if the two sides store them in different widths.
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), buckets).cast("int")
-    load = dict(rows.groupBy(bucket).count().collect())
+    load = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
     total = max(1, sum(load.values()))
     shares = (max(1, load.get(number, 0) * buckets // total) for number in range(buckets))
     return constant_array(shares, "int")[bucket]
