@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cropledger.functions.text import strip
 from cropledger.marketplace import calls as api
-from cropledger.marketplace import forms, reads, refusals, writes
+from cropledger.marketplace import forms, new_ids, reads, refusals, writes
 from cropledger.marketplace.calls import ARRIVAL, is_call_to
 from cropledger.marketplace.forms import Form
 from cropledger.marketplace.phones import settle_claims
@@ -61,35 +61,30 @@ def replay_farmers(calls: DataFrame, farmers: DataFrame, new_ids_known: bool) ->
 
     # Which farmer a new id denotes depends on the outcomes, and the other way round. As with the
     # phones, a guess is refined until it confirms itself; usually no update names a new id.
-    unplaced = addressed.filter(~registers & (F.col("farmer_id") > highest))
-    placed, placements = addressed, unplaced.select("step", "owner").limit(0)
+    unplaced = addressed.filter(~registers & forms.is_valid() & (F.col("farmer_id") > highest))
+    placed, guessed = addressed, unplaced.selectExpr("step", "step AS registered").limit(0)
     while True:
-        decided, new_ids = _decide_farmer_writes(placed, holdings, highest)
+        decided, ids = _decide_farmer_writes(placed, holdings, highest)
         if not new_ids_known:
             return decided
-        registered = Lookup.stored(new_ids.select(F.col("new_id").alias("farmer_id"), "owner"))
-        implied = materialize(
-            registered.join(unplaced.drop("owner"), ["farmer_id"], identity=["step"])
-            .filter(F.col("owner") - highest < F.col("step"))
-            .select("step", "owner")
-        )
-        if implied.exceptAll(placements).union(placements.exceptAll(implied)).isEmpty():
+        first_wrong = new_ids.first_difference(guessed, new_ids.placements(unplaced, ids))
+        if first_wrong is None:
             return decided
-        placements = implied
-        placed = addressed.join(implied.withColumnRenamed("owner", "new_owner"), "step", "left")
-        placed = placed.withColumn("owner", F.coalesce("owner", "new_owner")).drop("new_owner")
+        ids = new_ids.corrected(materialize(decided), farmers, highest, first_wrong)
+        guessed = new_ids.placements(unplaced, ids)
+        owner = F.coalesce("owner", F.col("registered") + highest)
+        placed = addressed.join(guessed, "step", "left").withColumn("owner", owner)
 
 
 def _decide_farmer_writes(
     calls: DataFrame, holdings: DataFrame, highest: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The calls with their outcomes, and the ``new_id`` of each ``owner`` that was registered."""
+    """The calls with their outcomes, and the ``new_id`` of each step that registered a farmer."""
     registers = is_call_to("create_farmer")
     claims = calls.filter(forms.is_valid() & F.col("owner").isNotNull())
     settled = settle_claims(claims.select("step", "owner", strip("phone").alias("phone")), holdings)
     registrations = settled.filter(F.col("granted") & (F.col("owner") == F.col("step") + highest))
-    new_ids = number_rows(registrations.select("step", "owner"), [], ["step"], "new_id")
-    new_ids = new_ids.withColumn("new_id", F.col("new_id") + highest)
+    ids = new_ids.numbered(registrations, highest)
     outcome = (
         F.when(~forms.is_valid(), api.VALIDATION_ERROR)
         .when(F.col("owner").isNull(), api.NOT_FOUND)
@@ -99,7 +94,7 @@ def _decide_farmer_writes(
     conflict = F.when(F.col("owner").isNull(), "farmer_id").when(~F.col("granted"), "phone")
     decided = (
         calls.join(settled.select("step", "granted"), "step", "left")
-        .join(new_ids.drop("owner"), "step", "left")
+        .join(ids, "step", "left")
         .select(
             *ARRIVAL,
             "step",
@@ -111,7 +106,7 @@ def _decide_farmer_writes(
             *CONTACT_FIELDS,
         )
     )
-    return decided, new_ids
+    return decided, ids
 
 
 class LogReplay:

@@ -5,11 +5,13 @@ import random
 from datetime import date
 
 import pyarrow as pa
+import pytest
 
-from cropledger.marketplace import jobs, phones
+from cropledger.marketplace import jobs, new_ids, phones, replay
 from cropledger.marketplace.calls import ID_COLUMNS
 from cropledger.marketplace.replay import FARMER_WRITES
 from cropledger.sources.store import Store
+from cropledger.sources.tables import read_table
 from tests import one_by_one
 from tests.odd_rows import WANT, call, contact, offer
 from tests.support import assert_same_rows, rows_of
@@ -76,6 +78,30 @@ def test_calls_see_rows_only_between_their_creation_and_deletion(spark, deliver,
     assert_replays_one_by_one(spark, deliver(api_requests=log, **tables), out_dir)
 
 
+@pytest.mark.parametrize("stretch, most_guesses", [(1000, 2), (45, 4)])
+def test_a_chain_through_new_ids_needs_one_guess_per_stretch(
+    stretch, most_guesses, spark, deliver, monkeypatch
+):
+    guesses, settle = [], replay.settle_claims
+    monkeypatch.setattr(replay, "settle_claims", lambda *args: guesses.append(1) or settle(*args))
+    monkeypatch.setattr(new_ids, "STEPS_PER_STRETCH", stretch)
+    log = []
+    for farmer in range(2, 32):
+        old, new = (str(first + farmer) for first in (6_000_000_000, 7_000_000_000))
+        log += [
+            call("create_farmer", contact(old)),
+            call("update_farmer", contact(new), farmer_id=2 * farmer - 2),
+            call("create_farmer", contact(old)),
+            call("update_farmer", contact(new), farmer_id=1),
+        ]
+    folder = deliver(api_requests=log, farmers=[contact("6000000001", farmer_id=1)])
+    calls, farmers = (read_table(spark, folder, name) for name in ("api_requests", "farmers"))
+    decided = replay.replay_farmers(replay.in_steps(calls), farmers, new_ids_known=True)
+    outcomes = [row.outcome for row in decided.sort("step").collect()]
+    assert outcomes == ["CREATED", "UPDATED", "CREATED", "DATABASE_ERROR"] * 30
+    assert len(guesses) <= most_guesses
+
+
 def assert_settles_one_by_one(spark, holdings: dict, claims: list, **options) -> None:
     held, expected = dict(holdings), []
     for step, (owner, phone) in enumerate(claims, 1):
