@@ -23,8 +23,10 @@ from cropledger.llm.corpus import (
     shuffle_partitions,
     whole_text,
     with_findings,
+    with_summary,
 )
 from cropledger.llm.cuckoo import CuckooFilter
+from cropledger.operators.lookup import Lookup
 from cropledger.sources.scratch import materialize, materialize_and_measure
 from cropledger.sources.store import Store
 
@@ -96,7 +98,8 @@ class CopyIndex:
         asked = self.filters.select("shard", "fingerprints").unionByName(
             _by_shard(keys, self.shards), allowMissingColumns=True
         )
-        hits = materialize(map_groups(asked, ["shard"], _probe_shard, "digest binary"))
+        probed = map_groups(asked, ["shard"], _probe_shard, "digest binary")
+        hits = Lookup.stored(materialize(probed))
         live = _contents(self.texts, self.keys, hits).select("digest", "content").distinct()
         known = _contents(docs, keys, hits).join(live, ["digest", "content"], "left_semi")
         return with_findings(docs, known.select(*IDENTITY), "left_anti")
@@ -107,19 +110,19 @@ class CopyIndex:
         Of equal texts, the one with the most code points is kept, then the one with the lowest
         id; a null id comes last. Every row counts, and rows that tie in both are all kept.
         """
-        hits = self.filters.select(F.explode("hits").alias("digest"))
+        hits = Lookup.stored(materialize(self.filters.select(F.explode("hits").alias("digest"))))
         bucketed = _contents(self.texts, self.keys, hits)
         groups = bucketed.groupBy("digest", "content").agg(
             F.min("precedence").alias("best"), F.count("*").alias("group_size")
         )
-        verified = bucketed.join(groups, ["digest", "content"]).select(
+        verified = with_summary(bucketed, groups, ["digest", "content"], IDENTITY).select(
             *IDENTITY,
             "digest",
             F.col("best.doc_id").alias("keep_id"),
             "group_size",
             (F.col("precedence") == F.col("best")).alias("kept"),
         )
-        single = self.keys.join(hits, "digest", "left_anti")
+        single = hits.join(self.keys, ["digest"], "left_anti", identity=IDENTITY)
         return verified.union(single.select(*IDENTITY, "digest", "doc_id", F.lit(1), F.lit(True)))
 
     @classmethod
@@ -140,9 +143,9 @@ def _keys(docs: DataFrame) -> DataFrame:
     return digested.select(*identity(), "digest")
 
 
-def _contents(docs: DataFrame, keys: DataFrame, hits: DataFrame) -> DataFrame:
+def _contents(docs: DataFrame, keys: DataFrame, hits: Lookup) -> DataFrame:
     """The content of each row whose digest is a hit."""
-    suspects = keys.join(hits, "digest", "left_semi").distinct()
+    suspects = hits.join(keys, ["digest"], "left_semi", identity=IDENTITY).distinct()
     precedence = F.struct(
         (-F.length(whole_text())).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id"
     )
