@@ -33,8 +33,10 @@ def spread(table: DataFrame, *identity: str) -> DataFrame:
     return table.repartition(tasks, *identity)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
