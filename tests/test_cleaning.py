@@ -113,6 +113,10 @@ AWKWARD_PATHS = [
 ]
 
 
+def paths_in(result) -> set[str]:
+    return {row.file_path for row in result.collect()}
+
+
 def file_lines(files: dict[str, list[str]]) -> list[dict]:
     return [
         {"file_path": path, "line_no": number, "line_text": text}
@@ -126,7 +130,7 @@ def test_every_file_of_a_line_table_is_read_whatever_its_name(spark, deliver):
     folder = deliver(price_file_lines=file_lines(files))
     for job in (jobs.read_price_files, jobs.clean_price_files, jobs.import_price_files):
         assert sorted(row.variety for row in job(spark, folder).collect()) == sorted(files)
-    assert {row.file_path for row in jobs.inspect_price_files(spark, folder).collect()} == set(files)
+    assert paths_in(jobs.inspect_price_files(spark, folder)) == set(files)
 
 
 def test_a_real_folder_reports_the_files_that_it_cannot_read(spark, tmp_path, caplog):
@@ -134,7 +138,7 @@ def test_a_real_folder_reports_the_files_that_it_cannot_read(spark, tmp_path, ca
     readable, unread = AWKWARD_PATHS[::5], AWKWARD_PATHS[1:5]
     statuses = dict(rows_of(jobs.check_file_headers(spark, folder).select("file_path", "status")))
     assert statuses == dict.fromkeys(readable, "accepted") | dict.fromkeys(unread, "unread")
-    assert {row.file_path for row in jobs.read_price_files(spark, folder).collect()} == set(readable)
+    assert paths_in(jobs.read_price_files(spark, folder)) == set(readable)
     assert all(path in caplog.text for path in unread)
     with pytest.raises(MissingColumnsError, match="_late.csv lacks a name"):
         jobs.check_file_headers(spark, folder, strict=True)
@@ -226,7 +230,7 @@ def test_a_delivery_rewrites_only_its_months_and_a_failed_one_none(
 
     merged = jobs.merge_price_deliveries(spark, folder, out_dir).select("modal_price", "action")
     assert sorted(rows_of(merged)) == [(7, "kept"), (7, "kept"), (100, "updated")]
-    assert [month for month, path in month_folders().items() if path != before[month]] == ["2024-03"]
+    assert [month for month, _ in month_folders().items() - before.items()] == ["2024-03"]
     superseded = Store(spark, out_dir).superseded_paths("current_reports")
     assert before["2024-03"] in superseded
     assert not any(path.startswith(old) for path in month_folders().values() for old in superseded)

@@ -11,6 +11,8 @@ from cropledger.sources.store import Store
 from tests.odd_rows import forecast
 from tests.support import assert_same_rows, rows_of
 
+EXPORTS = ("prediction_errors", "robust_evaluation", "commodity_performance", "model_comparison")
+
 # Made-up names that CSV writers tend to get wrong.
 NAMES = ['a,"b"', "back\\", '\\"', "two\nlines", "a\r\nb", "a\rb", " pad\t", "#é😀", '""', "", None]
 
@@ -23,7 +25,7 @@ def amount(value) -> float:
 
 def test_control_totals_describe_the_four_results(spark, data_dir, duck):
     expected = []
-    for name in "prediction_errors robust_evaluation commodity_performance model_comparison".split():
+    for name in EXPORTS:
         result = duck.sql(getattr(sql, name.upper()))
         for number, (column, values) in enumerate(zip(result.columns, zip(*result.fetchall())), 1):
             filled = [amount(value) for value in values if value not in (None, "")]

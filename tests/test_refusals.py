@@ -45,7 +45,7 @@ def test_numbers_in_text_fields_stay_as_they_were_sent(spark, deliver):
 def test_each_kind_of_refusal_is_explained(spark, deliver):
     cases = [
         (call("create_farmer", "[]"), "VALIDATION_ERROR", "bad_body", "body"),
-        (call("create_farmer", contact(" ", name=None)), "VALIDATION_ERROR", "missing", "name,phone"),
+        (call("create_farmer", contact(" ", name="")), "VALIDATION_ERROR", "missing", "name,phone"),
         (call("create_farmer", contact("")), "VALIDATION_ERROR", "missing", "phone"),
         (call("create_farmer", contact("1")), "VALIDATION_ERROR", "invalid", "phone"),
         (call("create_farmer", FARMERS[0]), "DUPLICATE_RESOURCE", "phone_taken", "phone"),
@@ -71,7 +71,7 @@ def test_each_kind_of_refusal_is_explained(spark, deliver):
 
 def test_the_refusals_of_both_logs_are_those_of_calls_made_one_by_one(spark, data_dir):
     outcomes, _ = one_by_one.replay(data_dir, logs=("api_requests", "session_requests"))
-    expected = {key: outcome for key, (outcome, _) in outcomes.items() if outcome in REFUSING_OUTCOMES}
+    expected = {key: code for key, (code, _) in outcomes.items() if code in REFUSING_OUTCOMES}
     explained = jobs.explain_refused_requests(spark, data_dir)
     assert sorted(rows_of(explained.select("request_id", "outcome"))) == sorted(expected.items())
     assert explained.dropna().count() == len(expected)
