@@ -100,7 +100,8 @@ class CopyIndex:
         )
         probed = map_groups(asked, ["shard"], _probe_shard, "digest binary")
         hits = Lookup.stored(materialize(probed))
-        live = _contents(self.texts, self.keys, hits).select("digest", "content").distinct()
+        live = _contents(self.texts, self.keys, hits, likely_few=True)
+        live = live.select("digest", "content").distinct()
         known = _contents(docs, keys, hits).join(live, ["digest", "content"], "left_semi")
         return with_findings(docs, known.select(*IDENTITY), "left_anti")
 
@@ -143,7 +144,9 @@ def _keys(docs: DataFrame) -> DataFrame:
     return digested.select(*identity(), "digest")
 
 
-def _contents(docs: DataFrame, keys: DataFrame, hits: Lookup) -> DataFrame:
+def _contents(
+    docs: DataFrame, keys: DataFrame, hits: Lookup, likely_few: bool = False
+) -> DataFrame:
     """The content of each row whose digest is a hit."""
     suspects = hits.join(keys, ["digest"], "left_semi", identity=IDENTITY).distinct()
     precedence = F.struct(
@@ -151,7 +154,7 @@ def _contents(docs: DataFrame, keys: DataFrame, hits: Lookup) -> DataFrame:
     )
     content = F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", "")
     return materialize(
-        with_findings(docs.select("doc_id", "text"), suspects, "inner").select(
+        with_findings(docs.select("doc_id", "text"), suspects, "inner", likely_few).select(
             *identity(), "digest", content.alias("content"), precedence.alias("precedence")
         )
     )

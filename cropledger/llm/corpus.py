@@ -43,17 +43,22 @@ def identity() -> list[Column]:
     ]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, how: str = "left", likely_few: bool = False
+) -> DataFrame:
     """Join documents to findings that carry their ``IDENTITY``, without sorting any text.
 
     The other columns of ``findings`` replace those of the same name, unless the join only filters.
+    Findings that are ``likely_few`` are measured, and if they are, no text is shuffled either.
     """
-    if how not in ("left_semi", "left_anti"):
-        docs = docs.drop(*findings.drop(*IDENTITY).columns)
-    found = findings.alias("found").hint("shuffle_hash")
+    measured = Lookup.derived(findings) if likely_few else Lookup(findings, is_small=False)
+    found = measured.table if measured.is_small else findings.hint("shuffle_hash")
     same_id = F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("found.doc_id"))
     same_text = F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("found.text_hash")
-    joined = docs.alias("doc").join(found, same_id & same_text, how)
+    if how in ("left_semi", "left_anti"):
+        return docs.alias("doc").join(found.alias("found"), same_id & same_text, how)
+    docs = docs.drop(*findings.drop(*IDENTITY).columns)
+    joined = docs.alias("doc").join(found.alias("found"), same_id & same_text, how)
     return joined.drop(*(F.col(f"found.{name}") for name in IDENTITY))
 
 
