@@ -16,9 +16,11 @@ class Zone(IntEnum):
 
     HIDDEN = 0
     FURNITURE = 1
-    BODY = 2
-    MAIN = 3
-    ARTICLE = 4
+    # An article inside furniture: a comment, unless a form or layout class wraps the whole page.
+    WRAPPED = 2
+    BODY = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 # Elements, by how they are treated.
@@ -78,7 +80,9 @@ class Page:
             sizes[zone] += len(line)
         if sizes[Zone.ARTICLE]:
             return Zone.ARTICLE
-        return Zone.MAIN if sizes[Zone.MAIN] > _LEAST_MAIN_SHARE * sizes[Zone.BODY] else Zone.BODY
+        if sizes[Zone.MAIN] > _LEAST_MAIN_SHARE * sizes[Zone.BODY]:
+            return Zone.MAIN
+        return Zone.BODY if sizes[Zone.BODY] else Zone.WRAPPED
 
     def main_lines(self) -> list[str]:
         main = self.main_zone()
@@ -119,7 +123,7 @@ class _Reader:
         self.open: list[tuple[str, Zone]] = []
         self.open_count: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.only_links = True
+        self.only_links, self.has_met_main = True, False
 
     def text(self, raw: str) -> None:
         if self.zone != Zone.HIDDEN:
@@ -141,7 +145,7 @@ class _Reader:
             zone = self._zone_within(name, attributes)
             self.open.append((name, self.zone))
             self.open_count[name] += 1
-            self.zone = zone
+            self.zone, self.has_met_main = zone, self.has_met_main or zone >= Zone.MAIN
 
     def end(self, name: str) -> None:
         if name in _BLOCKS:
@@ -174,9 +178,9 @@ class _Reader:
         if name in _FURNITURE or (attributes and _is_furniture(attributes)):
             return Zone.FURNITURE if name in _BLOCKS else Zone.HIDDEN
         if name == "article" or attributes.get("itemprop") == "articleBody":
-            # Some sites wrap the whole page in one form.
-            if self.zone != Zone.FURNITURE or self.open_count["form"]:
+            if self.zone >= Zone.BODY:
                 return Zone.ARTICLE
+            return self.zone if self.has_met_main else Zone.WRAPPED
         # The headline belongs to the article even if it stands in the article's own header.
         if name == "h1" and self.open and self.open[-1][1] == Zone.ARTICLE:
             return Zone.ARTICLE

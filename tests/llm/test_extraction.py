@@ -57,6 +57,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<div>offer</div><div class='wide post-content'><p>story</div>", ["story"]),
         ("<div id=content>a</div><div>a long story</div>", ["a", "a long story"]),
         ("<form><article>x</article></form>", ["x"]),
+        ("<div class=sidebar-left>menu<article>x</article></div>", ["x"]),
+        ("<article></article><div id=comments><article>y</article></div>", []),
         ("<b><nav>m</b>n</nav>x&#" + "9" * 5000 + ";<p y='", ["x�"]),
     ],
 )
