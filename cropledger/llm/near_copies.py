@@ -10,6 +10,8 @@
 5. Probes then leave the neighbourhood. New ones are drawn, more each time, but only from outside
    its largest component. So a large group of near copies needs about one comparison per member,
    and yet no two nodes of a list end up apart without having been compared.
+6. Where one pass was not enough, the full sets show how many of its shingles each node shares with
+   any other. That rules out most pairs that have only a template in common, without comparing them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropledger.llm.arrays import bounds_of
 from cropledger.llm.batches import map_groups, with_computed
 from cropledger.llm.components import connect
 from cropledger.llm.corpus import (
@@ -44,6 +45,9 @@ BLOCK_SHINGLES = 2**16
 # How many times more probes each pass draws than the one before.
 _PROBE_GROWTH = 8
 
+# Stands in for a component: the nodes that share too little to be linked with one another.
+_PASSIVE = -1
+
 
 def near_copy_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -83,12 +87,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: pa.Array) -> dict:
         sets = [Shingles(text, similarity) for text in texts.to_pylist()]
-        sketches = [shingles.sketch for shingles in sets]
-        bounds = bounds_of(list(map(len, sketches))).astype(np.int32)
         return {
             "wording": [shingles.wording() for shingles in sets],
             "n_shingles": [len(shingles.hashes) for shingles in sets],
-            "sketch": pa.ListArray.from_arrays(bounds, np.concatenate(sketches)),
+            "sketch": [shingles.sketch for shingles in sets],
         }
 
     columns = "wording binary, n_shingles bigint, sketch array<bigint>"
@@ -130,14 +132,14 @@ def _link(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
     """The stars of all links within neighbourhoods."""
-    share = F.greatest(F.least(F.col("n_shingles") / block_shingles, F.lit(1 / 8)), F.lit(1 / 256))
-    members = members.join(texts.select("node", share.alias("share")), "node")
-    members, stars = members.withColumn("component", F.col("node")), None
-    compare = partial(_compare_blocks, similarity=similarity)
+    weight = f"greatest(least(n_shingles, {block_shingles // 8}), {block_shingles // 256}, 1)"
+    members = members.join(texts, "node").selectExpr(
+        "home", "node", f"{weight} AS weight", "false AS passive", "node AS component"
+    )
+    compare, stars = partial(_compare_blocks, similarity=similarity), None
     for step in count():
-        drawn, measured = materialize_and_measure(
-            _draw_probes(materialize(members), _PROBE_GROWTH**step), left=F.count_if("stays")
-        )
+        drawn = _draw_probes(materialize(members), block_shingles, _PROBE_GROWTH**step)
+        drawn, measured = materialize_and_measure(drawn, left=F.count_if("stays"))
         meetings = _meetings(drawn).join(texts.select("node", "text"), "node")
         links = materialize(
             map_groups(meetings, ["home", "probes", "block"], compare, "node bigint, parent bigint")
@@ -147,20 +149,49 @@ def _link(
             return stars
         members = drawn.filter("stays").join(stars, "node", "left")
         members = members.select(
-            "home", "node", "share", F.coalesce("parent", "node").alias("component")
+            "home", "node", "weight", "passive", F.coalesce("parent", "node").alias("component")
         )
+        if step == 0:
+            members = _linkable(members, texts, similarity)
 
 
-def _draw_probes(members: DataFrame, most_blocks: int) -> DataFrame:
-    """Deal the members of unconnected neighbourhoods into blocks, and some into probe blocks."""
-    parts = members.groupBy("home", "component").agg(F.sum("share").alias("share"))
-    sizes = parts.groupBy("home").agg(
-        F.ceil(F.sum("share")).alias("blocks"),
-        F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
-        F.max(F.struct("share", "component"))["component"].alias("largest"),
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all others together to be linked with one.
+
+    Of two linked sets, the smaller would also be linked with a set of its own size that had as
+    much in common with it. A member that shares less is ``passive``: two such are never linked.
+    """
+
+    def hashes(batch: pa.Array) -> dict:
+        return {"hashes": [Shingles(text, similarity).hashes for text in batch.to_pylist()]}
+
+    texts = texts.join(members.select("node"), "node", "left_semi")
+    sets = with_computed(texts, F.col("text").cast("binary"), hashes, "hashes array<bigint>")
+    shingles = materialize(sets.select("node", "n_shingles", F.explode("hashes").alias("hash")))
+    common = materialize(shingles.groupBy("hash").count().filter("count > 1"))
+    shared = shingles.join(common, "hash", "left_semi").groupBy("node", "n_shingles").count()
+    most, size = F.col("count"), F.col("n_shingles")
+    passive = ~similarity.links(most, 2 * size)
+    linkable = shared.filter(similarity.links(most, size + most))
+    return members.drop("passive").join(linkable.select("node", passive.alias("passive")), "node")
+
+
+def _draw_probes(members: DataFrame, block_shingles: int, most_blocks: int) -> DataFrame:
+    """Deal the members of unsettled neighbourhoods into blocks, and some into probe blocks.
+
+    No pair within a component, or among passive members, needs comparing. So the largest such
+    part of a neighbourhood sends no probes.
+    """
+    own_parts = F.array_compact(F.array("component", F.when(F.col("passive"), _PASSIVE)))
+    parts = members.withColumn("part", F.explode(own_parts)).groupBy("home", "part")
+    total = F.sum(F.when(F.col("part") != _PASSIVE, F.col("weight")))
+    sizes = parts.agg(F.sum("weight").alias("weight")).groupBy("home").agg(
+        F.ceil(total / block_shingles).alias("blocks"),
+        F.ceil((total - F.max("weight")) / block_shingles).alias("outer_blocks"),
+        F.max(F.struct("weight", "part"))["part"].alias("largest"),
     )
     draw = F.pmod(F.xxhash64("node", F.lit(most_blocks)), "outer_blocks")
-    probes = F.when((F.col("component") != F.col("largest")) & (draw < most_blocks), draw)
+    probes = F.when(~F.array_contains(own_parts, F.col("largest")) & (draw < most_blocks), draw)
     return with_summary(members, sizes.filter("outer_blocks > 0"), ["home"], ["node"]).select(
         *members.columns,
         "blocks",

@@ -34,8 +34,11 @@ class Similarity:
         chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
         return max(1, sum(fewer <= self.miss_chance for fewer in accumulate(chances)))
 
-    def links(self, shared: int, sizes: int) -> bool:
-        """Whether two sets with ``sizes`` elements in all, ``shared`` of them twice, are linked."""
+    def links(self, shared, sizes):
+        """Whether two sets with ``sizes`` elements in all, ``shared`` of them twice, are linked.
+
+        Takes numbers or columns.
+        """
         return 100 * shared >= self.percent * (sizes - shared)
 
 

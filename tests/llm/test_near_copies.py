@@ -53,6 +53,21 @@ def test_large_groups_chains_and_borderline_pairs_lose_no_link(spark, monkeypatc
     assert len(passes) > 1
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    probes, meetings = [], near_copies._meetings
+
+    def counting(drawn):
+        probes.append(drawn.dropna(subset="own_probes").count())
+        return meetings(drawn)
+
+    monkeypatch.setattr(near_copies, "_meetings", counting)
+    filled = [f"{prose(100, 0)} {prose(20 + number % 30, number + 1)}" for number in range(600)]
+    rows = list(enumerate([*filled, prose(100, 0)]))
+    result = near_copies.near_copy_groups(documents(spark, rows), block_shingles=2000)
+    assert dict(rows_of(result.select("doc_id", "component_id"))) == near_components(rows)
+    assert sum(probes) < 50
+
+
 def test_texts_without_words_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (5, "A\nb"), (None, "a b")]
     docs = documents(spark, [*rows, (6, "É"), (7, "é")], "node kept text_hash sketch")
