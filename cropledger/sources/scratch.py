@@ -15,6 +15,11 @@ from cropledger.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without these settings, a table is gathered into one file per so many bytes that it is made from,
+# provided that leaves so many times fewer files.
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_SOURCE_BYTES_PER_FILE, _LEAST_REDUCTION = 32 * 2**20, 8
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -52,17 +57,33 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the planner the table's real size instead of a guess.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(_in_few_files(frame))
 
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, also computing aggregates of the rows in the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(frame.observe(observation, *named)), observation.get
+    return _write(_in_few_files(frame).observe(observation, *named)), observation.get
+
+
+def _write(frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _in_few_files(frame: DataFrame) -> DataFrame:
+    """Where Spark does not merge small shuffle partitions, each would become a tiny file."""
+    spark = frame.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING_SETTINGS):
+        return frame
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    files = max(spark.sparkContext.defaultParallelism, read // _SOURCE_BYTES_PER_FILE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(files) if _LEAST_REDUCTION * files <= partitions else frame
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from cropledger.errors import InputError, MissingColumnsError, MissingInputError
 from cropledger.sources import store as store_module
 from cropledger.sources.filesystem import Location
-from cropledger.sources.scratch import materialize, scratch_scope, shared_folder
+from cropledger.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_scope,
+    shared_folder,
+)
 from cropledger.sources.store import Store
 from cropledger.sources.tables import read_table, small_table, table_version
 from tests.odd_rows import record
@@ -115,3 +120,13 @@ def test_csv_tables_read_back_as_written(spark, out_dir):
     ]
     rows = small_table(spark, [{"text": t, "n": 0.1 + 0.2} for t in texts], "text string, n double")
     assert_same_rows(rows_of(Store(spark, out_dir).replace("table", rows, "csv")), rows_of(rows))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("rows", [0, 5000])
+def test_a_small_table_is_not_written_as_one_file_per_shuffle_partition(rows, spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": 10 * cores})
+    counted = spark.range(5000).filter(f"id < {rows}").groupBy(F.col("id") % 1000).count()
+    table, found = materialize_and_measure(counted, rows=F.sum("count"))
+    assert len(table.inputFiles()) <= cores and (found["rows"] or 0) == rows
