@@ -4,14 +4,13 @@
 2. Each retained value has an inverted list of nodes. A node stays off the lists of its most common
    values, as far as two similar sketches are still sure to meet on another. This keeps passages
    that many documents share from making candidates.
-3. Lists with the same least node are read together, as a neighbourhood.
+3. Lists with the same least node are read together, as a neighbourhood. Counting how many shingles
+   each member shares with any other rules out most pairs that have only a template in common.
 4. A neighbourhood is cut into blocks, and a block of probes meets every block in a task of its
    own. There overlaps are counted, the union sketch filters them and the full sets decide.
 5. Probes then leave the neighbourhood. New ones are drawn, more each time, but only from outside
    its largest component. So a large group of near copies needs about one comparison per member,
    and yet no two nodes of a list end up apart without having been compared.
-6. Where one pass was not enough, the full sets show how many of its shingles each node shares with
-   any other. That rules out most pairs that have only a template in common, without comparing them.
 """
 
 from __future__ import annotations
@@ -133,8 +132,8 @@ def _link(
 ) -> DataFrame:
     """The stars of all links within neighbourhoods."""
     weight = f"greatest(least(n_shingles, {block_shingles // 8}), {block_shingles // 256}, 1)"
-    members = members.join(texts, "node").selectExpr(
-        "home", "node", f"{weight} AS weight", "false AS passive", "node AS component"
+    members = members.join(_linkable(texts, similarity), "node").selectExpr(
+        "home", "node", f"{weight} AS weight", "passive", "node AS component"
     )
     compare, stars = partial(_compare_blocks, similarity=similarity), None
     for step in count():
@@ -151,29 +150,25 @@ def _link(
         members = members.select(
             "home", "node", "weight", "passive", F.coalesce("parent", "node").alias("component")
         )
-        if step == 0:
-            members = _linkable(members, texts, similarity)
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with all others together to be linked with one.
+def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough shingles with all others together to be linked with one.
 
     Of two linked sets, the smaller would also be linked with a set of its own size that had as
-    much in common with it. A member that shares less is ``passive``: two such are never linked.
+    much in common with it. A node that shares less is ``passive``: two such are never linked.
     """
 
     def hashes(batch: pa.Array) -> dict:
         return {"hashes": [Shingles(text, similarity).hashes for text in batch.to_pylist()]}
 
-    texts = texts.join(members.select("node"), "node", "left_semi")
     sets = with_computed(texts, F.col("text").cast("binary"), hashes, "hashes array<bigint>")
     shingles = materialize(sets.select("node", "n_shingles", F.explode("hashes").alias("hash")))
     common = materialize(shingles.groupBy("hash").count().filter("count > 1"))
     shared = shingles.join(common, "hash", "left_semi").groupBy("node", "n_shingles").count()
     most, size = F.col("count"), F.col("n_shingles")
-    passive = ~similarity.links(most, 2 * size)
     linkable = shared.filter(similarity.links(most, size + most))
-    return members.drop("passive").join(linkable.select("node", passive.alias("passive")), "node")
+    return linkable.withColumn("passive", ~similarity.links(most, 2 * size))
 
 
 def _draw_probes(members: DataFrame, block_shingles: int, most_blocks: int) -> DataFrame:
