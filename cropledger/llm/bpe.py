@@ -21,7 +21,7 @@ from cropledger.llm.pretokens import word_bounds
 from cropledger.llm.vocabulary import NO_MERGE, Vocabulary
 
 # The text that shares one index. More means fewer words merged twice, and more memory.
-INDEX_BYTES = 16 * 2**20
+INDEX_BYTES = 8 * 2**20
 
 _SLICE_BYTES = 2**19
 _SLICE_POSITIONS = 2**18
