@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropledger.cleaning import rules
 from cropledger.functions.dates import year_month
-from cropledger.operators.keyed import join_null_safe, last_per_key
+from cropledger.operators.keyed import by_key, join_null_safe, last_per_key
 from cropledger.operators.ordering import number_rows
 from cropledger.schemas import NAMES, ORIGIN, PRICES, REPORT_FIELDS
-from cropledger.sources.scratch import materialize_and_measure
+from cropledger.sources.scratch import materialize, materialize_and_measure
 from cropledger.sources.store import Store
+from cropledger.sources.tables import small_table
 
 REPORT_KEY = (*NAMES, "arrival_date")
 _VALUES = (*PRICES, "commodity_code")
+_DEALT_KEY = ("_task", *REPORT_KEY)
+_MARKET = ("state", "district", "market")
+
+# About the most reports per task: few enough to be sorted in memory, however large the archive.
+_TASK_ROWS = 250_000
 
 
 class CurrentReports:
@@ -50,7 +60,9 @@ class CurrentReports:
     def _write(self, reports: DataFrame, merge_no: int) -> None:
         marked = reports.withColumn("merge_no", F.lit(merge_no))
         with self._store.commit():
-            self._store.replace_partitions(self._TABLE, marked, year_month("arrival_date"))
+            self._store.replace_partitions(
+                self._TABLE, marked, year_month("arrival_date"), dealt=True
+            )
             self._store.report(self._TABLE, {"merges": merge_no})
 
 
@@ -71,23 +83,31 @@ def current_reports(records: DataFrame) -> DataFrame:
     """Per report key, the archived row that was loaded last."""
     order = ["loaded_at", "record_id"]
     keyed = records.dropna(subset=[*rules.ESSENTIAL_NAMES, "arrival_date"])
-    return last_per_key(keyed.select(*REPORT_FIELDS, *order), REPORT_KEY, order).drop(*order)
+    latest = partial(last_per_key, keys=_DEALT_KEY, order=order, together=_MARKET)
+    return _once_per_key(keyed.select(*REPORT_FIELDS, *order), latest).drop(*order)
 
 
 def delivered_reports(raw: DataFrame) -> DataFrame:
     """Per report key, the clean row that was delivered last."""
-    latest = last_per_key(rules.clean(raw), REPORT_KEY, ["received_at", *ORIGIN])
-    return latest.select(*REPORT_FIELDS)
+
+    def latest(valid: DataFrame) -> DataFrame:
+        clean = rules.drop_copies(valid, "_task")
+        return last_per_key(clean, _DEALT_KEY, ["received_at", *ORIGIN], _MARKET)
+
+    return _once_per_key(materialize(rules.valid_reports(raw)), latest).select(*REPORT_FIELDS)
 
 
 def merge_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Both tables as one, the delivery winning, with the ``action`` taken on each key."""
     old, new = F.col("old"), F.col("new")
-    both = join_null_safe(
-        stored.select(*REPORT_KEY, F.struct(*_VALUES).alias("old")),
-        delivered.select(*REPORT_KEY, F.struct(*_VALUES).alias("new")),
-        REPORT_KEY,
-        "full",
+    values, is_new = F.struct(*_VALUES), F.col("is_new")
+    versions, tasks = _with_tasks(
+        stored.select(*REPORT_FIELDS, F.lit(False).alias("is_new")).union(
+            delivered.select(*REPORT_FIELDS, F.lit(True))
+        )
+    )
+    both = by_key(versions.repartitionById(tasks, "_task"), _DEALT_KEY, _MARKET).agg(
+        F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new")
     )
     action = (
         F.when(old.isNull(), "inserted")
@@ -97,3 +117,35 @@ def merge_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     merged = both.withColumn("values", F.coalesce(new, old))
     return merged.select(*REPORT_KEY, "values.*", action.alias("action"))
+
+
+def _once_per_key(reports: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The row that ``pick`` leaves of each key, in tasks that hold few months.
+
+    Where a hot key would crowd a task, its rows are first reduced where they are read.
+    """
+    placed, tasks = _with_tasks(reports)
+    crowded = placed.groupBy("_task").count().filter(F.col("count") > 2 * _TASK_ROWS).collect()
+    if crowded:
+        in_crowd = F.col("_task").isin([task for task, _ in crowded])
+        placed = placed.filter(~in_crowd).unionByName(pick(placed.filter(in_crowd)))
+    return pick(placed.repartitionById(tasks, "_task")).drop("_task")
+
+
+def _with_tasks(reports: DataFrame) -> tuple[DataFrame, int]:
+    """The dated reports with their key's ``_task``, and the number of tasks.
+
+    The months are laid end to end and cut into even stretches; a key's hash places it within its
+    month. So one shuffle serves both to compare a key's rows and to write a month's files.
+    """
+    dated = reports.withColumn("_month", F.year("arrival_date") * 12 + F.month("arrival_date"))
+    months, total = [], 0
+    for month, rows in dated.groupBy("_month").count().orderBy("_month").collect():
+        months.append({"_month": month, "_before": total, "_rows": rows})
+        total += rows
+    spark = reports.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / _TASK_ROWS))
+    stretches = small_table(spark, months, "_month int, _before bigint, _rows bigint")
+    place = F.col("_before") + F.pmod(F.xxhash64(*REPORT_KEY), F.col("_rows"))
+    task = (place * tasks / max(total, 1)).cast("int").alias("_task")
+    return dated.join(F.broadcast(stretches), "_month").select(*reports.columns, task), tasks

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropledger.cleaning import archive, jobs
+from cropledger.cleaning.sql import MERGE_PRICE_DELIVERIES
 from cropledger.errors import InputError, MissingColumnsError, MissingInputError
 from cropledger.profiling.jobs import records_by_year
 from cropledger.sources.store import Store
+from cropledger.sources.tables import read_table
 from tests.odd_rows import FILES, HEADER, LINE, RAW, raw, record
-from tests.support import assert_same_rows, rows_of, write_files
+from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, write_files
 
 
 @pytest.fixture
@@ -234,3 +236,29 @@ def test_a_delivery_rewrites_only_its_months_and_a_failed_one_none(
     superseded = Store(spark, out_dir).superseded_paths("current_reports")
     assert before["2024-03"] in superseded
     assert not any(path.startswith(old) for path in month_folders().values() for old in superseded)
+
+
+def test_each_step_of_a_merge_shuffles_its_reports_once(spark, deliver, capsys):
+    folder = deliver(price_records=[record(), record(grade=None)], raw_prices=[raw(), raw()])
+    records = read_table(spark, folder, "price_records")
+    for step in (
+        archive.current_reports(records),
+        archive.delivered_reports(read_table(spark, folder, "raw_prices")),
+        archive.merge_reports(records, records),
+    ):
+        step.explain()
+        assert capsys.readouterr().out.count("- Exchange") == 1
+
+
+def test_a_large_month_and_a_hot_key_are_merged_in_small_tasks(spark, deliver, monkeypatch):
+    monkeypatch.setattr(archive, "_TASK_ROWS", 20)
+    markets = [f"Yard {number}" for number in range(200)]
+    folder = deliver(
+        price_records=[record(market=market) for market in markets[:150]]
+        + [record(float(price)) for price in range(1, 100)],
+        raw_prices=[raw(market=market) for market in markets[100:]]
+        + [raw(modal_price=str(90 + number % 7)) for number in range(100)],
+    )
+    merged = jobs.merge_price_deliveries(spark, folder)
+    assert_matches_sql(merged, connect(folder), MERGE_PRICE_DELIVERIES)
+    assert max(rows for _, rows in rows_of(merged.groupBy(F.input_file_name()).count())) <= 40
